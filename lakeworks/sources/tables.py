@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.session import use_utc
@@ -19,8 +21,13 @@ def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet", columns=
     return df.select(*columns) if columns else df
 
 
+def location_table_name(prefix: str, path: str) -> str:
+    """A catalog name for files at ``path``, stable per location."""
+    return f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:10]}"
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Register files as a catalog table (if absent) and read it by name."""
+    """Register files as an external catalog table (if absent) and read it by name."""
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
