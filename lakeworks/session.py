@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    When it is unset and Spark runs in local mode (one machine, as in tests), a
+    fresh folder under the system temp directory is set instead; on a cluster an
+    unset checkpoint folder is an error, since executors need a shared one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -23,9 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        try:
+            local = spark.sparkContext.master.startswith("local")
+        except Exception:
+            local = False
+        if not local:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="lakeworks-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
