@@ -66,3 +66,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value into the Python tasks that use them.
+
+    Executors then need no installed copy of this package to run its Arrow UDFs,
+    ``mapInPandas`` or ``applyInPandas`` functions (they still need numpy and pandas).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
