@@ -20,7 +20,9 @@ LOG_TIMESTAMP_FORMATS = (
 
 MICROS_PER_HOUR = 3_600_000_000
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -29,12 +31,12 @@ def _col(c: Column | str) -> Column:
 
 def utc_wall_clock(instant: Column | str) -> Column:
     """The UTC wall-clock time (``timestamp_ntz``) of an instant (``timestamp``)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
 
 
 def ntz_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
 
 
 def parse_timestamp(c: Column | str, formats: Sequence[str] = LOG_TIMESTAMP_FORMATS) -> Column:

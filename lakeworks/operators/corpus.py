@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeworks.functions.text import split_words
 from lakeworks.session import ship_with_tasks
@@ -24,7 +25,7 @@ def _normalized_digest(text: str | None) -> str | None:
     return hashlib.sha256(norm.encode("utf-8")).hexdigest()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalized_text_digest(texts: pd.Series) -> pd.Series:
     """SHA-256 of text after NFC, full lower-casing and whitespace collapsing (Arrow batches)."""
     return texts.map(_normalized_digest)

@@ -166,3 +166,10 @@ SELECT principal, CAST(session_no AS BIGINT) AS session_no, min(accessed_at) AS
 FROM s GROUP BY 1, 2
 """
 
+
+STAMP_LINEAGE_SQL = """
+SELECT log_id, asset_id, event_ts, status, labor_hours, cost_usd, technician,
+  'bronze.maintenance_logs' AS _source, 'run-0001' AS _run_id,
+  TIMESTAMPTZ '2026-07-02 00:00:00+00' AS _ingested_at
+FROM maintenance_logs
+"""

@@ -151,3 +151,11 @@ FROM power_readings
 """
 
 READINGS_COPY_SQL = "SELECT reading_id, asset_id, reading_ts, power_kw, temp_c, received_at FROM power_readings"
+
+WRITE_BUCKETED_READINGS_SQL = READINGS_COPY_SQL
+WRITE_CLUSTERED_READINGS_SQL = READINGS_COPY_SQL
+
+LAND_API_PAGES_SQL = """
+SELECT page, position, id, email, amount, fetched_at, DATE '2026-07-02' AS dt, 'batch-0001' AS batch_id
+FROM api_orders
+"""

@@ -309,3 +309,11 @@ ASSETS_WITH_LOGS_SQL = f"""
 WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL})
 SELECT * FROM assets a WHERE EXISTS (SELECT 1 FROM clean c WHERE c.asset_id = a.asset_id)
 """
+
+MAINTENANCE_SPEND_MOVING_AVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),
+d AS (SELECT CAST(event_ts AS DATE) AS day,
+      CAST(COALESCE(sum(CAST(cost_usd AS DECIMAL(38,6))), 0) AS DOUBLE) AS day_cost
+      FROM clean WHERE event_ts IS NOT NULL GROUP BY 1)
+SELECT day, day_cost, avg(day_cost) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7 FROM d
+"""

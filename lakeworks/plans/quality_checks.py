@@ -33,18 +33,20 @@ def _bad_number(c: str):
     return ~missing & parse_number(c).isNull()
 
 
-LOG_CHECKS = [
-    ("missing_log_id", _blank("log_id")),
-    ("missing_asset_id", _blank("asset_id")),
-    ("bad_event_ts", parse_timestamp(F.col("event_ts")).isNull()),
-    ("bad_labor_hours", _bad_number("labor_hours")),
-    ("bad_cost_usd", _bad_number("cost_usd")),
-]
+def log_checks() -> list:
+    """Raw log checks in reporting order: (name, predicate true when the row fails)."""
+    return [
+        ("missing_log_id", _blank("log_id")),
+        ("missing_asset_id", _blank("asset_id")),
+        ("bad_event_ts", parse_timestamp(F.col("event_ts")).isNull()),
+        ("bad_labor_hours", _bad_number("labor_hours")),
+        ("bad_cost_usd", _bad_number("cost_usd")),
+    ]
 
 
 def flag_invalid_logs(raw: DataFrame) -> DataFrame:
     """Every raw log row, unchanged, with the array of failed checks."""
-    return q.quarantine_invalid(as_raw_text(raw), LOG_CHECKS)
+    return q.quarantine_invalid(as_raw_text(raw), log_checks())
 
 
 def rule_suite(clean_logs: DataFrame, assets: DataFrame) -> DataFrame:
@@ -289,3 +291,32 @@ m AS (SELECT *, avg(temp_null_rate) OVER (ORDER BY batch_day ROWS BETWEEN 7 PREC
 SELECT *, temp_null_rate > 0.05 OR (temp_null_ma7 IS NOT NULL AND temp_null_rate > 1.5 * temp_null_ma7) AS breach
 FROM m
 """
+
+
+def _suite_sql() -> str:
+    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
+
+    return f"""
+WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),
+d AS (SELECT log_id, count(*) AS n FROM clean WHERE log_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+SELECT 'not_null' AS rule, 'log_id' AS column_name, count(*) FILTER (WHERE log_id IS NULL) AS failing_rows FROM clean
+UNION ALL SELECT 'not_null', 'event_ts', count(*) FILTER (WHERE event_ts IS NULL) FROM clean
+UNION ALL SELECT 'unique', 'log_id', COALESCE(sum(n), 0) FROM d
+UNION ALL SELECT 'accepted_values', 'status', count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN
+  ('operational', 'degraded', 'offline', 'unknown')) FROM clean
+UNION ALL SELECT 'relationship', 'asset_id', count(*) FROM clean c WHERE c.asset_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM assets a WHERE a.asset_id = c.asset_id)
+"""
+
+
+RUN_RULE_SUITE_SQL = f"SELECT rule, column_name, CAST(failing_rows AS BIGINT), failing_rows = 0 AS passed FROM ({_suite_sql()})"
+
+DQ_REFERENTIAL_SQL = f"""
+WITH clean AS ({__import__('lakeworks.plans.maintenance', fromlist=['x']).CLEAN_MAINTENANCE_LOGS_SQL}),
+flat AS ({__import__('lakeworks.plans.work_orders', fromlist=['x']).FLATTEN_WORK_ORDERS_SQL}),
+k AS (SELECT 'power_readings' AS child_table, asset_id FROM power_readings
+  UNION ALL SELECT 'maintenance_logs', asset_id FROM clean
+  UNION ALL SELECT 'work_orders', asset_id FROM flat)
+SELECT child_table, asset_id, count(*) AS row_count FROM k
+WHERE asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM assets) GROUP BY 1, 2
+"""

@@ -361,3 +361,20 @@ SELECT asset_id,
   date_diff('microsecond', max(reading_ts), TIMESTAMP '2026-06-01 00:00:00') / 3.6e9 AS feature_age_hours
 FROM power_readings WHERE reading_ts < TIMESTAMP '2026-06-01 00:00:00' GROUP BY asset_id
 """
+
+
+def melt_asset_metrics(assets: DataFrame) -> DataFrame:
+    """Asset numeric attributes from wide to long: one (asset, metric, value) row per attribute."""
+    from lakeworks.operators.relational import melt
+
+    return melt(assets, ["asset_id"], ["commissioned_year", "rated_power_kw"], "metric", "value")
+
+
+def run_melt_asset_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return melt_asset_metrics(read_table(spark, root, "assets"))
+
+
+MELT_ASSET_METRICS_SQL = """
+SELECT asset_id, 'commissioned_year' AS metric, CAST(commissioned_year AS DOUBLE) AS value FROM assets
+UNION ALL SELECT asset_id, 'rated_power_kw', rated_power_kw FROM assets
+"""
