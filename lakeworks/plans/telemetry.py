@@ -163,26 +163,39 @@ def asset_feature_table(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def asset_feature_history(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The same feature definition evaluated at every daily ``as_of`` (midnight) in ``[start, end]``.
+    """The point-in-time feature table evaluated at every midnight ``as_of`` in ``[start, end]``.
 
-    Readings are first reduced to one row per (asset, day); each daily row then
-    feeds the (at most 30) snapshots whose 30-day window holds it.
+    Readings are reduced to one row per (asset, day). Each daily row feeds the (at
+    most 30) snapshots whose 30-day range holds it; the last reading time is
+    carried forward per asset over the day list (an as-of lookup), so every
+    snapshot equals :func:`asset_feature_table` at that instant.
     """
     daily = readings.groupBy("asset_id", F.to_date("reading_ts").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.count("power_kw").alias("_nn"),
         F.sum("power_kw").alias("_sum"), F.max("reading_ts").alias("_last"))
     lo = F.greatest(F.date_add("_day", 1), F.lit(start))
     hi = F.least(F.date_add("_day", 30), F.lit(end))
-    spread = daily.withColumn("as_of", F.explode(F.sequence(lo, hi))).filter(F.col("as_of") >= F.col("_day"))
+    spread = daily.withColumn("as_of", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array())))
     recent = F.col("_day") >= F.date_sub("as_of", 7)
-    hist = spread.groupBy("as_of", "asset_id").agg(
+    windowed = spread.groupBy("asset_id", "as_of").agg(
         (F.sum(F.when(recent, F.col("_sum"))) / F.sum(F.when(recent, F.col("_nn")))).alias("avg_power_7d"),
         (F.sum("_sum") / F.sum("_nn")).alias("avg_power_30d"),
-        F.sum("_n").alias("readings_30d"),
-        F.max("_last").alias("last_reading_ts"),
-    )
-    return hist.withColumn(
-        "feature_age_hours", hours_between(F.col("last_reading_ts"), F.col("as_of").cast("timestamp_ntz")))
+        F.sum("_n").alias("readings_30d"))
+    first = daily.groupBy("asset_id").agg(F.min("_day").alias("_first"))
+    g_lo = F.greatest(F.date_add("_first", 1), F.lit(start))
+    grid = first.select("asset_id", F.explode(F.when(g_lo <= F.lit(end), F.sequence(g_lo, F.lit(end)))
+                                               .otherwise(F.array())).alias("as_of"))
+    events = daily.select("asset_id", F.col("_day").alias("_d"), "_last", F.lit(1).alias("_kind"))
+    slots = grid.select("asset_id", F.col("as_of").alias("_d"), F.lit(None).cast("timestamp_ntz").alias("_last"),
+                        F.lit(0).alias("_kind"))
+    w = Window.partitionBy("asset_id").orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = slots.unionByName(events).withColumn("last_reading_ts", F.max("_last").over(w)) \
+        .filter(F.col("_kind") == 0).select("asset_id", F.col("_d").alias("as_of"), "last_reading_ts")
+    out = carried.join(windowed, ["asset_id", "as_of"], "left").withColumn(
+        "readings_30d", F.coalesce("readings_30d", F.lit(0)).cast("bigint"))
+    at = F.col("as_of").cast("timestamp_ntz")
+    return out.select("as_of", "asset_id", "avg_power_7d", "avg_power_30d", "readings_30d", "last_reading_ts",
+                      hours_between(F.col("last_reading_ts"), at).alias("feature_age_hours"))
 
 
 def feature_drift(readings: DataFrame, baseline: tuple, current: tuple,
@@ -378,3 +391,8 @@ MELT_ASSET_METRICS_SQL = """
 SELECT asset_id, 'commissioned_year' AS metric, CAST(commissioned_year AS DOUBLE) AS value FROM assets
 UNION ALL SELECT asset_id, 'rated_power_kw', rated_power_kw FROM assets
 """
+
+
+def run_asset_feature_history(spark: SparkSession, root: str) -> DataFrame:
+    """Training history: the asset feature table at every midnight from 2026-02-01 to 2026-06-30."""
+    return asset_feature_history(_readings(spark, root), dt.date(2026, 2, 1), dt.date(2026, 6, 30))
