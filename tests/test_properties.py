@@ -95,7 +95,9 @@ def test_split_is_independent_of_partitioning(spark):
     a = _rows(split_dataset(df.repartition(7), "row_id").select("row_id", "dataset"))
     b = _rows(split_dataset(df.coalesce(1), "row_id").select("row_id", "dataset"))
     c = _rows(split_dataset(df.filter("row_id < 1000"), "row_id").select("row_id", "dataset"))
-    assert a == b and a[:1000] == c
+    assert a == b
+    whole = dict(a)
+    assert len(c) == 1000 and all(whole[k] == v for k, v in c)
     shares = {k: sum(1 for _, d in a if d == k) / len(a) for k in ("train", "validation", "test")}
     assert 0.6 < shares["train"] < 0.8
 
