@@ -3,12 +3,15 @@
 from lakeworks.functions.nested import (
     array_count,
     array_weighted_sum,
+    explode_array,
     flatten_struct_columns,
+    json_roundtrip,
     nested_field,
 )
 from lakeworks.functions.numeric import exact_sum, round_half_up
 from lakeworks.functions.temporal import (
     LOG_TIMESTAMP_FORMATS,
+    date_parts,
     hours_between,
     month_start,
     ntz_micros,
@@ -35,6 +38,9 @@ __all__ = [
     "array_count",
     "array_weighted_sum",
     "blank_to_null",
+    "date_parts",
+    "explode_array",
+    "json_roundtrip",
     "exact_sum",
     "flatten_struct_columns",
     "hours_between",

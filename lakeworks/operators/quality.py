@@ -59,6 +59,8 @@ def value_range(column: str, low=None, high=None) -> ValidityRule:
 
 
 def pattern(column: str, regex: str) -> ValidityRule:
+    """Values matching a Java regex; anchor full matches with ``^...\\z`` (``$`` also matches
+    before a trailing newline)."""
     return ValidityRule("pattern", column, F.col(column).rlike(regex))
 
 

@@ -53,6 +53,15 @@ def broadcast_join(
     return fact.join(bounded_broadcast(dim, max_rows), _keys(on), how)
 
 
+def enrich(fact: DataFrame, dim: DataFrame, on: str, how: str = "left", max_rows: int = 2_000_000,
+           salts: int = 64, salt_by: Sequence[str] | None = None) -> DataFrame:
+    """Join a dimension onto a fact table: broadcast when the dimension is provably small, else a
+    salted shuffle join, so hot keys of the fact table never land in one task."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return salted_join(fact, dim, on, salts=salts, salt_by=salt_by, how=how)
+
+
 def semi_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Left rows with at least one match, each once."""
     return left.join(right.select(*_keys(on)), _keys(on), "left_semi")
@@ -81,24 +90,22 @@ def join_with_indicator(
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding at least ``min_share`` of the rows.
+    """Keys that may hold at least ``min_share`` of the rows, found in one pass.
 
-    At most ``1 / min_share`` keys can qualify, so the collected list is bounded
+    Uses Spark's frequent-items sketch, which returns every key above the share
+    (plus possibly a few below it, which only get salted needlessly). At most
+    about ``1 / min_share`` keys come back, so the collected list is bounded
     whatever the size of ``df``.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * min_share))
-    rows = df.groupBy(key).count().filter(F.col("count") >= threshold).select(key).collect()
-    return [r[0] for r in rows]
+    found = df.select(key).stat.freqItems([key], support=min_share).collect()
+    return [k for k in (found[0][0] if found else []) if k is not None]
 
 
 def salted_join(
     fact: DataFrame,
     dim: DataFrame,
     on: str,
-    salts: int = 16,
+    salts: int = 64,
     hot: Sequence | None = None,
     salt_by: Sequence[str] | None = None,
     how: str = "inner",

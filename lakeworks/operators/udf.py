@@ -1,0 +1,40 @@
+"""Running callers' Python code on the slow path, always over Arrow batches.
+
+The library's own jobs use native expressions; these helpers exist for code that
+has no Spark expression, and they never run Python row by row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def map_column(df: DataFrame, col: str, fn: Callable[[pd.Series], pd.Series], return_type: str,
+               name: str | None = None) -> DataFrame:
+    """Apply a vectorised callable (Series in, Series out) to a column as a pandas UDF."""
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(name or col, udf(F.col(col)))
+
+
+def custom_aggregate(df: DataFrame, keys: list[str], col: str, fn: Callable[[pd.Series], float],
+                     return_type: str = "double", name: str = "value") -> DataFrame:
+    """Reduce each group's values with a callable (Series in, scalar out), a grouped-aggregate
+    pandas UDF. Prefer built-in aggregates, which combine map-side; this one gathers each group."""
+    def agg(values: pd.Series) -> float:
+        return fn(values)
+
+    udf = F.pandas_udf(agg, return_type)
+    return df.groupBy(*keys).agg(udf(F.col(col)).alias(name))
+
+
+def transform_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply a caller's transform to every record batch; it may return any number of rows."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield fn(b)
+
+    return df.mapInPandas(run, schema)

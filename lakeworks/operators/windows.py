@@ -96,8 +96,11 @@ def neighbour_values(
     w = Window.partitionBy(*by, "_bkt").orderBy(*order)
     wb = Window.partitionBy(*by).orderBy("_bkt")
     out = b.withColumn("_rn", F.row_number().over(w))
-    out = out.withColumn("_rn_desc", F.row_number().over(
-        Window.partitionBy(*by, "_bkt").orderBy(*[F.desc(o) for o in order])))
+    if next_prefix is not None:
+        out = out.withColumn("_rn_desc", F.row_number().over(
+            Window.partitionBy(*by, "_bkt").orderBy(*[F.desc(o) for o in order])))
+    else:
+        out = out.withColumn("_rn_desc", F.lit(0))
     if prev_prefix is not None:
         for c in cols:
             out = out.withColumn(prev_prefix + c, F.lag(c).over(w))

@@ -104,8 +104,14 @@ def run_apply_access_policy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_classify_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Classify the string columns, attach the tags to column metadata, and register the tagged
+    tables as ``tagged_<table>`` views for later jobs."""
     tables = {n: read_table(spark, root, n) for n in ["api_orders", "order_updates", "maintenance_logs"]}
-    return classify_columns(tables)
+    classes = classify_columns(tables)
+    stored = classes.collect()
+    for name, df in tag_tables(tables, stored).items():
+        df.createOrReplaceTempView(f"tagged_{name}")
+    return spark.createDataFrame(stored, classes.schema)
 
 
 def run_stamp_lineage(spark: SparkSession, root: str) -> DataFrame:

@@ -216,7 +216,7 @@ def run_dq_validity(spark: SparkSession, root: str) -> DataFrame:
         q.allowed_values("status", STATUSES),
         q.value_range("labor_hours", 0, 24),
         q.value_range("cost_usd", 0, None),
-        q.pattern("asset_id", r"^AST-[0-9]{9}$"),
+        q.pattern("asset_id", r"^AST-[0-9]{9}\z"),
     ])
 
 

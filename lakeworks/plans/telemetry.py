@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions import hours_between, ntz_micros
-from lakeworks.operators.relational import anti_join, salted_aggregate, salted_join
+from lakeworks.operators.relational import anti_join, enrich, salted_aggregate, salted_join
 from lakeworks.operators.windows import (
     DAY_MICROS,
     carry_forward,
@@ -117,11 +117,11 @@ ASSET_ATTRIBUTES = ["facility", "asset_type", "rated_power_kw"]
 def enrich_readings(readings: DataFrame, assets: DataFrame) -> DataFrame:
     """Every reading with its asset's facility, type and rated power (null when unknown)."""
     dim = assets.select("asset_id", *ASSET_ATTRIBUTES)
-    return readings.select(*READING_COLUMNS).join(bounded_broadcast(dim), "asset_id", "left").select(
-        *READING_COLUMNS, *ASSET_ATTRIBUTES)
+    return enrich(readings.select(*READING_COLUMNS), dim, "asset_id", "left",
+                  salt_by=["reading_id", "received_at"]).select(*READING_COLUMNS, *ASSET_ATTRIBUTES)
 
 
-def readings_join_skewed(readings: DataFrame, assets: DataFrame, salts: int = 16) -> DataFrame:
+def readings_join_skewed(readings: DataFrame, assets: DataFrame, salts: int = 64) -> DataFrame:
     """Inner join of readings to assets with hot assets spread over ``salts`` tasks."""
     dim = assets.select("asset_id", *ASSET_ATTRIBUTES)
     joined = salted_join(readings.select(*READING_COLUMNS), dim, "asset_id", salts=salts,
@@ -396,3 +396,22 @@ UNION ALL SELECT asset_id, 'rated_power_kw', rated_power_kw FROM assets
 def run_asset_feature_history(spark: SparkSession, root: str) -> DataFrame:
     """Training history: the asset feature table at every midnight from 2026-02-01 to 2026-06-30."""
     return asset_feature_history(_readings(spark, root), dt.date(2026, 2, 1), dt.date(2026, 6, 30))
+
+FEATURE_DRIFT_SQL = """
+WITH v AS (SELECT 'power_kw' AS column_name, reading_ts, power_kw AS x FROM power_readings WHERE power_kw IS NOT NULL
+  UNION ALL SELECT 'temp_c', reading_ts, temp_c FROM power_readings WHERE temp_c IS NOT NULL),
+w AS (SELECT *, CASE WHEN reading_ts >= TIMESTAMP '2026-01-01' AND reading_ts < TIMESTAMP '2026-02-01' THEN 'b'
+  WHEN reading_ts >= TIMESTAMP '2026-06-01' AND reading_ts < TIMESTAMP '2026-07-01' THEN 'c' END AS win FROM v),
+r AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM w WHERE win = 'b' GROUP BY 1),
+b AS (SELECT w.column_name, w.win, CASE WHEN r.hi = r.lo THEN 10
+  ELSE least(greatest(floor((w.x - r.lo) / ((r.hi - r.lo) / 10)) + 1, 1), 10) END AS bin
+  FROM w JOIN r USING (column_name) WHERE w.win IS NOT NULL),
+c AS (SELECT column_name, bin, count(*) FILTER (WHERE win = 'b') AS nb, count(*) FILTER (WHERE win = 'c') AS nc
+  FROM b GROUP BY 1, 2),
+g AS (SELECT column_name, unnest(range(1, 11)) AS bin FROM r),
+f AS (SELECT g.column_name, g.bin, COALESCE(c.nb, 0) AS nb, COALESCE(c.nc, 0) AS nc FROM g LEFT JOIN c USING (column_name, bin)),
+t AS (SELECT *, greatest(nb / sum(nb) OVER (PARTITION BY column_name), 0.0001) AS pb,
+  greatest(nc / sum(nc) OVER (PARTITION BY column_name), 0.0001) AS pc FROM f)
+SELECT column_name, sum((pc - pb) * ln(pc / pb)) AS psi, sum((pc - pb) * ln(pc / pb)) > 0.2 AS drifted
+FROM t GROUP BY 1
+"""

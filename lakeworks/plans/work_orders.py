@@ -172,3 +172,19 @@ SELECT facility, CAST(date_trunc('month', opened_at) AS DATE) AS month, count(*)
   count(*) FILTER (WHERE lower(trim(priority)) = 'critical') AS critical
 FROM f GROUP BY 1, 2
 """
+
+
+def _offline_sql() -> str:
+    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
+
+    return f"""
+WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}), flat AS ({FLATTEN_WORK_ORDERS_SQL}),
+l AS (SELECT c.*, a.facility AS fac FROM clean c JOIN assets a ON c.asset_id = a.asset_id WHERE c.event_ts IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY event_ts DESC, log_id DESC) AS rn
+  FROM l) WHERE rn = 1 AND status = 'offline')
+SELECT asset_id, fac AS facility, log_id, event_ts FROM latest x
+WHERE NOT EXISTS (SELECT 1 FROM flat f WHERE f.asset_id = x.asset_id AND f.opened_at >= x.event_ts)
+"""
+
+
+OFFLINE_ASSETS_WITHOUT_WORK_ORDERS_SQL = _offline_sql()

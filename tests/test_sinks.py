@@ -53,3 +53,17 @@ def test_update_delete_skips_nulls(spark):
     df = spark.createDataFrame([(1, -5.0), (2, None), (3, 4.0)], "id int, cost double")
     out = update_delete(df, F.col("cost") > 100, [(F.col("cost") < 0, {"cost": F.lit(None).cast("double")})])
     assert sorted(tuple(r) for r in out.collect()) == [(1, None), (2, None), (3, 4.0)]
+
+
+def test_partition_reads_by_filter_and_by_paths_agree(spark):
+    from lakeworks.sources.files import read_partitions
+
+    path = workspace(spark, "parts")
+    days = [dt.date(2026, 2, 27) + dt.timedelta(d) for d in range(10)]
+    write_partitioned(spark.createDataFrame([(i, d) for i, d in enumerate(days)], "v int, reading_date date"),
+                      path, ["reading_date"])
+    a = read_partitions(spark, path, "reading_date", dt.date(2026, 3, 1), dt.date(2026, 3, 7))
+    b = read_partitions(spark, path, "reading_date", dt.date(2026, 3, 1), dt.date(2026, 3, 7), by_paths=True)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    assert a.count() == 7
+    assert "PartitionFilters: [isnotnull(reading_date" in a._jdf.queryExecution().executedPlan().toString()
