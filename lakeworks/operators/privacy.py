@@ -16,6 +16,9 @@ ACCESS_KEY_PATTERN = r"\bAKIA[0-9A-Z]{16}\b"
 CARD_PATTERN = r"\b(?:\d[ -]?){12,18}\d\b"
 
 DETECTORS = {"email": EMAIL_PATTERN, "ssn": SSN_PATTERN, "access_key": ACCESS_KEY_PATTERN, "card": CARD_PATTERN}
+# A literal every match of a kind contains: texts without it are skipped by a fast substring
+# test before the regex runs (exactly the same results, far less regex work on clean text).
+REQUIRED_LITERAL = {"email": "@", "access_key": "AKIA", "ssn": "-"}
 # Masking order and the token each kind is replaced with.
 MASKS = [("email", "[EMAIL]"), ("access_key", "[KEY]"), ("ssn", "[SSN]"), ("card", "[CARD]")]
 
@@ -28,13 +31,19 @@ def _luhn_valid(match: Column) -> Column:
     return F.call_function("luhn_check", F.regexp_replace(match, "[ -]", ""))
 
 
+def _may_match(c: Column, kind: str) -> Column:
+    literal = REQUIRED_LITERAL.get(kind)
+    return c.contains(literal) if literal else c.isNotNull()
+
+
 def count_matches(c: Column | str, kind: str) -> Column:
     """Non-overlapping matches of a detector in a text; cards must also pass the Luhn check."""
     c = _col(c)
     if kind == "card":
         found = F.regexp_extract_all(c, F.lit(CARD_PATTERN), 0)
         return F.size(F.filter(found, _luhn_valid)).cast("bigint")
-    return F.regexp_count(c, F.lit(DETECTORS[kind])).cast("bigint")
+    n = F.regexp_count(c, F.lit(DETECTORS[kind])).cast("bigint")
+    return F.when(c.isNull(), F.lit(None).cast("bigint")).when(_may_match(c, kind), n).otherwise(F.lit(0).cast("bigint"))
 
 
 def scan_pii(df: DataFrame, source: str, key: Column, text: Column | str,
@@ -68,8 +77,9 @@ def mask_pii(df: DataFrame, text: str, out: str = "masked_text", count: str = "m
         if kind == "card":
             masked, n = _replace_valid_cards(cur, token)
         else:
-            n = F.coalesce(F.regexp_count(cur, F.lit(DETECTORS[kind])), F.lit(0)).cast("bigint")
-            masked = F.regexp_replace(cur, DETECTORS[kind], token)
+            hit = F.coalesce(_may_match(cur, kind), F.lit(False))
+            n = F.when(hit, F.regexp_count(cur, F.lit(DETECTORS[kind]))).otherwise(F.lit(0)).cast("bigint")
+            masked = F.when(hit, F.regexp_replace(cur, DETECTORS[kind], token)).otherwise(cur)
         # Materialise each pass as a column so the next pass reads it instead of re-nesting.
         df = df.withColumns({f"_p_{kind}": masked, f"_t_{kind}": total + n})
         cur, total = F.col(f"_p_{kind}"), F.col(f"_t_{kind}")
@@ -120,7 +130,8 @@ def column_match_fractions(df: DataFrame, table: str, pattern: str = EMAIL_PATTE
     aggs = []
     for c in cols:
         aggs.append(F.count(c).alias(f"n_{c}"))
-        aggs.append(F.count_if(F.col(c).rlike(pattern)).alias(f"m_{c}"))
+        hit = F.col(c).contains("@") & F.col(c).rlike(pattern) if pattern == EMAIL_PATTERN else F.col(c).rlike(pattern)
+        aggs.append(F.count_if(hit).alias(f"m_{c}"))
     row = df.agg(*aggs)
     long = row.select(F.explode(F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
