@@ -320,3 +320,72 @@ k AS (SELECT 'power_readings' AS child_table, asset_id FROM power_readings
 SELECT child_table, asset_id, count(*) AS row_count FROM k
 WHERE asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM assets) GROUP BY 1, 2
 """
+
+
+def _clean_sql() -> str:
+    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
+
+    return CLEAN_MAINTENANCE_LOGS_SQL
+
+
+DQ_COMPLETENESS_SQL = f"""
+WITH clean AS ({_clean_sql()}),
+c AS (SELECT count(*) AS n, count(asset_id) AS asset_id, count(event_ts) AS event_ts, count(status) AS status,
+  count(labor_hours) AS labor_hours, count(cost_usd) AS cost_usd, count(technician) AS technician FROM clean),
+l AS (SELECT n, unnest(['asset_id', 'event_ts', 'status', 'labor_hours', 'cost_usd', 'technician']) AS column_name,
+  unnest([asset_id, event_ts, status, labor_hours, cost_usd, technician]) AS k FROM c)
+SELECT 'completeness' AS rule, column_name, CASE WHEN n > 0 THEN k / n END AS metric, 0.95 AS threshold,
+  COALESCE(CASE WHEN n > 0 THEN k / n END > 0.95, false) AS passed FROM l
+"""
+
+DQ_VALIDITY_SQL = f"""
+WITH clean AS ({_clean_sql()}),
+r AS (
+  SELECT 'allowed_values' AS rule, 'status' AS column_name, count(status) AS checked,
+    count(*) FILTER (WHERE status NOT IN ('operational', 'degraded', 'offline', 'unknown')) AS invalid FROM clean
+  UNION ALL SELECT 'range', 'labor_hours', count(labor_hours),
+    count(*) FILTER (WHERE labor_hours < 0 OR labor_hours > 24) FROM clean
+  UNION ALL SELECT 'range', 'cost_usd', count(cost_usd), count(*) FILTER (WHERE cost_usd < 0) FROM clean
+  UNION ALL SELECT 'pattern', 'asset_id', count(asset_id),
+    count(*) FILTER (WHERE NOT regexp_full_match(asset_id, 'AST-[0-9]{{9}}')) FROM clean)
+SELECT rule, column_name, checked, invalid,
+  CASE WHEN checked = 0 THEN 1.0 ELSE (checked - invalid) / checked END AS metric, invalid = 0 AS passed FROM r
+"""
+
+
+def _flat_sql() -> str:
+    from lakeworks.plans.work_orders import FLATTEN_WORK_ORDERS_SQL
+
+    return FLATTEN_WORK_ORDERS_SQL
+
+
+DQ_ACCURACY_SQL = f"""
+WITH flat AS ({_flat_sql()}),
+j AS (SELECT count(*) AS compared, count(*) FILTER (WHERE f.facility IS NOT DISTINCT FROM a.facility) AS agreeing
+  FROM flat f JOIN assets a ON f.asset_id = a.asset_id)
+SELECT 'accuracy' AS rule, compared, agreeing, CASE WHEN compared > 0 THEN agreeing / compared END AS metric,
+  COALESCE(CASE WHEN compared > 0 THEN agreeing / compared END >= 0.99, false) AS passed FROM j
+"""
+
+
+def _merged_sql() -> str:
+    from lakeworks.plans.lake import MERGE_ASSET_CHANGES_SQL
+
+    return MERGE_ASSET_CHANGES_SQL
+
+
+COMPARE_TABLES_SQL = f"""
+WITH g AS ({_merged_sql()}),
+j AS (SELECT g.asset_id AS gk, e.asset_id AS ek, g.facility AS gf, e.facility AS ef, g.asset_type AS gt,
+  e.asset_type AS et, g.commissioned_year AS gy, e.commissioned_year AS ey, g.rated_power_kw AS gp,
+  e.rated_power_kw AS ep, g.in_got, e.in_expected
+  FROM (SELECT *, true AS in_got FROM g) g FULL OUTER JOIN (SELECT *, true AS in_expected FROM assets) e
+  ON g.asset_id = e.asset_id)
+SELECT 'facility' AS column_name, count(*) FILTER (WHERE in_got AND in_expected AND gf IS DISTINCT FROM ef) AS mismatches FROM j
+UNION ALL SELECT 'asset_type', count(*) FILTER (WHERE in_got AND in_expected AND gt IS DISTINCT FROM et) FROM j
+UNION ALL SELECT 'commissioned_year', count(*) FILTER (WHERE in_got AND in_expected AND gy IS DISTINCT FROM ey) FROM j
+UNION ALL SELECT 'rated_power_kw', count(*) FILTER (WHERE in_got AND in_expected AND NOT COALESCE(
+  (gp IS NULL AND ep IS NULL) OR abs(gp - ep) <= 0.02 + 1e-5 * abs(ep), false)) FROM j
+UNION ALL SELECT '_missing', count(*) FILTER (WHERE in_got IS NULL) FROM j
+UNION ALL SELECT '_extra', count(*) FILTER (WHERE in_expected IS NULL) FROM j
+"""
