@@ -159,3 +159,16 @@ LAND_API_PAGES_SQL = """
 SELECT page, position, id, email, amount, fetched_at, DATE '2026-07-02' AS dt, 'batch-0001' AS batch_id
 FROM api_orders
 """
+
+
+def _clean_logs_sql() -> str:
+    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
+
+    return CLEAN_MAINTENANCE_LOGS_SQL
+
+
+UPDATE_DELETE_LOGS_SQL = f"""
+SELECT log_id, asset_id, event_ts, CASE WHEN labor_hours < 0 THEN 'unknown' ELSE status END AS status, labor_hours,
+  CASE WHEN cost_usd < 0 THEN NULL ELSE cost_usd END AS cost_usd, technician
+FROM ({_clean_logs_sql()}) clean WHERE event_ts IS NOT NULL
+"""
