@@ -46,10 +46,52 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = LOG_TIMESTAMP_FORM
     null. Each value is parsed as UTC, so the session time zone plays no part.
     """
     text = F.concat(_col(c), F.lit(" +0000"))
-    parsed = [F.try_to_timestamp(text, F.lit(f + " Z")) for f in formats]
+    # Text with digits and signs removed; compared with each all-numeric format's literals so
+    # that a value is only handed to the formats it could match (a failed parse is costly).
+    shape = F.lower(F.translate(_col(c), "0123456789+-", ""))
+    parsed = []
+    for f in formats:
+        attempt = F.try_to_timestamp(text, F.lit(f + " Z"))
+        literals = format_literals(f)
+        parsed.append(attempt if literals is None else F.when(shape == F.lit(literals.lower()), attempt))
     return utc_wall_clock(F.coalesce(*parsed))
 
 
+# Pattern letters that only ever parse digits (month only when written M or MM).
+_NUMERIC_LETTERS = set("yuMdHhkKmsSD")
+
+
+def format_literals(fmt: str) -> str | None:
+    """The literal characters of an all-numeric datetime pattern, without ``-``, in order.
+
+    Any text the pattern parses, with its digits and signs removed, equals this string
+    (letters compared case-insensitively), so a mismatch means the parse would fail.
+    Patterns with text fields (month names, zones, am/pm) or optional sections give None.
+    """
+    out, i, n = [], 0, len(fmt)
+    while i < n:
+        ch = fmt[i]
+        if ch == "'":
+            j = fmt.find("'", i + 1)
+            if j < 0:
+                return None
+            out.append("'" if j == i + 1 else fmt[i + 1:j])
+            i = j + 1
+        elif ch.isalpha():
+            j = i
+            while j < n and fmt[j] == ch:
+                j += 1
+            if ch not in _NUMERIC_LETTERS or (ch == "M" and j - i > 2):
+                return None
+            i = j
+        elif ch in "[]{}#":
+            return None
+        else:
+            out.append(ch)
+            i += 1
+    return "".join(out).replace("-", "").replace("+", "")
+
+
 def parse_iso_wall_clock(c: Column | str) -> Column:
     """ISO text ``date[T or space]time[.fraction][Z]`` as wall clock; the Z is dropped."""
     text = _col(c)

@@ -17,14 +17,16 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     """Write compressed Parquet partitioned by ``by`` in ``key=value`` folders.
 
     ``dynamic=True`` with overwrite replaces only the partitions present in ``df``.
-    Rows are clustered by the partition columns first, so each task writes few files.
+    Rows are rebalanced on the partition columns first, so each task writes few files;
+    adaptive execution splits a partition value holding a large share of the rows over
+    several tasks and merges small ones, instead of sending each value to a single task.
     """
     spark = df.sparkSession
     conf_key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(conf_key)
     spark.conf.set(conf_key, "dynamic" if dynamic else "static")
     try:
-        (df.repartition(*[F.col(c) for c in by]).write.mode(mode).option("compression", compression)
+        (df.hint("rebalance", *by).write.mode(mode).option("compression", compression)
          .partitionBy(*by).parquet(path))
     finally:
         spark.conf.set(conf_key, before)

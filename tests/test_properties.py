@@ -119,3 +119,24 @@ def test_feature_history_equals_point_in_time_table(spark, readings):
     got = [tuple(r)[1:] for r in hist.collect()]
     want = [tuple(r) for r in asset_feature_table(readings, dt.datetime(2026, 3, 15)).collect()]
     assert_same_rows(got, want, tol=1e-9)
+
+
+def test_format_literals_guard_keeps_parse_results(spark):
+    """Skipping formats whose literals a value lacks never changes what parses."""
+    from pyspark.sql import functions as F
+
+    from lakeworks.functions.temporal import LOG_TIMESTAMP_FORMATS, format_literals, parse_timestamp, utc_wall_clock
+
+    assert format_literals("yyyy-MM-dd'T'HH:mm:ss'Z'") == "T::Z"
+    assert format_literals("d-MMM-yyyy HH:mm") is None
+    # Made-up timestamps in every supported shape, plus odd case, signs, spacing and bad dates.
+    values = ["2026-01-05 10:00:00", "2026-01-05T10:00:00", "2026-01-05T10:00:00Z", "2026-01-05t10:00:00z",
+              "1/2/2026 10:00:00", "1/2/2026 1:05", "12-May-2026 10:30", "12-may-2026 10:30",
+              "+12026-01-05 10:00:00", "-2026-01-05 10:00:00", "1/2/-2026 10:00:00", " 2026-01-05 10:00:00",
+              "2026-02-30 10:00:00", "2026-1-5 10:00:00", "2026-01-05  10:00:00", "", None, "garbage"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    text = F.concat(F.col("t"), F.lit(" +0000"))
+    plain = utc_wall_clock(F.coalesce(*[F.try_to_timestamp(text, F.lit(f + " Z")) for f in LOG_TIMESTAMP_FORMATS]))
+    rows = df.select(plain.alias("a"), parse_timestamp("t").alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert sum(r.a is not None for r in rows) >= 8
