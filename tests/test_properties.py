@@ -137,6 +137,6 @@ def test_format_literals_guard_keeps_parse_results(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     text = F.concat(F.col("t"), F.lit(" +0000"))
     plain = utc_wall_clock(F.coalesce(*[F.try_to_timestamp(text, F.lit(f + " Z")) for f in LOG_TIMESTAMP_FORMATS]))
-    rows = df.select(plain.alias("a"), parse_timestamp("t").alias("b")).collect()
-    assert all(r.a == r.b for r in rows)
-    assert sum(r.a is not None for r in rows) >= 8
+    both = df.select(plain.alias("a"), parse_timestamp("t").alias("b"))
+    assert both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    assert both.filter(F.col("a").isNotNull()).count() >= 8
