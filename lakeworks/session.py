@@ -55,15 +55,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``dim`` only when it provably holds at most ``max_rows`` rows.
+# Bytes per value of fixed-width types, for sizing a broadcast side.
+_FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4, "long": 8, "double": 8,
+                "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
 
-    The check reads at most ``max_rows + 1`` rows (a limited count), so it stays
-    cheap however large the side turns out to be. Beyond the bound the side is
-    returned unchanged and Spark plans a shuffle join (adaptive execution can
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Broadcast ``dim`` only when it provably holds at most ``max_rows`` rows and about
+    ``max_bytes`` of data.
+
+    The check reads at most ``max_rows + 1`` rows in one bounded pass and measures
+    them (text and binary by their byte length, other values by their fixed width),
+    so it stays cheap however large the side turns out to be. Beyond either bound the
+    side is returned unchanged and Spark plans a shuffle join (adaptive execution can
     still switch to a broadcast from runtime statistics).
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    widths = []
+    for field in dim.schema.fields:
+        name, col = field.dataType.typeName(), F.col(f"`{field.name}`")
+        if name in ("string", "binary", "varchar", "char"):
+            widths.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif name in ("array", "map", "struct"):
+            widths.append(F.coalesce(F.octet_length(F.to_json(col)), F.lit(0)))
+        else:
+            widths.append(F.lit(_FIXED_WIDTH.get(name, 16)))
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                         F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).collect()[0]
+    if probe["n"] <= max_rows and probe["bytes"] <= max_bytes:
         return F.broadcast(dim)
     return dim
 

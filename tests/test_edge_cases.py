@@ -230,3 +230,15 @@ def test_scan_counts_luhn_valid_cards_only(spark):
     m = mask_pii(df, "text").collect()[0]
     assert m["masked_text"] == "pay [CARD] or 4111 1111 1111 1112, mail [EMAIL]"
     assert m["masked_count"] == 2
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from lakeworks.session import bounded_broadcast
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    dim = spark.createDataFrame([("k1", "x" * 100), ("k2", None), ("k3", "y")], "k string, v string")
+    assert hinted(bounded_broadcast(dim))
+    assert not hinted(bounded_broadcast(dim, max_rows=2))
+    assert not hinted(bounded_broadcast(dim, max_bytes=50))
