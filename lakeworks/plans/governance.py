@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions import normalize_email
 from lakeworks.operators import privacy
 from lakeworks.operators.windows import session_flags, sessionize, time_bucket
-from lakeworks.plans.maintenance import RAW_LOG_COLUMNS, clean_maintenance_logs
+from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL, RAW_LOG_COLUMNS, clean_maintenance_logs
 from lakeworks.session import bounded_broadcast, workspace
 from lakeworks.sinks.writes import write_partitioned
 from lakeworks.sources.tables import read_table
@@ -179,3 +179,11 @@ SELECT log_id, asset_id, event_ts, status, labor_hours, cost_usd, technician,
   TIMESTAMPTZ '2026-07-02 00:00:00+00' AS _ingested_at
 FROM maintenance_logs
 """
+
+
+APPLY_ACCESS_POLICY_SQL = f"""
+SELECT c.log_id, c.asset_id, a.facility, c.event_ts, c.status, c.cost_usd,
+  CASE WHEN c.technician IS NOT NULL THEN 'REDACTED' END AS technician
+FROM ({CLEAN_MAINTENANCE_LOGS_SQL}) c JOIN assets a ON c.asset_id = a.asset_id JOIN facilities f ON a.facility = f.facility
+WHERE f.region = 'west'
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.plans.maintenance import clean_maintenance_logs
+from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL, clean_maintenance_logs
 from lakeworks.plans.telemetry import READING_COLUMNS
 from lakeworks.session import bounded_broadcast, workspace
 from lakeworks.sinks import maintenance as tm
@@ -161,14 +161,8 @@ FROM api_orders
 """
 
 
-def _clean_logs_sql() -> str:
-    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
-
-    return CLEAN_MAINTENANCE_LOGS_SQL
-
-
 UPDATE_DELETE_LOGS_SQL = f"""
 SELECT log_id, asset_id, event_ts, CASE WHEN labor_hours < 0 THEN 'unknown' ELSE status END AS status, labor_hours,
   CASE WHEN cost_usd < 0 THEN NULL ELSE cost_usd END AS cost_usd, technician
-FROM ({_clean_logs_sql()}) clean WHERE event_ts IS NOT NULL
+FROM ({CLEAN_MAINTENANCE_LOGS_SQL}) clean WHERE event_ts IS NOT NULL
 """

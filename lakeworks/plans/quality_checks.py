@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from lakeworks.functions import NULL_TOKENS, parse_number, parse_timestamp, utc_wall_clock
 from lakeworks.operators import quality as q
 from lakeworks.plans.maintenance import (
+    CLEAN_MAINTENANCE_LOGS_SQL,
     RAW_LOG_COLUMNS,
     STATUSES,
     as_raw_text,
     clean_maintenance_logs,
     facility_summary,
 )
-from lakeworks.plans.lake import merge_asset_changes, write_readings_partitioned
+from lakeworks.plans.lake import MERGE_ASSET_CHANGES_SQL, merge_asset_changes, write_readings_partitioned
 from lakeworks.plans.telemetry import READING_COLUMNS
-from lakeworks.plans.work_orders import flatten_work_orders
+from lakeworks.plans.work_orders import FLATTEN_WORK_ORDERS_SQL, flatten_work_orders
 from lakeworks.session import bounded_broadcast, workspace
 from lakeworks.sources.tables import read_table
 
@@ -294,8 +295,6 @@ FROM m
 
 
 def _suite_sql() -> str:
-    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
-
     return f"""
 WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),
 d AS (SELECT log_id, count(*) AS n FROM clean WHERE log_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
@@ -312,8 +311,8 @@ UNION ALL SELECT 'relationship', 'asset_id', count(*) FROM clean c WHERE c.asset
 RUN_RULE_SUITE_SQL = f"SELECT rule, column_name, CAST(failing_rows AS BIGINT), failing_rows = 0 AS passed FROM ({_suite_sql()})"
 
 DQ_REFERENTIAL_SQL = f"""
-WITH clean AS ({__import__('lakeworks.plans.maintenance', fromlist=['x']).CLEAN_MAINTENANCE_LOGS_SQL}),
-flat AS ({__import__('lakeworks.plans.work_orders', fromlist=['x']).FLATTEN_WORK_ORDERS_SQL}),
+WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),
+flat AS ({FLATTEN_WORK_ORDERS_SQL}),
 k AS (SELECT 'power_readings' AS child_table, asset_id FROM power_readings
   UNION ALL SELECT 'maintenance_logs', asset_id FROM clean
   UNION ALL SELECT 'work_orders', asset_id FROM flat)
@@ -322,14 +321,9 @@ WHERE asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM assets) GRO
 """
 
 
-def _clean_sql() -> str:
-    from lakeworks.plans.maintenance import CLEAN_MAINTENANCE_LOGS_SQL
-
-    return CLEAN_MAINTENANCE_LOGS_SQL
-
 
 DQ_COMPLETENESS_SQL = f"""
-WITH clean AS ({_clean_sql()}),
+WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),
 c AS (SELECT count(*) AS n, count(asset_id) AS asset_id, count(event_ts) AS event_ts, count(status) AS status,
   count(labor_hours) AS labor_hours, count(cost_usd) AS cost_usd, count(technician) AS technician FROM clean),
 l AS (SELECT n, unnest(['asset_id', 'event_ts', 'status', 'labor_hours', 'cost_usd', 'technician']) AS column_name,
@@ -339,7 +333,7 @@ SELECT 'completeness' AS rule, column_name, CASE WHEN n > 0 THEN k / n END AS me
 """
 
 DQ_VALIDITY_SQL = f"""
-WITH clean AS ({_clean_sql()}),
+WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),
 r AS (
   SELECT 'allowed_values' AS rule, 'status' AS column_name, count(status) AS checked,
     count(*) FILTER (WHERE status NOT IN ('operational', 'degraded', 'offline', 'unknown')) AS invalid FROM clean
@@ -353,14 +347,9 @@ SELECT rule, column_name, checked, invalid,
 """
 
 
-def _flat_sql() -> str:
-    from lakeworks.plans.work_orders import FLATTEN_WORK_ORDERS_SQL
-
-    return FLATTEN_WORK_ORDERS_SQL
-
 
 DQ_ACCURACY_SQL = f"""
-WITH flat AS ({_flat_sql()}),
+WITH flat AS ({FLATTEN_WORK_ORDERS_SQL}),
 j AS (SELECT count(*) AS compared, count(*) FILTER (WHERE f.facility IS NOT DISTINCT FROM a.facility) AS agreeing
   FROM flat f JOIN assets a ON f.asset_id = a.asset_id)
 SELECT 'accuracy' AS rule, compared, agreeing, CASE WHEN compared > 0 THEN agreeing / compared END AS metric,
@@ -368,14 +357,9 @@ SELECT 'accuracy' AS rule, compared, agreeing, CASE WHEN compared > 0 THEN agree
 """
 
 
-def _merged_sql() -> str:
-    from lakeworks.plans.lake import MERGE_ASSET_CHANGES_SQL
-
-    return MERGE_ASSET_CHANGES_SQL
-
 
 COMPARE_TABLES_SQL = f"""
-WITH g AS ({_merged_sql()}),
+WITH g AS ({MERGE_ASSET_CHANGES_SQL}),
 j AS (SELECT g.asset_id AS gk, e.asset_id AS ek, g.facility AS gf, e.facility AS ef, g.asset_type AS gt,
   e.asset_type AS et, g.commissioned_year AS gy, e.commissioned_year AS ey, g.rated_power_kw AS gp,
   e.rated_power_kw AS ep, g.in_got, e.in_expected

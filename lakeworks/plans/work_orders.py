@@ -188,3 +188,10 @@ WHERE NOT EXISTS (SELECT 1 FROM flat f WHERE f.asset_id = x.asset_id AND f.opene
 
 
 OFFLINE_ASSETS_WITHOUT_WORK_ORDERS_SQL = _offline_sql()
+
+JSON_NORMALIZE_WORK_ORDERS_SQL = """
+SELECT page, position, fetched_at, work_order.id AS work_order_id, work_order.asset.id AS work_order_asset_id,
+  work_order.asset.facility AS work_order_asset_facility, work_order.priority AS work_order_priority,
+  work_order.opened_at AS work_order_opened_at, work_order.assigned_to."user" AS work_order_assigned_to_user, parts
+FROM work_orders
+"""
