@@ -373,3 +373,24 @@ UNION ALL SELECT 'rated_power_kw', count(*) FILTER (WHERE in_got AND in_expected
 UNION ALL SELECT '_missing', count(*) FILTER (WHERE in_got IS NULL) FROM j
 UNION ALL SELECT '_extra', count(*) FILTER (WHERE in_expected IS NULL) FROM j
 """
+
+_TOKENS_SQL = "('N/A', 'NA', 'n/a', 'null', 'NULL', 'NaN', 'nan', 'None', '#N/A')"
+
+
+def _bad_number_sql(c: str) -> str:
+    return (f"NOT ({c} IS NULL OR {c} = '' OR {c} IN {_TOKENS_SQL}) AND "
+            f"TRY_CAST(NULLIF(regexp_replace({c}, '[^0-9.\\-]', '', 'g'), '') AS DOUBLE) IS NULL")
+
+
+QUARANTINE_INVALID_LOGS_SQL = f"""
+SELECT log_id, asset_id, event_ts, status, labor_hours, cost_usd, technician,
+  list_filter([CASE WHEN log_id IS NULL OR log_id = '' THEN 'missing_log_id' END,
+               CASE WHEN asset_id IS NULL OR asset_id = '' THEN 'missing_asset_id' END,
+               CASE WHEN COALESCE(try_strptime(event_ts, '%Y-%m-%d %H:%M:%S'),
+                 try_strptime(event_ts, '%Y-%m-%dT%H:%M:%S'), try_strptime(event_ts, '%Y-%m-%dT%H:%M:%SZ'),
+                 try_strptime(event_ts, '%m/%d/%Y %H:%M:%S'), try_strptime(event_ts, '%m/%d/%Y %H:%M'),
+                 try_strptime(event_ts, '%d-%b-%Y %H:%M')) IS NULL THEN 'bad_event_ts' END,
+               CASE WHEN {_bad_number_sql('labor_hours')} THEN 'bad_labor_hours' END,
+               CASE WHEN {_bad_number_sql('cost_usd')} THEN 'bad_cost_usd' END], lambda x: x IS NOT NULL) AS errors
+FROM maintenance_logs
+"""
