@@ -166,3 +166,22 @@ SELECT log_id, asset_id, event_ts, CASE WHEN labor_hours < 0 THEN 'unknown' ELSE
   CASE WHEN cost_usd < 0 THEN NULL ELSE cost_usd END AS cost_usd, technician
 FROM ({CLEAN_MAINTENANCE_LOGS_SQL}) clean WHERE event_ts IS NOT NULL
 """
+
+
+
+def _column_stats_sql(name: str, as_text: str) -> str:
+    """One statistics row for a reading column; ``as_text`` formats the min and max (``{}``)."""
+    return (f"SELECT '{name}' AS column_name, row_count, null_count, distinct_count, "
+            f"{as_text.format('mn')} AS min_value, {as_text.format('mx')} AS max_value FROM ("
+            f"SELECT count(*) AS row_count, count(*) - count({name}) AS null_count, "
+            f"count(DISTINCT {name}) AS distinct_count, min({name}) AS mn, max({name}) AS mx FROM power_readings)")
+
+
+TABLE_STATISTICS_SQL = "\nUNION ALL ".join([
+    _column_stats_sql("reading_id", "CAST({} AS VARCHAR)"),
+    _column_stats_sql("asset_id", "{}"),
+    _column_stats_sql("reading_ts", "strftime({}, '%Y-%m-%d %H:%M:%S.%f')"),
+    _column_stats_sql("power_kw", "CAST({} AS VARCHAR)"),
+    _column_stats_sql("temp_c", "CAST({} AS VARCHAR)"),
+    _column_stats_sql("received_at", "strftime(timezone('UTC', {}), '%Y-%m-%d %H:%M:%S.%f')"),
+])
