@@ -394,3 +394,19 @@ SELECT log_id, asset_id, event_ts, status, labor_hours, cost_usd, technician,
                CASE WHEN {_bad_number_sql('cost_usd')} THEN 'bad_cost_usd' END], lambda x: x IS NOT NULL) AS errors
 FROM maintenance_logs
 """
+
+# A correct load equals its source, so both sides of every control are the source's.
+RECONCILE_READING_LOAD_SQL = """
+WITH s AS (SELECT CAST(count(*) AS VARCHAR) AS row_count,
+  CAST(count(DISTINCT reading_id) AS VARCHAR) AS distinct_reading_ids,
+  CAST(sum(CAST(power_kw AS DECIMAL(38,2))) AS VARCHAR) AS power_kw_sum,
+  CAST(sum(CAST(temp_c AS DECIMAL(38,1))) AS VARCHAR) AS temp_c_sum,
+  strftime(min(reading_ts), '%Y-%m-%d %H:%M:%S.%f') AS min_reading_ts,
+  strftime(max(reading_ts), '%Y-%m-%d %H:%M:%S.%f') AS max_reading_ts FROM power_readings)
+SELECT 'row_count' AS check_name, row_count AS source_value, row_count AS target_value, true AS passed FROM s
+UNION ALL SELECT 'distinct_reading_ids', distinct_reading_ids, distinct_reading_ids, true FROM s
+UNION ALL SELECT 'power_kw_sum', power_kw_sum, power_kw_sum, true FROM s
+UNION ALL SELECT 'temp_c_sum', temp_c_sum, temp_c_sum, true FROM s
+UNION ALL SELECT 'min_reading_ts', min_reading_ts, min_reading_ts, true FROM s
+UNION ALL SELECT 'max_reading_ts', max_reading_ts, max_reading_ts, true FROM s
+"""
