@@ -415,3 +415,16 @@ t AS (SELECT *, greatest(nb / sum(nb) OVER (PARTITION BY column_name), 0.0001) A
 SELECT column_name, sum((pc - pb) * ln(pc / pb)) AS psi, sum((pc - pb) * ln(pc / pb)) > 0.2 AS drifted
 FROM t GROUP BY 1
 """
+
+# Brute force: every midnight joined with all earlier readings, then the point-in-time features.
+ASSET_FEATURE_HISTORY_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2026-02-01', TIMESTAMP '2026-06-30', INTERVAL 1 DAY))
+  AS TIMESTAMP) AS snap),
+j AS (SELECT d.snap, r.asset_id, r.reading_ts, r.power_kw FROM d JOIN power_readings r ON r.reading_ts < d.snap)
+SELECT CAST(snap AS DATE) AS as_of, asset_id,
+  avg(power_kw) FILTER (WHERE reading_ts >= snap - INTERVAL 7 DAY) AS avg_power_7d,
+  avg(power_kw) FILTER (WHERE reading_ts >= snap - INTERVAL 30 DAY) AS avg_power_30d,
+  count(*) FILTER (WHERE reading_ts >= snap - INTERVAL 30 DAY) AS readings_30d,
+  max(reading_ts) AS last_reading_ts, date_diff('microsecond', max(reading_ts), snap) / 3.6e9 AS feature_age_hours
+FROM j GROUP BY snap, asset_id
+"""
