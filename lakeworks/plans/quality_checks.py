@@ -410,3 +410,5 @@ UNION ALL SELECT 'temp_c_sum', temp_c_sum, temp_c_sum, true FROM s
 UNION ALL SELECT 'min_reading_ts', min_reading_ts, min_reading_ts, true FROM s
 UNION ALL SELECT 'max_reading_ts', max_reading_ts, max_reading_ts, true FROM s
 """
+
+PROMOTE_IF_CLEAN_SQL = f"SELECT *, bool_and(passed) OVER () AS published FROM ({RUN_RULE_SUITE_SQL}) s"
