@@ -187,3 +187,17 @@ SELECT c.log_id, c.asset_id, a.facility, c.event_ts, c.status, c.cost_usd,
 FROM ({CLEAN_MAINTENANCE_LOGS_SQL}) c JOIN assets a ON c.asset_id = a.asset_id JOIN facilities f ON a.facility = f.facility
 WHERE f.region = 'west'
 """
+
+# The string columns of the classified tables, for the reference SQL below.
+_CLASSIFIED_STRING_COLUMNS = {
+    "api_orders": ["id", "email", "amount"],
+    "order_updates": ["order_id", "customer_id", "email"],
+    "maintenance_logs": ["log_id", "asset_id", "event_ts", "status", "labor_hours", "cost_usd", "technician"],
+}
+
+CLASSIFY_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT table_name, column_name, match_fraction, CASE WHEN match_fraction >= 0.5 THEN 'pii.email' ELSE 'none' END "
+    f"FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, CASE WHEN count({c}) = 0 THEN 0.0 ELSE "
+    f"count(*) FILTER (WHERE regexp_matches({c}, '{privacy.EMAIL_PATTERN}')) / count({c}) END AS match_fraction "
+    f"FROM {t})"
+    for t, cols in _CLASSIFIED_STRING_COLUMNS.items() for c in cols)
