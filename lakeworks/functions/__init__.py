@@ -12,6 +12,7 @@ from lakeworks.functions.numeric import exact_sum, round_half_up
 from lakeworks.functions.temporal import (
     LOG_TIMESTAMP_FORMATS,
     date_parts,
+    hour_start,
     hours_between,
     month_start,
     ntz_micros,
@@ -43,6 +44,7 @@ __all__ = [
     "json_roundtrip",
     "exact_sum",
     "flatten_struct_columns",
+    "hour_start",
     "hours_between",
     "month_start",
     "nested_field",

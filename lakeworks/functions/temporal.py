@@ -104,6 +104,13 @@ def parse_iso_wall_clock(c: Column | str) -> Column:
     return F.when(ok, parse_timestamp(padded, fmts))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, by exact microsecond arithmetic
+    (no session time zone, so daylight-saving changes play no part)."""
+    hour = F.lit(MICROS_PER_HOUR)
+    return F.timestamp_add("MICROSECOND", F.floor(ntz_micros(ts) / hour) * hour, _epoch_ntz())
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end``, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(float(MICROS_PER_HOUR))

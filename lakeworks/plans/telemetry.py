@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions import hours_between, ntz_micros
+from lakeworks.functions import hour_start, hours_between, ntz_micros
 from lakeworks.operators.relational import anti_join, enrich, salted_aggregate, salted_join
 from lakeworks.operators.windows import (
     DAY_MICROS,
@@ -198,6 +198,27 @@ def asset_feature_history(readings: DataFrame, start: dt.date, end: dt.date) ->
                       hours_between(F.col("last_reading_ts"), at).alias("feature_age_hours"))
 
 
+def facility_hourly_load(readings: DataFrame, assets: DataFrame, facilities: DataFrame,
+                         alert_share: float = 0.8) -> DataFrame:
+    """Per facility and clock hour of reading_ts: the summed hourly mean power of its reporting
+    assets, set against the facility's grid capacity, flagged above ``alert_share`` of it.
+
+    Readings are first reduced to one mean per (asset, hour), a map-side combined aggregate, so
+    an asset or facility with a large share of the rows is never gathered into one task; the
+    asset and facility tables join as size-checked broadcasts.
+    """
+    per_asset = readings.filter(F.col("reading_ts").isNotNull() & F.col("power_kw").isNotNull()).groupBy(
+        "asset_id", hour_start("reading_ts").alias("hour_start")).agg(F.avg("power_kw").alias("_mean"))
+    with_site = per_asset.join(bounded_broadcast(assets.select("asset_id", "facility")), "asset_id")
+    load = with_site.groupBy("facility", "hour_start").agg(
+        F.count(F.lit(1)).alias("reporting_assets"), F.sum("_mean").alias("load_kw"))
+    out = load.join(bounded_broadcast(facilities.select("facility", "grid_capacity_kw")), "facility", "left")
+    share = F.when(F.col("grid_capacity_kw") > 0, F.col("load_kw") / F.col("grid_capacity_kw"))
+    return out.select("facility", "hour_start", "reporting_assets", "load_kw", "grid_capacity_kw",
+                      share.alias("capacity_share"),
+                      F.coalesce(share > F.lit(alert_share), F.lit(False)).alias("over_alert_share"))
+
+
 def feature_drift(readings: DataFrame, baseline: tuple, current: tuple,
                   columns=("power_kw", "temp_c"), bins: int = 10, threshold: float = 0.2) -> DataFrame:
     """Population stability index per column between two reading_ts windows.
@@ -270,6 +291,12 @@ def run_readings_join_skewed(spark: SparkSession, root: str) -> DataFrame:
     return readings_join_skewed(_readings(spark, root), read_table(spark, root, "assets"))
 
 
+def run_facility_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly facility load against grid capacity, flagged above 80 percent of it."""
+    return facility_hourly_load(_readings(spark, root), read_table(spark, root, "assets"),
+                                read_table(spark, root, "facilities"))
+
+
 def run_asset_power_stats(spark: SparkSession, root: str) -> DataFrame:
     return asset_power_stats(_readings(spark, root))
 
@@ -428,3 +455,14 @@ SELECT CAST(snap AS DATE) AS as_of, asset_id,
   max(reading_ts) AS last_reading_ts, date_diff('microsecond', max(reading_ts), snap) / 3.6e9 AS feature_age_hours
 FROM j GROUP BY snap, asset_id
 """
+
+FACILITY_HOURLY_LOAD_SQL = """
+WITH m AS (SELECT asset_id, date_trunc('hour', reading_ts) AS hour_start, avg(power_kw) AS mean_kw
+  FROM power_readings WHERE reading_ts IS NOT NULL AND power_kw IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT a.facility, m.hour_start, count(*) AS reporting_assets, sum(m.mean_kw) AS load_kw
+  FROM m JOIN assets a ON m.asset_id = a.asset_id GROUP BY 1, 2)
+SELECT l.facility, l.hour_start, l.reporting_assets, l.load_kw, f.grid_capacity_kw,
+  CASE WHEN f.grid_capacity_kw > 0 THEN l.load_kw / f.grid_capacity_kw END AS capacity_share,
+  COALESCE(CASE WHEN f.grid_capacity_kw > 0 THEN l.load_kw / f.grid_capacity_kw END > 0.8, false) AS over_alert_share
+FROM l LEFT JOIN facilities f ON l.facility = f.facility
+"""

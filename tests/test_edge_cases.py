@@ -242,3 +242,31 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
     assert hinted(bounded_broadcast(dim))
     assert not hinted(bounded_broadcast(dim, max_rows=2))
     assert not hinted(bounded_broadcast(dim, max_bytes=50))
+
+
+def test_facility_hourly_load_on_odd_rows(spark):
+    """Hourly facility load against brute force on made-up readings with nulls, an unknown asset,
+    a facility without capacity and one with zero capacity."""
+    import datetime as dt
+
+    from lakeworks.plans.telemetry import facility_hourly_load
+
+    t = dt.datetime
+    readings = spark.createDataFrame([
+        ("a1", t(2026, 3, 1, 10, 5), 50.0), ("a1", t(2026, 3, 1, 10, 55), 70.0), ("a1", t(2026, 3, 1, 11, 0), 10.0),
+        ("a2", t(2026, 3, 1, 10, 30), 30.0), ("a2", t(2026, 3, 1, 10, 40), None), ("a2", None, 99.0),
+        ("a3", t(2026, 3, 1, 10, 0), 5.0), ("a4", t(2026, 3, 1, 10, 0), 7.0), ("zz", t(2026, 3, 1, 10, 0), 500.0),
+        (None, t(2026, 3, 1, 10, 0), 1.0), ("a1", t(2026, 3, 1, 12, 0), None),
+    ], "asset_id string, reading_ts timestamp_ntz, power_kw double")
+    assets = spark.createDataFrame([("a1", "F1"), ("a2", "F1"), ("a3", "F2"), ("a4", "F3")],
+                                   "asset_id string, facility string")
+    facilities = spark.createDataFrame([("F1", 100.0), ("F2", None), ("F3", 0.0)],
+                                       "facility string, grid_capacity_kw double")
+    rows = {(r.facility, r.hour_start): r for r in facility_hourly_load(readings, assets, facilities).collect()}
+    assert set(rows) == {("F1", t(2026, 3, 1, 10)), ("F1", t(2026, 3, 1, 11)), ("F2", t(2026, 3, 1, 10)),
+                         ("F3", t(2026, 3, 1, 10))}
+    f1 = rows[("F1", t(2026, 3, 1, 10))]
+    assert (f1.reporting_assets, f1.load_kw, f1.capacity_share, f1.over_alert_share) == (2, 90.0, 0.9, True)
+    assert rows[("F1", t(2026, 3, 1, 11))].over_alert_share is False
+    assert rows[("F2", t(2026, 3, 1, 10))].capacity_share is None
+    assert rows[("F3", t(2026, 3, 1, 10))].capacity_share is None
