@@ -70,10 +70,15 @@ def moving_average(df: DataFrame, value: str, order: str, by: Keys = (), n: int
 
 
 def _edge_summary(df: DataFrame, by: list[str], order: list[str], cols: list[str], last: bool) -> DataFrame:
-    pick = F.max_by if last else F.min_by
-    return df.groupBy(*by, "_bkt").agg(
-        pick(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_edge")
-    )
+    """Per (key, bucket): ``cols`` of the bucket's last (or first) row under ``order``."""
+    if cols == order and len(order) == 1:
+        # The value is the order column itself: a plain max/min, which Spark hash-aggregates.
+        pick_value = F.max if last else F.min
+        edge = F.struct(pick_value(order[0]).alias(order[0]))
+    else:
+        pick = F.max_by if last else F.min_by
+        edge = pick(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
+    return df.groupBy(*by, "_bkt").agg(edge.alias("_edge"))
 
 
 def neighbour_values(
