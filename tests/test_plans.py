@@ -42,3 +42,15 @@ def test_latest_version_is_limited_before_the_shuffle(spark):
     logs = maintenance.clean_maintenance_logs(spark.read.parquet(f"{_root()}/maintenance_logs.parquet"))
     plan = logs._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_facility_load_prunes_columns_and_broadcasts_dimensions(spark):
+    root = _root()
+    df = telemetry.facility_hourly_load(spark.read.parquet(f"{root}/power_readings.parquet"),
+                                        spark.read.parquet(f"{root}/assets.parquet"),
+                                        spark.read.parquet(f"{root}/facilities.parquet"))
+    plan = _plan(df)
+    assert "ReadSchema: struct<asset_id:string,reading_ts:timestamp_ntz,power_kw:double>" in plan
+    assert "IsNotNull(reading_ts)" in plan and "IsNotNull(power_kw)" in plan
+    assert plan.count("BroadcastExchange") == 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
