@@ -55,10 +55,12 @@ def ctas(spark: SparkSession, name: str, query: DataFrame, partition_by: Sequenc
 def write_bucketed(df: DataFrame, name: str, key: str, n: int, path: str) -> DataFrame:
     """Save a catalog table with ``n`` hash buckets on ``key`` (sorted by key within buckets).
 
-    Rows are first hash-partitioned into ``n`` partitions on ``key`` (the same hash
-    the buckets use), so each task writes one bucket file instead of up to ``n``.
+    Rows are first rebalanced into ``n`` partitions on ``key`` (the same hash the buckets
+    use), so a task writes one bucket file instead of up to ``n``; adaptive execution
+    splits a bucket holding a hot key over several tasks (several files of that bucket)
+    and merges small ones, so no single task writes a skewed bucket alone.
     """
-    (df.repartition(n, key).write.mode("errorifexists").format("parquet").option("path", path)
+    (df.hint("rebalance", n, key).write.mode("errorifexists").format("parquet").option("path", path)
      .bucketBy(n, key).sortBy(key).saveAsTable(name))
     return df.sparkSession.table(name)
 
