@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -93,9 +94,9 @@ def format_literals(fmt: str) -> str | None:
 
 
 def parse_iso_wall_clock(c: Column | str) -> Column:
-    """ISO text ``date[T or space]time[.fraction][Z]`` as wall clock; the Z is dropped."""
+    """ISO text ``date[T or space]time[.fraction][Z]`` as wall clock; the Z and digits beyond microseconds are dropped."""
     text = _col(c)
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$")
+    ok = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$")
     norm = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
     fmts = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"]
     padded = F.when(
@@ -111,6 +112,11 @@ def hour_start(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.floor(ntz_micros(ts) / hour) * hour, _epoch_ntz())
 
 
+def wall_clock(at: dt.datetime) -> Column:
+    """A wall-clock instant as a literal that doesn't pass through any machine's time zone."""
+    return F.lit(at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end``, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(float(MICROS_PER_HOUR))

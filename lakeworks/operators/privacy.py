@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import hmac
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,18 +89,16 @@ def mask_pii(df: DataFrame, text: str, out: str = "masked_text", count: str = "m
 
 
 def hmac_sha256_hex(value: Column, key: bytes) -> Column:
-    """Lower-case hex HMAC-SHA-256 of the UTF-8 text ``value`` under ``key`` (RFC 2104).
+    """Lower-case hex HMAC-SHA-256 of the UTF-8 text ``value`` under ``key``; null stays null.
 
-    Built from SQL ``sha2`` on binary values, so it runs inside the JVM. Only the
-    padded inner and outer keys appear in the plan; keep plans out of logs.
+    The key travels inside the function that runs in the tasks, so no plan, event log or output shows it.
     """
-    if len(key) > 64:
-        key = hashlib.sha256(key).digest()
-    key = key.ljust(64, b"\x00")
-    inner_key = bytes(b ^ 0x36 for b in key)
-    outer_key = bytes(b ^ 0x5C for b in key)
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_key), F.encode(value, "UTF-8")), 256))
-    return F.when(value.isNotNull(), F.sha2(F.concat(F.lit(outer_key), inner), 256))
+
+    @F.pandas_udf("string")
+    def digest(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: hmac.new(key, t.encode(), "sha256").hexdigest(), na_action="ignore")
+
+    return digest(value)
 
 
 def tokenize_columns(df: DataFrame, cols: Sequence[str], key: bytes, suffix: str = "_token") -> DataFrame:

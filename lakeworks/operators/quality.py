@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeworks.functions.temporal import wall_clock
+
 
 def completeness(df: DataFrame, cols: Sequence[str], threshold: float = 0.95) -> DataFrame:
     """Per column: non-null fraction (null for an empty input), passing only when strictly above."""
@@ -102,7 +104,7 @@ def consistency(df: DataFrame, contradiction: Column, rule: str = "consistency")
 
 def freshness(df: DataFrame, by: Sequence[str], ts: str, as_of: dt.datetime, max_age_hours: float) -> DataFrame:
     """Newest ``ts`` at or before ``as_of`` per group, its age in hours, and whether it is fresh enough."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_clock(as_of)
     newest = df.filter(F.col(ts) <= at).groupBy(*by).agg(F.max(ts).alias("newest_ts"))
     age = F.timestamp_diff("MICROSECOND", F.col("newest_ts"), at) / F.lit(3.6e9)
     return newest.withColumn("age_hours", age).withColumn("passed", F.col("age_hours") <= max_age_hours)

@@ -121,7 +121,7 @@ def run_land_api_pages(spark: SparkSession, root: str, batch_id: str = "batch-00
     zone = workspace(spark, "raw_api_orders")
     records = read_table(spark, root, "api_orders")
     land_ndjson(records, zone, date, batch_id)
-    schema = "page bigint, position int, id string, email string, amount string, fetched_at timestamp"
+    schema = "page bigint, position int, id string, email string, amount string, fetched_at timestamp, dt date, batch string"
     back = spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(zone)
     return back.select("page", "position", "id", "email", "amount", "fetched_at",
                        F.col("dt").cast("date").alias("dt"), F.col("batch").cast("string").alias("batch_id"))

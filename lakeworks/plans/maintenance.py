@@ -22,6 +22,7 @@ from lakeworks.functions import (
     parse_number,
     parse_timestamp,
 )
+from lakeworks.functions.numeric import exact_sum
 from lakeworks.operators.cleansing import case_tiers
 from lakeworks.operators.relational import join_with_indicator, semi_join
 from lakeworks.operators.windows import latest_per_key, moving_average, running_total
@@ -82,7 +83,7 @@ def facility_summary(clean_logs: DataFrame, assets: DataFrame) -> DataFrame:
     joined = logs_with_facility(clean_logs, assets)
     out = joined.groupBy("facility").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.sum(F.col("cost_usd").cast("decimal(38,6)")), F.lit(0)).alias("_cost"),
+        F.coalesce(exact_sum("cost_usd"), F.lit(0.0)).alias("_cost"),
         F.avg("labor_hours").alias("_hours"),
         F.count_if(F.col("status") == "offline").alias("_offline"),
     )
@@ -101,14 +102,14 @@ def monthly_maintenance_cost(clean_logs: DataFrame, assets: DataFrame) -> DataFr
     return joined.groupBy("facility", month_start("event_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count("cost_usd").alias("costed_events"),
-        F.coalesce(F.sum(F.col("cost_usd").cast("decimal(38,6)")), F.lit(0)).cast("double").alias("total_cost_usd"),
+        F.coalesce(exact_sum("cost_usd"), F.lit(0.0)).alias("total_cost_usd"),
     )
 
 
 def daily_spend(clean_logs: DataFrame) -> DataFrame:
     """Per calendar day of event_ts: the sum of non-null cost_usd (0.0 if none)."""
     return clean_logs.filter(F.col("event_ts").isNotNull()).groupBy(F.to_date("event_ts").alias("day")).agg(
-        F.coalesce(F.sum(F.col("cost_usd").cast("decimal(38,6)")), F.lit(0)).alias("day_cost"))
+        F.coalesce(exact_sum("cost_usd"), F.lit(0.0)).alias("day_cost"))
 
 
 def maintenance_spend_running_total(clean_logs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from lakeworks.plans.maintenance import (
 from lakeworks.plans.lake import MERGE_ASSET_CHANGES_SQL, merge_asset_changes, write_readings_partitioned
 from lakeworks.plans.telemetry import READING_COLUMNS
 from lakeworks.plans.work_orders import FLATTEN_WORK_ORDERS_SQL, flatten_work_orders
+from lakeworks.sinks.versions import committed_version, publish_version
 from lakeworks.session import bounded_broadcast, workspace
 from lakeworks.sources.tables import read_table
 
@@ -65,8 +66,7 @@ def promote_if_clean(spark: SparkSession, batch: DataFrame, assets: DataFrame, z
     """Fail closed: stage the batch once, run the suite on the staged rows, publish only if every rule
     passes, else quarantine the whole batch; the report is written either way.
 
-    Publishing repoints ``{zone}/target/_current`` style readers by writing the
-    staged rows to a new version folder and then a one-line pointer file.
+    A published batch becomes a new committed version of ``{zone}/target``.
     """
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     staged_path = f"{zone}/staging/{run}"
@@ -75,9 +75,7 @@ def promote_if_clean(spark: SparkSession, batch: DataFrame, assets: DataFrame, z
     report = rule_suite(staged, assets).collect()
     published = all(r["passed"] for r in report)
     if published:
-        staged.write.parquet(f"{zone}/target/version={run}")
-        spark.createDataFrame([(f"{zone}/target/version={run}",)], "path string").coalesce(1) \
-            .write.mode("overwrite").text(f"{zone}/target/_current")
+        publish_version(staged, f"{zone}/target", int(run.replace("T", "")[:18]))
     else:
         staged.write.parquet(f"{zone}/quarantine/{run}")
     rows = [(r["rule"], r["column_name"], r["failing_rows"], r["passed"], published) for r in report]
@@ -89,10 +87,7 @@ def promote_if_clean(spark: SparkSession, batch: DataFrame, assets: DataFrame, z
 
 def current_version(spark: SparkSession, zone: str) -> str | None:
     """Path of the published version of a zone's target, or None if nothing was published."""
-    try:
-        return spark.read.text(f"{zone}/target/_current").collect()[0][0]
-    except Exception:
-        return None
+    return committed_version(spark, f"{zone}/target")
 
 
 def reading_controls() -> dict:

@@ -23,6 +23,8 @@ from lakeworks.operators.windows import (
     time_bucket,
     trailing_window,
 )
+from lakeworks.functions.numeric import exact_mean
+from lakeworks.functions.temporal import wall_clock
 from lakeworks.session import bounded_broadcast
 from lakeworks.sources.tables import read_table
 
@@ -32,7 +34,7 @@ READING_ORDER = ["reading_ts", "reading_id", "received_at"]
 
 def asset_power_means(readings: DataFrame) -> DataFrame:
     """Per asset: the unrounded mean of non-null power_kw (null when all are null)."""
-    return readings.groupBy("asset_id").agg(F.avg("power_kw").alias("avg_power_kw"))
+    return readings.groupBy("asset_id").agg(exact_mean("power_kw").alias("avg_power_kw"))
 
 
 def _ranked_assets(readings: DataFrame, assets: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def assets_without_readings(assets: DataFrame, readings: DataFrame) -> DataFrame
 
 def asset_feature_table(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Point-in-time features at ``as_of``: trailing 7/30-day means, 30-day count, feature age."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_clock(as_of)
     past = readings.filter(F.col("reading_ts") < at)
     d7 = F.col("reading_ts") >= F.timestamp_add("DAY", F.lit(-7), at)
     d30 = F.col("reading_ts") >= F.timestamp_add("DAY", F.lit(-30), at)
@@ -224,10 +226,11 @@ def feature_drift(readings: DataFrame, baseline: tuple, current: tuple,
     """Population stability index per column between two reading_ts windows.
 
     Bins are equal-width over the baseline range; values outside it go to the edge
-    bins; shares are floored at 0.0001.
+    bins; shares are floored at 0.0001. A window without values has no share in any bin. Without
+    baseline values there are no bins, and the index is null.
     """
     def window(r, lo, hi):
-        return r.filter((F.col("reading_ts") >= F.lit(lo)) & (F.col("reading_ts") < F.lit(hi)))
+        return r.filter((F.col("reading_ts") >= wall_clock(lo)) & (F.col("reading_ts") < wall_clock(hi)))
 
     long = readings.select("reading_ts", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
@@ -235,19 +238,20 @@ def feature_drift(readings: DataFrame, baseline: tuple, current: tuple,
     base = window(long, *baseline).withColumn("_w", F.lit("b"))
     cur = window(long, *current).withColumn("_w", F.lit("c"))
     both = base.unionByName(cur)
-    rng = base.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    listed = readings.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    rng = listed.join(base.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi")), "column_name", "left")
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    raw_bin = F.floor((F.col("v") - F.col("lo")) / width) + 1
+    raw_bin = F.floor(F.try_divide(F.col("v") - F.col("lo"), width)) + 1
     binned = both.join(F.broadcast(rng), "column_name").withColumn(
-        "bin", F.when(width == 0, F.lit(bins)).otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins))))
+        "bin", F.when(F.col("v") < F.col("lo"), F.lit(1)).when(F.col("v") >= F.col("hi"), F.lit(bins)).otherwise(raw_bin))
     counts = binned.groupBy("column_name", "bin").agg(
         F.count_if(F.col("_w") == "b").alias("nb"), F.count_if(F.col("_w") == "c").alias("nc"))
     totals = counts.groupBy("column_name").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
     grid = rng.select("column_name", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    full = grid.join(counts, ["column_name", "bin"], "left").join(totals, "column_name").fillna(0, ["nb", "nc"])
-    pb = F.greatest(F.col("nb") / F.col("tb"), F.lit(0.0001))
-    pc = F.greatest(F.col("nc") / F.col("tc"), F.lit(0.0001))
-    psi = full.groupBy("column_name").agg(F.sum((pc - pb) * F.log(pc / pb)).alias("psi"))
+    full = grid.join(counts, ["column_name", "bin"], "left").join(totals, "column_name", "left").fillna(0, ["nb", "nc"])
+    pb = F.greatest(F.try_divide("nb", "tb"), F.lit(0.0001))
+    pc = F.greatest(F.try_divide("nc", "tc"), F.lit(0.0001))
+    psi = full.groupBy("column_name").agg(F.when(F.max("tb") > 0, F.sum((pc - pb) * F.log(pc / pb))).alias("psi"))
     return psi.withColumn("drifted", F.col("psi") > threshold)
 
 

@@ -21,15 +21,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     adaptive execution splits a partition value holding a large share of the rows over
     several tasks and merges small ones, instead of sending each value to a single task.
     """
-    spark = df.sparkSession
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf_key)
-    spark.conf.set(conf_key, "dynamic" if dynamic else "static")
-    try:
-        (df.hint("rebalance", *by).write.mode(mode).option("compression", compression)
-         .partitionBy(*by).parquet(path))
-    finally:
-        spark.conf.set(conf_key, before)
+    (df.hint("rebalance", *by).write.mode(mode).option("compression", compression)
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static").partitionBy(*by).parquet(path))
     return path
 
 

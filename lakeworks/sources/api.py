@@ -113,7 +113,10 @@ class PagedApiReader(DataSourceReader):
         for page in range(partition.first, partition.last + 1):
             url = o["url_template"].format(page=page)
             body = fetch_with_retries(get, url, token, int(o.get("attempts", "3")), float(o.get("timeout", "30")))
-            records = json.loads(body or b"{}").get(o.get("results_key", "results"), [])
+            page_body, key = json.loads(body or b"null"), o.get("results_key", "results")
+            records = page_body.get(key) if isinstance(page_body, dict) else None
+            if not isinstance(records, list):
+                raise ValueError(f"page {page} has no list of {key}; only an empty list ends the read")
             if not records:
                 yield (page, None, True, *([None] * len(fields)))
                 return
@@ -138,18 +141,19 @@ class PagedApiSource(DataSource):
 
 def read_paginated_api(spark: SparkSession, url_template: str, fields: list[str], transport: str = "http",
                        token_env: str | None = None, wave_pages: int = 64, pages_per_task: int = 4,
-                       attempts: int = 3, timeout: float = 30.0, max_pages: int = 1_000_000) -> DataFrame:
+                       attempts: int = 3, timeout: float = 30.0) -> DataFrame:
     """Every record of pages 1, 2, ... before the first empty page, with page and position as served.
 
     ``url_template`` holds ``{page}``. Records come back as text columns named by
-    ``fields``; rows are unique on (page, position).
+    ``fields``; rows are unique on (page, position). Only a page with an empty list of results ends the
+    read; a reply without the list fails the job.
     """
     spark.dataSource.register(PagedApiSource)
     checkpoint_root(spark)
     waves = []
     start = 1
-    while start <= max_pages:
-        end = min(start + wave_pages - 1, max_pages)
+    while True:
+        end = start + wave_pages - 1
         wave = (spark.read.format("lakeworks_paged_api").option("url_template", url_template)
                 .option("fields", json.dumps(fields)).option("transport", transport)
                 .option("token_env", token_env or "").option("first_page", start).option("last_page", end)
