@@ -113,7 +113,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         return pd.Series([sorted({c.digest for c in cut_chunks(t.split("\n"), min_words)}) if t else [] for t in texts])
 
     chunks = cut_lineage(docs.filter("doc_id is not null").select("doc_id", F.explode(digests("text")).alias("digest")))
-    repeated = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
+    # Materialized, so that the join reads it through a shuffle and Spark can split a very common passage.
+    repeated = cut_lineage(chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last"))
     places = cut_lineage(chunks.join(repeated, "digest"))
 
     asked = places.filter("doc_id = first").groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
@@ -132,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             yield pd.DataFrame(rows, columns=["digest", "passage"])
 
     firsts = texts.join(asked, "doc_id").mapInPandas(passages, f"digest long, passage {PASSAGES[6:-1]}").dropDuplicates(["digest"])
-    sent = (places.filter("doc_id != first").select("doc_id", "digest").distinct().join(firsts, "digest")
+    sent = (places.filter("doc_id != first").select("doc_id", "digest").join(firsts, "digest")
             .groupBy("doc_id").agg(F.collect_list("passage").alias("passages")))
 
     @pandas_udf("string")
