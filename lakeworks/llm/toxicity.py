@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from lakeworks.session import checkpoint_root, cut_lineage
 from lakeworks.sources.tables import read_table
 
 LABELLED_ROWS = 20_000
 VOCABULARY = 1_000
+FEATURE_ROWS = 200  # texts whose words are held at once
 MIN_DOCUMENTS = 5
 FOLDS = 3
 MIN_PRECISION = 0.995
@@ -78,24 +80,28 @@ class ClassifierChain:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, categories: dict[str, str], rows: int = LABELLED_ROWS) -> DataFrame:
-    """Features and 0/1 categories of at most ``rows`` labelled documents, chosen by a hash of their id.
+    """Texts and 0/1 categories of at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``categories`` maps names to SQL conditions on ``labels``; rows where one is null are left out.
     """
+    checkpoint_root(docs.sparkSession)
     known = labels.select("doc_id", *[F.expr(f"cast({condition} as int)").alias(name) for name, condition in categories.items()]).dropna()
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), *known.columns).limit(rows))
-
-    @pandas_udf("array<string>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(text_features(t)) for t in texts])
-
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", *categories, features("text").alias("features"))
+    return cut_lineage(docs.select("doc_id", "text").join(chosen, "doc_id"))
 
 
 def choose_vocabulary(sample: DataFrame, categories: tuple[str, ...], size: int = VOCABULARY) -> dict[str, int]:
     """The ``size`` features whose documents differ most from the rest in some category, by the chi-squared statistic."""
+
+    def listed(batches):
+        for batch in batches:
+            for at in range(0, len(batch), FEATURE_ROWS):
+                part = batch.iloc[at:at + FEATURE_ROWS]
+                yield part[list(categories)].assign(features=[sorted(text_features(t)) for t in part["text"]])
+
+    features = sample.select("text", *categories).mapInPandas(listed, ", ".join(f"{c} int" for c in categories) + ", features array<string>")
     totals = sample.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
-    counts = sample.select(*categories, F.explode("features").alias("feature")).groupBy("feature").agg(
+    counts = features.select(*categories, F.explode("features").alias("feature")).groupBy("feature").agg(
         F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).filter(F.col("n") >= MIN_DOCUMENTS)
     scores = []
     for category in categories:
@@ -115,10 +121,10 @@ def fit_chain(sample: DataFrame, categories: tuple[str, ...], folds: int = FOLDS
     vocabulary = choose_vocabulary(sample, categories)
 
     @pandas_udf("array<int>")
-    def numbers(features: pd.Series) -> pd.Series:
-        return pd.Series([sorted(vocabulary[w] for w in own if w in vocabulary) for own in features])
+    def numbers(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(vocabulary[w] for w in text_features(t) & vocabulary.keys()) for t in texts])
 
-    rows = sample.select("doc_id", *categories, numbers("features").alias("own")).toPandas().sort_values(["doc_id", *categories])
+    rows = sample.select("doc_id", *categories, numbers("text").alias("own")).toPandas().sort_values(["doc_id", *categories])
     documents = [np.asarray(own, int) for own in rows["own"]]
     fold = np.arange(len(rows)) % folds
     logits, models, thresholds = np.zeros((len(rows), 0)), [], []
