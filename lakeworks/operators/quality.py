@@ -111,11 +111,13 @@ def freshness(df: DataFrame, by: Sequence[str], ts: str, as_of: dt.datetime, max
 
 
 def referential(child: DataFrame, fk: str, parent: DataFrame, pk: str, child_name: str) -> DataFrame:
-    """Orphan foreign keys (non-null, no parent) with their row counts."""
-    orphans = child.filter(F.col(fk).isNotNull()).join(
-        parent.select(F.col(pk).alias(fk)), fk, "left_anti")
-    return orphans.groupBy(fk).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(child_name).alias("child_table"), F.col(fk).alias("asset_id"), "row_count")
+    """Orphan foreign keys (non-null, no parent) with their row counts.
+
+    Rows are counted per key first, so a frequent key is one row when the join shuffles it.
+    """
+    counts = child.filter(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("asset_id")).agg(F.count(F.lit(1)).alias("row_count"))
+    orphans = counts.join(parent.select(F.col(pk).alias("asset_id")), "asset_id", "left_anti")
+    return orphans.select(F.lit(child_name).alias("child_table"), "asset_id", "row_count")
 
 
 def quarantine_invalid(df: DataFrame, checks: Sequence[tuple[str, Column]], errors: str = "errors") -> DataFrame:
@@ -156,8 +158,9 @@ def accepted_values_rule(df: DataFrame, col: str, values: Sequence) -> DataFrame
 
 
 def relationship_rule(df: DataFrame, col: str, parent: DataFrame, pk: str) -> DataFrame:
-    orphans = df.filter(F.col(col).isNotNull()).join(parent.select(F.col(pk).alias(col)).distinct(), col, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failing_rows")) \
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    orphans = counts.join(parent.select(F.col(pk).alias(col)), col, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows")) \
         .select(F.lit("relationship").alias("rule"), F.lit(col).alias("column_name"), "failing_rows")
 
 

@@ -63,30 +63,28 @@ def enrich(fact: DataFrame, dim: DataFrame, on: str, how: str = "left", max_rows
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Left rows with at least one match, each once."""
-    return left.join(right.select(*_keys(on)), _keys(on), "left_semi")
+    """Left rows with at least one match, each once. The right side is reduced to its keys before it is shuffled."""
+    return left.join(right.select(*_keys(on)).distinct(), _keys(on), "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Left rows with no match (``NOT EXISTS``)."""
-    return left.join(right.select(*_keys(on)), _keys(on), "left_anti")
+    """Left rows with no match (``NOT EXISTS``). The right side is reduced to its keys before it is shuffled."""
+    return left.join(right.select(*_keys(on)).distinct(), _keys(on), "left_anti")
 
 
 def join_with_indicator(
     left: DataFrame, right: DataFrame, on: Keys, indicator: str = "match"
 ) -> DataFrame:
-    """Full outer join labelled ``both``, ``left_only`` or ``right_only``."""
+    """Full outer join labelled ``both``, ``left_only`` or ``right_only``.
+
+    Written as a left join plus the right rows without a match, so that a key with very many left
+    rows can be broadcast to or split by Spark, which a full outer join allows neither of.
+    """
     keys = _keys(on)
-    lm, rm = "_in_left", "_in_right"
-    joined = left.withColumn(lm, F.lit(True)).join(
-        right.withColumn(rm, F.lit(True)), keys, "full_outer"
-    )
-    label = (
-        F.when(F.col(lm) & F.col(rm), "both")
-        .when(F.col(lm), "left_only")
-        .otherwise("right_only")
-    )
-    return joined.withColumn(indicator, label).drop(lm, rm)
+    matched = left.join(right.withColumn("_found", F.lit(True)), keys, "left").withColumn(
+        indicator, F.when(F.col("_found"), "both").otherwise("left_only")).drop("_found")
+    unmatched = anti_join(right, left, keys).withColumn(indicator, F.lit("right_only"))
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:

@@ -69,18 +69,6 @@ def moving_average(df: DataFrame, value: str, order: str, by: Keys = (), n: int
     return df.withColumn(name, F.avg(value).over(w))
 
 
-def _edge_summary(df: DataFrame, by: list[str], order: list[str], cols: list[str], last: bool) -> DataFrame:
-    """Per (key, bucket): ``cols`` of the bucket's last (or first) row under ``order``."""
-    if cols == order and len(order) == 1:
-        # The value is the order column itself: a plain max/min, which Spark hash-aggregates.
-        pick_value = F.max if last else F.min
-        edge = F.struct(pick_value(order[0]).alias(order[0]))
-    else:
-        pick = F.max_by if last else F.min_by
-        edge = pick(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*by, "_bkt").agg(edge.alias("_edge"))
-
-
 def neighbour_values(
     df: DataFrame,
     by: Keys,
@@ -95,69 +83,52 @@ def neighbour_values(
     ``order`` should be unique within a key (ties are broken arbitrarily
     otherwise); ``bucket`` must be non-decreasing along ``order`` (such as
     :func:`time_bucket` of the first order column). Edge values are null.
+
+    All rows pass one window. A bucket's first and last row take the missing neighbour from a
+    summary with one row per bucket.
     """
     by, order, cols = _keys(by), list(order), list(cols)
-    b = df.withColumn("_bkt", bucket)
-    w = Window.partitionBy(*by, "_bkt").orderBy(*order)
-    wb = Window.partitionBy(*by).orderBy("_bkt")
-    out = b.withColumn("_rn", F.row_number().over(w))
-    if next_prefix is not None:
-        out = out.withColumn("_rn_desc", F.row_number().over(
-            Window.partitionBy(*by, "_bkt").orderBy(*[F.desc(o) for o in order])))
-    else:
-        out = out.withColumn("_rn_desc", F.lit(0))
-    if prev_prefix is not None:
-        for c in cols:
-            out = out.withColumn(prev_prefix + c, F.lag(c).over(w))
-    if next_prefix is not None:
-        for c in cols:
-            out = out.withColumn(next_prefix + c, F.lead(c).over(w))
+    rows = df.withColumn("_bkt", bucket)
+    in_bucket = Window.partitionBy(*by, "_bkt").orderBy(*order)
+    buckets = Window.partitionBy(*by).orderBy("_bkt")
+
+    def edge(last: bool) -> Column:
+        if cols == order and len(order) == 1:
+            # The value is the order column itself: a plain max/min, which Spark hash-aggregates.
+            return F.struct((F.max if last else F.min)(order[0]).alias(order[0]))
+        return (F.max_by if last else F.min_by)(F.struct(*cols), F.struct(*order))
 
-    edges_needed = F.lit(False)
-    fixes = []
+    sides = []
     if prev_prefix is not None:
-        prev_edge = _edge_summary(b, by, order, cols, last=True).withColumn(
-            "_from_prev", F.lag("_edge").over(wb)).drop("_edge")
-        fixes.append(("_rn", prev_edge, "_from_prev", prev_prefix))
-        edges_needed = edges_needed | (F.col("_rn") == 1)
+        sides.append((prev_prefix, F.lag, "_before", edge(last=True)))
     if next_prefix is not None:
-        next_edge = _edge_summary(b, by, order, cols, last=False).withColumn(
-            "_from_next", F.lead("_edge").over(wb)).drop("_edge")
-        fixes.append(("_rn_desc", next_edge, "_from_next", next_prefix))
-        edges_needed = edges_needed | (F.col("_rn_desc") == 1)
-
-    inner = out.filter(~edges_needed)
-    edge = out.filter(edges_needed)
-    for rn, summary, field, prefix in fixes:
-        edge = edge.join(summary, [*by, "_bkt"], "left")
-        for c in cols:
-            edge = edge.withColumn(
-                prefix + c, F.when(F.col(rn) == 1, F.col(field)[c]).otherwise(F.col(prefix + c)))
-        edge = edge.drop(field)
-    return inner.unionByName(edge).drop("_bkt", "_rn", "_rn_desc")
+        sides.append((next_prefix, F.lead, "_after", edge(last=False)))
+    summary = rows.groupBy(*by, "_bkt").agg(*[value.alias(name) for _, _, name, value in sides]).select(
+        *by, "_bkt", *[step(name).over(buckets).alias(name) for _, step, name, _ in sides])
+    found = rows.withColumns({name + "_row": step(F.struct(*cols)).over(in_bucket) for _, step, name, _ in sides})
+    joined = found.join(summary, [*by, "_bkt"], "left")
+    values = {prefix + c: F.when(F.col(name + "_row").isNull(), F.col(name)[c]).otherwise(F.col(name + "_row")[c])
+              for prefix, _, name, _ in sides for c in cols}
+    return joined.withColumns(values).select(*[F.col(f"`{c}`") for c in df.columns], *values)
 
 
 def carry_forward(
     df: DataFrame, by: Keys, order: Sequence[str], col: str, bucket: Column, name: str
 ) -> DataFrame:
-    """``name`` = the latest non-null ``col`` of an earlier row of the same key (exclusive)."""
+    """``name`` = the latest non-null ``col`` of an earlier row of the same key (exclusive).
+
+    All rows pass one window. Where a bucket has no earlier value, the latest of the buckets before it
+    comes from a summary with one row per bucket.
+    """
     by, order = _keys(by), list(order)
-    b = df.withColumn("_bkt", bucket)
-    w = Window.partitionBy(*by, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = b.withColumn(name, F.last(col, ignorenulls=True).over(w))
-    done = out.filter(F.col(name).isNotNull())
-    todo = out.filter(F.col(name).isNull())
-    # Per bucket, its last non-null value; a bucket still needing a value takes the one of
-    # the latest earlier bucket that has any (an as-of lookup over the small bucket list).
-    last_in_bucket = b.filter(F.col(col).isNotNull()).groupBy(*by, "_bkt").agg(
-        F.max_by(F.col(col), F.struct(*[F.col(o) for o in order])).alias("_last")).withColumn("_kind", F.lit(1))
-    need = todo.select(*by, "_bkt").distinct().withColumn("_last", F.lit(None).cast(df.schema[col].dataType)) \
-        .withColumn("_kind", F.lit(0))
-    wb = Window.partitionBy(*by).orderBy("_bkt", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    lookup = need.unionByName(last_in_bucket).withColumn("_carry", F.last("_last", ignorenulls=True).over(wb)) \
-        .filter(F.col("_kind") == 0).select(*by, "_bkt", "_carry")
-    fixed = todo.join(lookup, [*by, "_bkt"], "left").withColumn(name, F.col("_carry")).drop("_carry")
-    return done.unionByName(fixed).drop("_bkt")
+    rows = df.withColumn("_bkt", bucket)
+    earlier = Window.partitionBy(*by, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    summary = rows.groupBy(*by, "_bkt").agg(
+        F.max_by(col, F.when(F.col(col).isNotNull(), F.struct(*order))).alias("_last")).select(
+        *by, "_bkt", F.last("_last", ignorenulls=True).over(buckets).alias("_carried"))
+    found = rows.withColumn("_found", F.last(col, ignorenulls=True).over(earlier)).join(summary, [*by, "_bkt"], "left")
+    return found.select(*[F.col(f"`{c}`") for c in df.columns], F.coalesce("_found", "_carried").alias(name))
 
 
 def range_aggregate(df: DataFrame, value: str, order: str, by: Keys, span: int,
@@ -167,31 +138,30 @@ def range_aggregate(df: DataFrame, value: str, order: str, by: Keys, span: int,
     return df.withColumn(name, F.avg(value).over(w))
 
 
-def trailing_window(
-    df: DataFrame,
-    by: Keys,
-    ts: str,
-    value: str,
-    span_micros: int,
-    avg_name: str,
-    count_name: str,
-    bucket_micros: int = DAY_MICROS,
-) -> DataFrame:
+def trailing_window(df: DataFrame, by: Keys, ts: str, value: str, span_micros: int, avg_name: str, count_name: str) -> DataFrame:
     """Mean of non-null ``value`` and row count over ``[ts - span, ts]`` per key, both ends inclusive.
 
-    Each row is windowed in its own time bucket together with copies of the rows
-    of the preceding buckets that the frame can reach, so no key is held whole by
-    one task.
+    Time is cut into buckets as long as the span. A frame is then the start of its own bucket up to the
+    row, and the end of the bucket before it from ``ts - span`` on. Both are running totals, one forward
+    and one backward, so the work grows with the rows, however dense they are, and no key is held
+    whole by one task.
     """
-    by = _keys(by)
-    reach = -(-span_micros // bucket_micros)  # buckets before the own one that a frame can reach
-    m = ntz_micros(ts)
-    base = df.withColumn("_m", m).withColumn("_home", F.floor(F.col("_m") / F.lit(bucket_micros)).cast("bigint"))
-    shifted = base.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(reach)))).withColumn(
-        "_bkt", F.col("_home") + F.col("_shift"))
-    w = Window.partitionBy(*by, "_bkt").orderBy("_m").rangeBetween(-span_micros, 0)
-    scored = shifted.withColumn(avg_name, F.avg(value).over(w)).withColumn(count_name, F.count(F.lit(1)).over(w))
-    return scored.filter(F.col("_shift") == 0).drop("_m", "_home", "_shift", "_bkt")
+    keys = [f"_key{i}" for i in range(len(_keys(by)))]
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.col(value).alias("_value"), ntz_micros(ts).alias("_at"),
+                       *[F.col(k).alias(name) for k, name in zip(_keys(by), keys)], F.explode(F.array(F.lit(True), F.lit(False))).alias("_home"))
+    # A copy of each row one span later stands for it in the next bucket.
+    home = F.col("_home")
+    rows = packed.filter(home | F.col("_at").isNotNull()).withColumns(
+        {"_row": F.when(home, F.col("_row")), "_at": F.col("_at") + F.when(home, 0).otherwise(span_micros)})
+    bucket = Window.partitionBy(*keys, F.floor(F.col("_at") / F.lit(span_micros)))
+    upto = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    since = bucket.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, 0)
+    known = F.col("_value").isNotNull()
+    counted = rows.withColumns({
+        "_sum": F.sum(F.when(home & known, F.col("_value")).otherwise(0.0)).over(upto) + F.sum(F.when(~home & known, F.col("_value")).otherwise(0.0)).over(since),
+        "_known": F.count_if(home & known).over(upto) + F.count_if(~home & known).over(since),
+        "_n": F.count_if(home).over(upto) + F.count_if(~home).over(since)})
+    return counted.filter(home).select("_row.*", F.when(F.col("_known") > 0, F.col("_sum") / F.col("_known")).alias(avg_name), F.col("_n").alias(count_name))
 
 
 def lag_lead_delta(df: DataFrame, value: str, order: Sequence[str], by: Keys, bucket: Column) -> DataFrame:

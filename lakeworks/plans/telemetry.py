@@ -105,11 +105,11 @@ def fill_reading_defaults(readings: DataFrame, power_default: float = 0.0,
     )
 
 
-def reading_trailing_average(readings: DataFrame, hours: int = 24, bucket_micros: int = DAY_MICROS) -> DataFrame:
+def reading_trailing_average(readings: DataFrame, hours: int = 24) -> DataFrame:
     """Mean power and row count over the asset's readings in ``[ts - hours, ts]``."""
     slim = readings.select("reading_id", "received_at", "asset_id", "reading_ts", "power_kw")
     out = trailing_window(slim, "asset_id", "reading_ts", "power_kw", hours * 3_600_000_000,
-                          "avg_power_24h", "n_24h", bucket_micros)
+                          "avg_power_24h", "n_24h")
     return out.withColumn("n_24h", F.col("n_24h").cast("bigint"))
 
 

@@ -54,3 +54,22 @@ def test_facility_load_prunes_columns_and_broadcasts_dimensions(spark):
     assert "IsNotNull(reading_ts)" in plan and "IsNotNull(power_kw)" in plan
     assert plan.count("BroadcastExchange") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_readings_are_ordered_once_for_neighbours_and_fills(spark, small):
+    """Only the readings and the summary of buckets are ordered, and each is scanned once."""
+    for df in (telemetry.run_reading_deltas(spark, small), telemetry.run_fill_reading_defaults(spark, small)):
+        plan = _plan(df)
+        assert plan.count("FileScan") == 2 and plan.count("- Window [") == 2
+
+
+def test_frequent_keys_are_reduced_before_the_shuffle(spark):
+    from lakeworks.operators.relational import anti_join, join_with_indicator, semi_join
+
+    few, many = spark.createDataFrame([(1,), (2,), (None,)], "k int"), spark.createDataFrame([(2, "a"), (2, "b"), (3, "c"), (None, "d")], "k int, v string")
+    assert [r.k for r in semi_join(few, many, "k").collect()] == [2]
+    assert sorted(str(r.k) for r in anti_join(few, many, "k").collect()) == ["1", "None"]
+    labelled = {(r.k, r.v, r.match) for r in join_with_indicator(many, few, "k").collect()}
+    assert labelled == {(2, "a", "both"), (2, "b", "both"), (3, "c", "left_only"), (None, "d", "left_only"), (1, None, "right_only"), (None, None, "right_only")}
+    for df in (semi_join(few, many, "k"), anti_join(few, many, "k")):
+        assert "HashAggregate(keys=[k" in _plan(df)
