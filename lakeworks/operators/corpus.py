@@ -89,7 +89,7 @@ def embed_chunks(chunks: DataFrame, encoder: Callable[[pd.Series], list], keys=(
             out["embedding"] = encoder(b[text_col])
             yield out
 
-    return chunks.select(*keys, text_col).mapInPandas(run, schema)
+    return chunks.select(*dict.fromkeys([*keys, text_col])).mapInPandas(run, schema)
 
 
 def valid_vectors(df: DataFrame, vec_col: str, dim: int) -> Column:

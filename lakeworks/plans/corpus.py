@@ -3,12 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.operators import corpus as c
+from lakeworks.operators.privacy import mask_pii
 from lakeworks.session import workspace
+from lakeworks.sinks.writes import write_partitioned
 from lakeworks.sources.tables import read_table
 
 
+def build_knowledge_base(documents: DataFrame, encoder, path: str) -> DataFrame:
+    """Passage index for retrieval: one document of each group of copies, masked, then cut into passages with vectors.
+
+    Masking comes before the cut, so personal data split over two passages is found too. The index is
+    partitioned by ``access_group``, a copy of ``source``: a reader who filters on it never opens other groups' files.
+    """
+    kept = documents.join(c.dedupe_corpus(documents).select("doc_id"), "doc_id", "left_semi")
+    masked = mask_pii(kept.select(F.struct("doc_id", "source").alias("doc"), "text"), "text")
+    passages = c.chunk_documents(masked, id_col="doc", text_col="masked_text").select("doc.doc_id", "chunk_index", "chunk_text", "doc.source")
+    index = c.embed_chunks(passages, encoder, keys=("doc_id", "chunk_index", "chunk_text", "source")).withColumnRenamed("embedding", "vector")
+    write_partitioned(index.withColumn("access_group", F.col("source")), path, ["access_group"])
+    return documents.sparkSession.read.parquet(path)
+
+
+def run_build_knowledge_base(spark: SparkSession, root: str) -> DataFrame:
+    """Index all documents with hashed bags of words as vectors."""
+    return build_knowledge_base(read_table(spark, root, "documents"), c.hashed_bag_of_words(64), workspace(spark, "knowledge_base")).drop("access_group")
+
+
 def run_dedupe_corpus(spark: SparkSession, root: str) -> DataFrame:
     return c.dedupe_corpus(read_table(spark, root, "documents"))
 

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions import normalize_email, parse_decimal_text
+from lakeworks.functions import normalize_email, ntz_micros, parse_decimal_text
 from lakeworks.operators.cleansing import dedupe_by_key
 from lakeworks.operators.windows import latest_per_key
 from lakeworks.session import workspace
-from lakeworks.sinks.writes import land_ndjson, write_partitioned
+from lakeworks.sinks.versions import publish_version
+from lakeworks.sinks.writes import land_ndjson
 from lakeworks.sources.tables import location_table_name, read_table, register_external_table
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_total", "order_ts", "email", "updated_at"]
@@ -52,13 +53,16 @@ def clean_api_records(records: DataFrame, ingested_at: dt.datetime | None = None
     )
 
 
-def run_curate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Read the bronze table from the catalog, curate it, and overwrite curated Parquet by order_date."""
+def run_curate_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Read the bronze table from the catalog, curate it, and publish it as Parquet by order_date.
+
+    ``table`` is the folder of the curated table; by default each run has its own. The version committed
+    there is the newest ``updated_at`` that it covers, so a rerun over the same orders replaces it by the same rows.
+    """
     source = f"{root.rstrip('/')}/order_updates.parquet"
     bronze = register_external_table(spark, location_table_name("bronze_order_updates", source), source)
-    curated = curate_orders(bronze)
-    path = workspace(spark, "curated_orders")
-    write_partitioned(curated, path, ["order_date"], mode="overwrite")
+    covered = bronze.agg(F.coalesce(F.max(ntz_micros("updated_at")), F.lit(0))).first()[0]
+    path = publish_version(curate_orders(bronze), table or workspace(spark, "curated_orders"), covered, ["order_date"])
     return spark.read.parquet(path).select(*ORDER_COLUMNS, "order_date")
 
 

@@ -4,6 +4,7 @@ medallion refresh that gates raw -> cleansed -> curated."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from lakeworks.plans.maintenance import (
 from lakeworks.plans.lake import MERGE_ASSET_CHANGES_SQL, merge_asset_changes, write_readings_partitioned
 from lakeworks.plans.telemetry import READING_COLUMNS
 from lakeworks.plans.work_orders import FLATTEN_WORK_ORDERS_SQL, flatten_work_orders
-from lakeworks.sinks.versions import committed_version, publish_version
+from lakeworks.sinks.versions import committed_version, publish_version, replace_rows
 from lakeworks.session import bounded_broadcast, workspace
 from lakeworks.sources.tables import read_table
 
@@ -112,36 +113,39 @@ def null_rate_metrics(readings: DataFrame) -> DataFrame:
         (F.count_if(F.col("temp_c").isNull()) / F.count(F.lit(1))).alias("temp_null_rate"))
 
 
-def medallion_refresh(spark: SparkSession, raw: DataFrame, assets: DataFrame, zones: str, batch_id: str) -> DataFrame:
-    """Raw -> cleansed -> curated for one batch, with a gate before each promotion.
+def medallion_refresh(spark: SparkSession, raw: DataFrame, assets: DataFrame, zones: str, batch_id: str,
+                      max_rejected: float = 0.1, max_orphans: float = 0.05) -> DataFrame:
+    """Raw -> cleansed -> curated for one batch of logs, with a gate before each promotion; returns the curated table.
 
-    Bronze keeps the raw rows of the batch. Gate 1 quarantines rows failing the
-    raw checks (with reasons) and promotes the rest; silver is the cleaned latest
-    version per log. Gate 2 holds back orphan rows (assets unknown) and requires
-    unique log ids and a complete split (promoted + held back = silver); only then
-    is gold (the facility summary) written. Every write goes to the batch's own
-    folder in overwrite mode, so rerunning a batch gives the same zones.
+    Bronze keeps the batch as it came, and rows that fail the raw checks are set aside with their reasons.
+    The first gate stops a batch with a larger share of such rows than ``max_rejected``, the second one
+    whose cleaned logs name unknown assets in more than ``max_orphans`` of cases. A stopped batch is
+    quarantined whole under the gate's name, and the curated table stays as it was.
+
+    The curated table is the facility summary over all accepted batches, published as a new version. A batch
+    has folders of its own, so running it again gives the same zones and the same summary.
     """
-    bronze = f"{zones}/bronze/batch={batch_id}"
-    as_raw_text(raw).write.mode("overwrite").parquet(bronze)
-    flagged = flag_invalid_logs(spark.read.parquet(bronze))
-    valid, rejects = q.split_valid(flagged)
-    rejects.write.mode("overwrite").parquet(f"{zones}/quarantine/raw/batch={batch_id}")
-    silver_path = f"{zones}/silver/batch={batch_id}"
-    clean_maintenance_logs(valid).write.mode("overwrite").parquet(silver_path)
-    silver = spark.read.parquet(silver_path)
-    known = bounded_broadcast(assets.select("asset_id"))
-    promotable = silver.join(known, "asset_id", "left_semi")
-    orphans = silver.join(known, "asset_id", "left_anti")
-    orphans.write.mode("overwrite").parquet(f"{zones}/quarantine/silver/batch={batch_id}")
-    counts = silver.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("log_id").alias("ids")).collect()[0]
-    split_ok = promotable.count() + spark.read.parquet(f"{zones}/quarantine/silver/batch={batch_id}").count() \
-        == counts["n"]
-    if counts["n"] != counts["ids"] or not split_ok:
-        raise RuntimeError(f"batch {batch_id} failed the silver gate; gold left unchanged")
-    gold_path = f"{zones}/gold/facility_summary/batch={batch_id}"
-    facility_summary(promotable, assets).write.mode("overwrite").parquet(gold_path)
-    return spark.read.parquet(gold_path)
+    batch, gold = f"batch={batch_id}", f"{zones}/gold/facility_summary"
+    as_raw_text(raw).write.mode("overwrite").parquet(f"{zones}/bronze/{batch}")
+    bronze = spark.read.schema(as_raw_text(raw).schema).parquet(f"{zones}/bronze/{batch}")
+    valid, rejects = q.split_valid(flag_invalid_logs(bronze))
+    rejects.write.mode("overwrite").parquet(f"{zones}/quarantine/rows/{batch}")
+    valid.write.mode("overwrite").parquet(f"{zones}/checked/{batch}")
+    checked = spark.read.schema(valid.schema).parquet(f"{zones}/checked/{batch}")
+    known = assets.select("asset_id", F.lit(True).alias("known")).distinct()
+    logs = clean_maintenance_logs(checked).join(known, "asset_id", "left").agg(F.count("*").alias("n"), F.count("known").alias("known")).first()
+    rows, accepted = bronze.count(), checked.count()
+    failed = "rejected_rows" if rows - accepted > max_rejected * rows else "unknown_assets" if logs.n - logs.known > max_orphans * logs.n else None
+    if failed:
+        bronze.withColumn("failed_gate", F.lit(failed)).write.mode("overwrite").parquet(f"{zones}/quarantine/batches/{batch}")
+    else:
+        checked.write.mode("overwrite").parquet(f"{zones}/silver/{batch}")
+        silver = spark.read.schema(checked.schema).parquet(f"{zones}/silver/batch=*")
+        publish_version(facility_summary(clean_maintenance_logs(silver), assets), gold, time.time_ns())
+    current = committed_version(spark, gold)
+    if current is None:
+        raise RuntimeError(f"batch {batch_id} failed the gate {failed}, and no earlier batch was published")
+    return spark.read.parquet(current)
 
 
 def _clean(spark, root):
@@ -176,11 +180,14 @@ def run_reconcile_reading_load(spark: SparkSession, root: str) -> DataFrame:
     return q.reconcile(source, target, reading_controls())
 
 
-def run_dq_metric_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Append each day's metrics to a history table, then flag breaches over the history."""
-    history = workspace(spark, "reading_metrics_history")
-    null_rate_metrics(read_table(spark, root, "power_readings")).write.mode("append").parquet(history)
-    metrics = spark.read.parquet(history)
+def run_dq_metric_trend(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Add each day's metrics to a history table, then flag breaches over the history.
+
+    ``history`` is that table's folder; by default each run starts one. A day that is measured again
+    replaces its row.
+    """
+    measured = null_rate_metrics(read_table(spark, root, "power_readings"))
+    metrics = replace_rows(measured, history or workspace(spark, "reading_metrics_history"), "batch_day")
     return q.metric_trend(metrics, "batch_day", "temp_null_rate").select(
         "batch_day", "rows", "power_null_rate", "temp_null_rate", "temp_null_ma7", "breach")
 

@@ -164,8 +164,8 @@ def asset_feature_table(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
     return out.withColumn("feature_age_hours", hours_between(F.col("last_reading_ts"), at))
 
 
-def asset_feature_history(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The point-in-time feature table evaluated at every midnight ``as_of`` in ``[start, end]``.
+def asset_feature_history(readings: DataFrame, start: dt.date, end: dt.date, every_days: int = 1) -> DataFrame:
+    """The point-in-time feature table evaluated at midnight every ``every_days`` days from ``start`` to ``end``.
 
     Readings are reduced to one row per (asset, day). Each daily row feeds the (at
     most 30) snapshots whose 30-day range holds it; the last reading time is
@@ -175,18 +175,19 @@ def asset_feature_history(readings: DataFrame, start: dt.date, end: dt.date) ->
     daily = readings.groupBy("asset_id", F.to_date("reading_ts").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.count("power_kw").alias("_nn"),
         F.sum("power_kw").alias("_sum"), F.max("reading_ts").alias("_last"))
-    lo = F.greatest(F.date_add("_day", 1), F.lit(start))
-    hi = F.least(F.date_add("_day", 30), F.lit(end))
-    spread = daily.withColumn("as_of", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array())))
+
+    def snapshots(low, high):
+        days = F.when(low <= high, F.sequence(low, high)).otherwise(F.array())
+        return F.explode(F.filter(days, lambda day: F.date_diff(day, F.lit(start)) % every_days == 0))
+
+    spread = daily.withColumn("as_of", snapshots(F.greatest(F.date_add("_day", 1), F.lit(start)), F.least(F.date_add("_day", 30), F.lit(end))))
     recent = F.col("_day") >= F.date_sub("as_of", 7)
     windowed = spread.groupBy("asset_id", "as_of").agg(
         (F.sum(F.when(recent, F.col("_sum"))) / F.sum(F.when(recent, F.col("_nn")))).alias("avg_power_7d"),
         (F.sum("_sum") / F.sum("_nn")).alias("avg_power_30d"),
         F.sum("_n").alias("readings_30d"))
     first = daily.groupBy("asset_id").agg(F.min("_day").alias("_first"))
-    g_lo = F.greatest(F.date_add("_first", 1), F.lit(start))
-    grid = first.select("asset_id", F.explode(F.when(g_lo <= F.lit(end), F.sequence(g_lo, F.lit(end)))
-                                               .otherwise(F.array())).alias("as_of"))
+    grid = first.select("asset_id", snapshots(F.greatest(F.date_add("_first", 1), F.lit(start)), F.lit(end)).alias("as_of"))
     events = daily.select("asset_id", F.col("_day").alias("_d"), "_last", F.lit(1).alias("_kind"))
     slots = grid.select("asset_id", F.col("as_of").alias("_d"), F.lit(None).cast("timestamp_ntz").alias("_last"),
                         F.lit(0).alias("_kind"))

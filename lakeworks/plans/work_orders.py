@@ -102,6 +102,27 @@ def offline_assets_without_work_orders(clean_logs: DataFrame, flat: DataFrame, a
     return joined.filter(F.col("_newest").isNull() | (F.col("_newest") < F.col("event_ts"))).drop("_newest")
 
 
+def work_order_backlog(flat: DataFrame, events: DataFrame) -> DataFrame:
+    """Open orders per month end, facility and priority, with the earliest opening among them.
+
+    An order's last record counts. It is open from the month of its opening on, but for months at whose end
+    its latest event is a closing. Events are first reduced to one state per order and month, so the list
+    that an order carries is as long as the calendar at most.
+    """
+    orders = dedupe_by_key(flat.filter("work_order_id is not null"), ["work_order_id"], [F.col("page"), F.col("position")], "last").filter("opened_at is not null")
+    monthly = events.filter(F.col("event").isin("closed", "reopened")).groupBy("work_order_id", month_start("event_at").alias("month")).agg(
+        F.max_by("event", F.struct("event_at", "event_id")).alias("event"))
+    states = monthly.groupBy("work_order_id").agg(F.collect_list(F.struct("month", "event")).alias("states"))
+    newest = orders.agg(F.max(month_start("opened_at"))).scalar()
+    months = F.sequence(month_start("opened_at"), newest, F.expr("interval 1 month"))
+
+    followed = orders.join(states, "work_order_id", "left").select(
+        "facility", F.lower(F.trim("priority")).alias("priority"), "opened_at", "states", F.explode(months).alias("month"))
+    latest = F.array_max(F.filter("states", lambda state: state["month"] <= F.col("month")))["event"]
+    return followed.filter(F.coalesce(latest != "closed", F.lit(True))).groupBy(F.last_day("month").alias("month_end"), "facility", "priority").agg(
+        F.count("*").alias("open_orders"), F.min("opened_at").alias("oldest_opened_at"))
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "work_orders")
 
@@ -126,6 +147,10 @@ def run_parts_spend_by_facility_month(spark: SparkSession, root: str) -> DataFra
     return parts_spend_by_facility_month(flatten_work_orders(_records(spark, root)))
 
 
+def run_work_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return work_order_backlog(flatten_work_orders(_records(spark, root)), read_table(spark, root, "work_order_events"))
+
+
 def run_offline_assets_without_work_orders(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_maintenance_logs(read_table(spark, root, "maintenance_logs"))
     return offline_assets_without_work_orders(
@@ -195,3 +220,15 @@ SELECT page, position, fetched_at, work_order.id AS work_order_id, work_order.as
   work_order.opened_at AS work_order_opened_at, work_order.assigned_to."user" AS work_order_assigned_to_user, parts
 FROM work_orders
 """
+
+WORK_ORDER_BACKLOG_SQL = f"""
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY work_order_id ORDER BY page DESC, position DESC) AS rn
+  FROM ({FLATTEN_WORK_ORDERS_SQL}) WHERE work_order_id IS NOT NULL) WHERE rn = 1 AND opened_at IS NOT NULL),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(opened_at))::TIMESTAMP, date_trunc('month', max(opened_at))::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM o),
+s AS (SELECT m.month, o.work_order_id, o.facility, lower(trim(o.priority, ' ')) AS priority, o.opened_at, e.event,
+    row_number() OVER (PARTITION BY m.month, o.work_order_id ORDER BY e.event_at DESC NULLS LAST, e.event_id DESC) AS latest
+  FROM m JOIN o ON o.opened_at < m.month + INTERVAL 1 MONTH
+  LEFT JOIN work_order_events e ON e.work_order_id = o.work_order_id AND e.event IN ('closed', 'reopened') AND e.event_at < m.month + INTERVAL 1 MONTH)
+SELECT last_day(month) AS month_end, facility, priority, count(*) AS open_orders, min(opened_at) AS oldest_opened_at
+FROM s WHERE latest = 1 AND event IS DISTINCT FROM 'closed' GROUP BY 1, 2, 3
+"""
