@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def nested_field(path: str) -> Column:
-    """Null-safe access to a dotted struct path: a null parent gives null."""
-    return F.col(path)
-
-
 def array_count(c: Column | str) -> Column:
     """Number of elements; 0 when the array is null or empty."""
     c = F.col(c) if isinstance(c, str) else c
@@ -47,22 +42,3 @@ def flatten_struct_columns(df: DataFrame, sep: str = "_") -> DataFrame:
         return out
 
     return df.select(*leaves(df.schema, []))
-
-
-def explode_array(df: DataFrame, col: str, outer: bool = False, with_position: bool = False,
-                  name: str = "element") -> DataFrame:
-    """One row per array element (``UNNEST``); ``outer`` keeps rows with null or empty arrays,
-    ``with_position`` adds the 0-based index as ``pos``."""
-    others = [c for c in df.columns if c != col]
-    if with_position:
-        gen = F.posexplode_outer(col) if outer else F.posexplode(col)
-        return df.select(*others, gen.alias("pos", name))
-    gen = F.explode_outer(col) if outer else F.explode(col)
-    return df.select(*others, gen.alias(name))
-
-
-def json_roundtrip(c: Column | str, schema: str) -> tuple[Column, Column]:
-    """(parsed struct, compact JSON text) for a JSON text column and a DDL schema."""
-    c = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(c, schema)
-    return parsed, F.to_json(parsed)

@@ -125,14 +125,3 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
-
-
-def date_parts(c: Column | str, unit: str = "day", fmt: str | None = None) -> Column:
-    """Calendar part of a timestamp: ``date`` (the date), a truncation unit (``month``, ``year``,
-    ``week``, ``quarter``, ``day``) as a date, or text in ``fmt`` such as ``yyyy-MM-dd``."""
-    c = _col(c)
-    if fmt is not None:
-        return F.date_format(c, fmt)
-    if unit == "date":
-        return F.to_date(c)
-    return F.to_date(F.date_trunc(unit, c))

@@ -25,11 +25,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Exactly the empty string becomes null; whitespace-only text is kept."""
-    return F.nullif(_col(c), F.lit(""))
-
-
 def null_tokens_to_null(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Empty strings and missing-value tokens (exact matches) become null."""
     c = _col(c)

@@ -144,11 +144,6 @@ def tag_columns(df: DataFrame, tags: Mapping[str, str], key: str = "sensitivity"
     return df.select(*[F.col(c).alias(c, metadata={key: tags[c]}) if c in tags else F.col(c) for c in df.columns])
 
 
-def columns_tagged(df: DataFrame, tag: str, key: str = "sensitivity") -> list[str]:
-    """Names of columns carrying ``tag`` in their metadata."""
-    return [f.name for f in df.schema.fields if f.metadata.get(key) == tag]
-
-
 def stamp_lineage(df: DataFrame, source: str, run_id: str, ingested_at: dt.datetime) -> DataFrame:
     """Add caller-supplied source, run id and ingestion instant to every row."""
     return df.withColumns({

@@ -1,4 +1,4 @@
-"""Joins, aggregations, reshaping, ordering and set operations.
+"""Joins, aggregations and reshaping.
 
 Skew handling follows two rules: decomposable aggregates rely on Spark's
 map-side partial aggregation (a hot key collapses to one row per map task
@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.session import bounded_broadcast
-
 Keys = str | Sequence[str]
 
 
@@ -22,37 +20,6 @@ def _keys(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: Keys, null_safe: bool = False) -> DataFrame:
-    """Matching pairs on equal keys. SQL semantics: null keys never match unless ``null_safe``."""
-    keys = _keys(on)
-    if not null_safe:
-        return left.join(right, keys, "inner")
-    cond = None
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
-def outer_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Left, right or full outer join on equal keys."""
-    if how not in ("left", "right", "full", "left_outer", "right_outer", "full_outer", "outer"):
-        raise ValueError(f"not an outer join: {how}")
-    return left.join(right, _keys(on), how)
-
-
-def broadcast_join(
-    fact: DataFrame, dim: DataFrame, on: Keys, how: str = "left", max_rows: int = 2_000_000
-) -> DataFrame:
-    """Enrich ``fact`` from a small dimension without shuffling ``fact``.
-
-    The dimension is broadcast only after a bounded count proves it small; a larger
-    one falls back to a shuffle join.
-    """
-    return fact.join(bounded_broadcast(dim, max_rows), _keys(on), how)
-
-
 def enrich(fact: DataFrame, dim: DataFrame, on: str, how: str = "left", max_rows: int = 2_000_000,
            salts: int = 64, salt_by: Sequence[str] | None = None) -> DataFrame:
     """Join a dimension onto a fact table: broadcast when the dimension is provably small, else a
@@ -133,27 +100,6 @@ def salted_join(
     return fact_s.join(dim_s, [on, "_salt"], how).drop("_salt")
 
 
-def group_aggregate(df: DataFrame, keys: Keys, **aggs: Column) -> DataFrame:
-    """Aggregate per key with named aggregate expressions (partial + final hash aggregation)."""
-    return df.groupBy(*_keys(keys)).agg(*[expr.alias(name) for name, expr in aggs.items()])
-
-
-def conditional_fraction(predicate: Column) -> Column:
-    """Share of all rows of a group that satisfy ``predicate`` (null counts as false)."""
-    return F.avg(F.when(predicate, F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
-def group_having(df: DataFrame, keys: Keys, predicate: Column, **aggs: Column) -> DataFrame:
-    """Aggregate, then keep groups whose aggregates satisfy ``predicate``."""
-    return group_aggregate(df, keys, **aggs).filter(predicate)
-
-
-def time_bucket_aggregate(df: DataFrame, ts: str, unit: str, keys: Keys = (), **aggs: Column) -> DataFrame:
-    """Aggregate by calendar ``unit`` (day, month, year) of ``ts``, plus optional keys."""
-    bucket = F.to_date(F.date_trunc(unit, F.col(ts))).alias(f"{unit}")
-    return df.groupBy(*_keys(keys), bucket).agg(*[e.alias(n) for n, e in aggs.items()])
-
-
 def salted_aggregate(
     df: DataFrame, keys: Keys, value: str, salts: int = 16, salt_by: Sequence[str] | None = None
 ) -> DataFrame:
@@ -183,16 +129,6 @@ def salted_aggregate(
     )
 
 
-def pivot_table(
-    df: DataFrame, index: Keys, column: str, values: Sequence, agg: Column, fill: object = None
-) -> DataFrame:
-    """Long to wide with an explicit list of pivot values (no extra pass to discover them)."""
-    out = df.groupBy(*_keys(index)).pivot(column, list(values)).agg(agg)
-    if fill is not None:
-        out = out.fillna(fill, subset=[str(v) for v in values])
-    return out
-
-
 def melt(df: DataFrame, ids: Keys, values: Sequence[str], var: str = "metric", val: str = "value",
          value_type: str = "double") -> DataFrame:
     """Wide to long: one row per id and value column, nulls kept."""
@@ -200,26 +136,8 @@ def melt(df: DataFrame, ids: Keys, values: Sequence[str], var: str = "metric", v
     return cast.unpivot(_keys(ids), list(values), var, val)
 
 
-def sort_rows(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Multi-key order in mixed directions (pass ``F.desc(...)`` for descending)."""
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int, order: Sequence[Column | str] | None = None) -> DataFrame:
-    """First ``n`` rows; a global top-k (per-task top-k, then merge) when an order is given."""
-    return df.orderBy(*order).limit(n) if order else df.limit(n)
-
-
 def rebalance(df: DataFrame, n: int, keys: Sequence[str] = (), shuffle: bool = True) -> DataFrame:
     """Change the partition count: hash repartition (optionally by keys) or a shuffle-free coalesce."""
     if not shuffle:
         return df.coalesce(n)
     return df.repartition(n, *keys) if keys else df.repartition(n)
-
-
-def union_batches(*frames: DataFrame, allow_missing: bool = False) -> DataFrame:
-    """Concatenate batches by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=allow_missing)
-    return out

@@ -31,12 +31,6 @@ def time_bucket(ts: str, bucket_micros: int = DAY_MICROS) -> Column:
     return F.floor(ntz_micros(ts) / F.lit(bucket_micros)).cast("bigint")
 
 
-def rank_rows(df: DataFrame, by: Keys, order: Sequence[Column], method: str = "rank", name: str = "rank") -> DataFrame:
-    """Number rows within ``by``: ``row_number``, ``rank`` or ``dense_rank``."""
-    fn = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}[method]
-    return df.withColumn(name, fn().over(Window.partitionBy(*_keys(by)).orderBy(*order)))
-
-
 def latest_per_key(df: DataFrame, keys: Keys, order: Sequence[Column]) -> DataFrame:
     """The first row per key under ``order`` (newest first when ordered descending).
 
@@ -46,13 +40,6 @@ def latest_per_key(df: DataFrame, keys: Keys, order: Sequence[Column]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def top_n_per_group(df: DataFrame, by: Keys, order: Sequence[Column], n: int,
-                    method: str = "rank", name: str = "rank") -> DataFrame:
-    """Top ``n`` per group with ties per ``method``; the rank bound is a literal, so
-    Spark applies a partial group limit before the shuffle."""
-    return rank_rows(df, by, order, method, name).filter(F.col(name) <= n)
-
-
 def running_total(df: DataFrame, value: str, order: str, by: Keys = (), frame: str = "range",
                   name: str = "running_total") -> DataFrame:
     """Cumulative sum from the start. ``range`` (the SQL default) gives tied rows one total."""
@@ -131,13 +118,6 @@ def carry_forward(
     return found.select(*[F.col(f"`{c}`") for c in df.columns], F.coalesce("_found", "_carried").alias(name))
 
 
-def range_aggregate(df: DataFrame, value: str, order: str, by: Keys, span: int,
-                    name: str = "range_avg") -> DataFrame:
-    """Mean of ``value`` over a value-based frame ``[order - span, order]`` within ``by``."""
-    w = Window.partitionBy(*_keys(by)).orderBy(order).rangeBetween(-span, 0)
-    return df.withColumn(name, F.avg(value).over(w))
-
-
 def trailing_window(df: DataFrame, by: Keys, ts: str, value: str, span_micros: int, avg_name: str, count_name: str) -> DataFrame:
     """Mean of non-null ``value`` and row count over ``[ts - span, ts]`` per key, both ends inclusive.
 

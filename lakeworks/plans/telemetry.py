@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions import hour_start, hours_between, ntz_micros
+from lakeworks.functions import hour_start, hours_between
 from lakeworks.operators.relational import anti_join, enrich, salted_aggregate, salted_join
 from lakeworks.operators.windows import (
     DAY_MICROS,

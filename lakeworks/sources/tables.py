@@ -15,12 +15,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet", columns=None) -> DataFrame:
-    """Parquet or ORC scan reading only ``columns`` (when given)."""
-    df = spark.read.format(fmt).load(path)
-    return df.select(*columns) if columns else df
-
-
 def location_table_name(prefix: str, path: str) -> str:
     """A catalog name for files at ``path``, stable per location."""
     return f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:10]}"
@@ -31,8 +25,3 @@ def register_external_table(spark: SparkSession, name: str, path: str, fmt: str
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name."""
-    return spark.table(name)
