@@ -67,3 +67,18 @@ def test_partition_reads_by_filter_and_by_paths_agree(spark):
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     assert a.count() == 7
     assert "PartitionFilters: [isnotnull(reading_date" in a._jdf.queryExecution().executedPlan().toString()
+
+
+def test_discovered_table_skips_files_and_gains_columns(spark, tmp_path):
+    import shutil
+
+    from lakeworks.sources.files import discover_table
+
+    root = str(tmp_path / "found")
+    spark.range(6).selectExpr("id", "id % 2 as p").write.partitionBy("p").parquet(root)
+    stray = next((tmp_path / "found" / "p=1").glob("*.parquet"))
+    shutil.copy(stray, stray.with_name("scratch.parquet"))
+    assert discover_table(spark, root, "found_ids", "part-*").count() == 6
+    spark.range(2).selectExpr("id", "'new' as note", "2 as p").write.mode("append").partitionBy("p").parquet(root)
+    again = discover_table(spark, root, "found_ids", "part-*")
+    assert again.count() == 8 and again.filter("note = 'new' and p = 2").count() == 2
