@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import e, log
 
@@ -21,8 +22,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style title textarea noscript iframe template".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold an article's own text.
-SKIPPED = frozenset("aside button dialog footer form head input menu nav object select svg".split()) | RAW
+SKIPPED = frozenset("aside button dialog footer head input menu nav object select svg".split()) | RAW
 # Words in a class, id or role that mark menus, notices, adverts, comments and other page furniture.
+# Layout wrappers around the article carry them too, so they don't settle what an element is.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
@@ -38,10 +40,10 @@ SCOPES = frozenset("html body article div section main table ul ol dl blockquote
 class Node:
     """An element with its text, children and counts over its whole subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "skip", "doubtful", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool = False):
-        self.tag, self.parent, self.skip, self.parts = tag, parent, skip, []
+    def __init__(self, tag: str, parent: Node | None, skip: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.skip, self.doubtful, self.parts = tag, parent, skip, doubtful, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
@@ -50,11 +52,15 @@ class Node:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
-def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element holds something else than the article: by its tag, or by its class, id, role or hiding."""
+def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool | None:
+    """Whether an element holds something else than the article: by its tag or its hiding.
+
+    None for a form and for a class, id or role that names furniture: these may also stand around the article.
+    """
     if tag in SKIPPED or tag == "header" and not inside_article:
         return True
-    if not attributes or tag in ("html", "body"):
+    doubtful = tag == "form"
+    if tag in ("html", "body"):
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
@@ -63,13 +69,19 @@ def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
         if name != "style":
             words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
             marks = words & FURNITURE
-            if marks and not (marks == {"header"} and words & ARTICLE_PARTS):
-                return True
-    return False
+            doubtful |= bool(marks) and not (marks == {"header"} and words & ARTICLE_PARTS)
+    return None if doubtful else False
 
 
 def parse(html: str) -> Node:
     """Tree of a page without its furniture. Elements left open end where HTML lets them end."""
+    root = read_elements(html)
+    drop_furniture(root)
+    return root
+
+
+def read_elements(html: str) -> Node:
+    """Tree of a page without the elements that are furniture in any case."""
     root = here = Node("body", None)
     at, articles = 0, 0
     html = CUT_OFF_TAG.sub("", html)
@@ -104,12 +116,13 @@ def parse(html: str) -> Node:
             if node.tag in ends:
                 here = node.parent
             node = node.parent
-        skip = here.skip or is_furniture(tag, attributes, _inside(here, "article"))
+        furniture = here.skip or is_furniture(tag, attributes, _inside(here, "article"))
+        skip = furniture is True
         if tag in VOID:
             if tag in ("br", "hr") and not here.skip:
                 here.parts.append("\n")
             continue
-        node = Node(tag, here, skip)
+        node = Node(tag, here, skip, furniture is None)
         if not skip:
             here.parts.append(node)
         if attributes.endswith("/") and tag == "svg":
@@ -130,6 +143,49 @@ def _inside(node: Node | None, tag: str) -> bool:
     return False
 
 
+def drop_furniture(root: Node) -> None:
+    """Remove the doubtful elements, except those around the article.
+
+    Doubtful elements divide the page into areas: the text outside links below each of them, and below the
+    body, up to the next ones. The article is in the area with the most text in article and main elements,
+    where each doubtful element around it counts against it, as comments can be articles too. If the page has
+    hardly any such text, the article is in the area with the most text.
+    """
+    nodes = in_order(root)
+    if not any(node.doubtful for node in nodes):
+        return
+    places = {root: (root, 0, False, False)}
+    text, articles = Counter(), Counter()
+    for node in nodes:
+        if node is not root:
+            area, depth, linked, inside = places[node.parent]
+            if node.doubtful:
+                area, depth = node, depth + 1
+            places[node] = area, depth, linked or node.tag == "a", inside or node.tag in ("article", "main")
+        area, depth, linked, inside = places[node]
+        if not linked:
+            chars = own_chars(node)
+            text[area] += chars
+            if inside:
+                articles[area] += chars
+    core = max(text, key=text.__getitem__, default=root)
+    if articles:
+        likely = max(articles, key=lambda area: articles[area] / 4 ** places[area][1])
+        if articles[likely] * 10 >= text[core]:
+            core = likely
+    around = set()
+    while core is not None:
+        around.add(core)
+        core = core.parent
+    for node in nodes:
+        node.parts = [part for part in node.parts if isinstance(part, str) or not part.doubtful or part in around]
+
+
+def own_chars(node: Node) -> int:
+    """Characters of a node's own text, without white space."""
+    return sum(len("".join(part.split())) for part in node.parts if isinstance(part, str))
+
+
 def in_order(root: Node) -> list[Node]:
     """All nodes of a subtree, parents before children."""
     nodes = [root]
@@ -145,7 +201,7 @@ def measure(root: Node) -> list[Node]:
     """
     nodes = in_order(root)
     for node in reversed(nodes):
-        node.chars += sum(len("".join(part.split())) for part in node.parts if isinstance(part, str))
+        node.chars += own_chars(node)
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
         if node.parent is not None:

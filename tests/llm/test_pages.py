@@ -30,6 +30,19 @@ def test_article_without_semantic_tags():
     assert extract_text(page) == f"Title {text} {text}"
 
 
+def test_wrappers_named_like_furniture_keep_the_article():
+    text = " ".join(PARAGRAPH.split())
+    body, sidebar = f"<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>", "<div class='sidebar'><p>Other pages of ours</p></div>"
+    comment = f"<li class='comment'><article class='comment-body'><p>{PARAGRAPH * 3}</p></article></li>"
+    for inner in (body, f"<article>{body}</article>"):
+        for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='page has-sidebar'>", "</div>"), ("<form id='aspnetForm'>", "</form>"),
+                           ("<form><div class='with-login'><main>", "</main></div></form>")):
+            assert extract_text(f"<body><p>Intro</p>{start}{inner}{sidebar}{end}</body>").endswith(f"{text} {text}")
+    comments = f"<section id='comments'><h2>Replies</h2><ol>{comment * 9}</ol></section>"
+    assert extract_text(f"<div class='has-sidebar'><article>{body}</article>{comments}</div>") == f"{text} {text}"
+    assert extract_text(f"<article>{body}</article>{comments}<form>Sign up</form>") == f"{text} {text}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", " ", "plain text", "a < b", "<p>cut &am", "<p>open <foot", "<a " * 50_000, "<div>" * 3_000 + "deep", "<p>" + "long " * 200_000]
     rows = [(i, None, p, "x") for i, p in enumerate(pages)] + [(1, "u", "", "x")]
