@@ -30,6 +30,7 @@ FURNITURE = frozenset(
     "disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
     "replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
 ARTICLE_PARTS = frozenset("article content entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag that ends an open paragraph, item or cell.
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -222,7 +223,8 @@ def main_node(root: Node) -> Node:
     """The element whose children's densities have the largest sum, widened along its path to the body.
 
     The least density on that path is the threshold: while a parent has another child with text at
-    least that dense, the parent is the article's element.
+    least that dense, the parent is the article's element. Titles and short sections are less dense, so
+    the element is then widened further, see :func:`widened`.
     """
     nodes = measure(root)
     sums = [sum(child.density for child in node.children) for node in nodes]
@@ -234,7 +236,29 @@ def main_node(root: Node) -> Node:
     for at, node in enumerate(path[1:], 1):
         if any(child is not path[at - 1] and child.chars and child.density >= threshold for child in node.children):
             best = node
-    return best
+    return widened(best)
+
+
+def widened(node: Node) -> Node:
+    """The element around ``node`` that also holds the article's less dense parts.
+
+    That is the outermost article element around it, if any, and from there on each parent whose other
+    text is mostly outside links. A parent with a heading of its own counts too, without the children
+    that are mostly links.
+    """
+    above = node
+    while above is not None:
+        if above.tag == "article":
+            node = above
+        above = above.parent
+    while (parent := node.parent) is not None:
+        chars, links = parent.chars - node.chars, parent.link_chars - node.link_chars
+        if links * 2 > chars:
+            if not any(child.tag in HEADINGS and child.link_chars * 2 <= child.chars for child in parent.children if child.chars):
+                break
+            parent.parts = [part for part in parent.parts if isinstance(part, str) or part is node or part.link_chars * 2 <= part.chars]
+        node = parent
+    return node
 
 
 def subtree_text(root: Node) -> str:

@@ -43,6 +43,18 @@ def test_wrappers_named_like_furniture_keep_the_article():
     assert extract_text(f"<article>{body}</article>{comments}<form>Sign up</form>") == f"{text} {text}"
 
 
+def test_titles_and_short_sections_belong_to_the_article():
+    long, short = "word " * 80, "few words " * 10
+    many, few = f"<p>{long}</p>" * 10, f"<p>{short}</p>" * 3
+    links = "<ul>" + "<li><a href='/x'>another topic</a></li>" * 20 + "</ul>"
+    want = f"Title {' '.join((long * 10).split())}"
+    for tag in ("article", "div"):
+        assert extract_text(f"{links}<{tag}><h1>Title</h1><div>{many}</div></{tag}>{links}") == want
+        sections = f"<{tag}><h1>Title</h1><section>{many}</section><section>{few}</section></{tag}>"
+        assert extract_text(f"{links}{sections}") == f"{want} {' '.join((short * 3).split())}"
+    assert extract_text(f"{links}<h1>Title</h1><div>{many}</div>") == want
+
+
 def test_odd_pages(spark):
     pages = [None, "", " ", "plain text", "a < b", "<p>cut &am", "<p>open <foot", "<a " * 50_000, "<div>" * 3_000 + "deep", "<p>" + "long " * 200_000]
     rows = [(i, None, p, "x") for i, p in enumerate(pages)] + [(1, "u", "", "x")]
