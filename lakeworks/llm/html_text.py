@@ -16,7 +16,8 @@ from lakeworks.sources.tables import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>""", re.S)
 CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
-ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+# One attribute with its whole value, so that a search never starts inside a value.
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe template".split())
@@ -67,7 +68,7 @@ def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool | None
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             return True
-        if name != "style":
+        if name in ("class", "id", "role"):
             words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
             marks = words & FURNITURE
             doubtful |= bool(marks) and not (marks == {"header"} and words & ARTICLE_PARTS)

@@ -55,6 +55,14 @@ def test_titles_and_short_sections_belong_to_the_article():
     assert extract_text(f"{links}<h1>Title</h1><div>{many}</div>") == want
 
 
+def test_only_whole_attributes_mark_furniture():
+    for attributes in ("href='/hidden-gems'", 'href="/view?id=search"', "href=/a?role=menu", "aria-hidden='false'", "data-id='share'", "title='a hidden class=nav'"):
+        tag = "a" if attributes.startswith("href") else "div"
+        assert extract_text(f"<article><p>{PARAGRAPH}<{tag} {attributes}>kept</{tag}></p></article>").endswith("links. kept")
+    for attributes in ("hidden", "HIDDEN=''", "title=x hidden", "style='color:red; display: none'", "data-x=1 class=share", "id = 'search'"):
+        assert extract_text(f"<article><p>{PARAGRAPH}</p><div {attributes}>dropped</div></article>").endswith("links.")
+
+
 def test_odd_pages(spark):
     pages = [None, "", " ", "plain text", "a < b", "<p>cut &am", "<p>open <foot", "<a " * 50_000, "<div>" * 3_000 + "deep", "<p>" + "long " * 200_000]
     rows = [(i, None, p, "x") for i, p in enumerate(pages)] + [(1, "u", "", "x")]
