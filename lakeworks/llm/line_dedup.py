@@ -15,7 +15,7 @@ from lakeworks.session import checkpoint_root, cut_lineage
 from lakeworks.sources.tables import read_table
 
 MIN_WORDS = 50
-PASSAGES = "array<struct<before:array<string>,lines:array<string>,after:array<string>>>"
+PLACES = "array<struct<digest:long,holder:long>>"
 
 
 class Chunk(NamedTuple):
@@ -27,79 +27,64 @@ class Chunk(NamedTuple):
 
 
 def cut_chunks(lines: list[str], min_words: int = MIN_WORDS) -> list[Chunk]:
-    """Chunks whose borders depend on the lines next to them alone, so that they survive shifts.
+    """The shortest runs of at least ``min_words`` words that start or end at each line.
 
-    A hash rolled over two line hashes decides after each line whether a chunk ends there. Lines are
-    cut twice, the second time wherever the first cut has no border, and a line with a third of
-    ``min_words`` is a chunk by itself. So every passage of at least ``min_words`` words has a whole
-    chunk of its own, whatever surrounds it. Chunks without words are left out.
+    They depend on their own lines alone. So every passage of at least ``min_words`` words is the union of
+    the chunks inside it, whatever surrounds it, and two texts share the passage if they share these chunks.
+    Of lines without words in a row, only the outer ones start or end a chunk.
     """
-    digest = xxhash.xxh3_64_intdigest
-    hashes = [digest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    alone = [len(line.split()) * 3 >= min_words for line in lines]
-    chunks = {}
-    for side in (0, 1):
-        first = 0
-        for i in range(len(lines)):
-            rolled = (hashes[i - 1] * 3 if i else 0) + hashes[i]
-            if i + 1 == len(lines) or alone[i] or alone[i + 1] or (rolled >> 7) % 2 == side:
-                if any(map(str.strip, lines[first:i + 1])):
-                    text = "\n".join(lines[first:i + 1]).encode("utf-8", "surrogatepass")
-                    chunks[first, i + 1] = Chunk(first, i + 1, (digest(text) ^ 1 << 63) - (1 << 63))
-                first = i + 1
-    return list(chunks.values())
-
-
-def context(lines: list[str], at: int, step: int, min_words: int) -> list[str]:
-    """Short lines next to a chunk, nearest first, up to the next line that is a chunk by itself."""
-    out = []
-    while 0 <= at < len(lines) and len(lines[at].split()) * 3 < min_words:
-        out.append(lines[at])
-        at += step
+    hashes = b"".join(xxhash.xxh3_64_digest(line.encode("utf-8", "surrogatepass")) for line in lines)
+    words = [len(line.split()) for line in lines]
+    spans, last, held = set(), 0, 0
+    for first, own in enumerate(words):
+        while last < len(lines) and held < min_words:
+            held += words[last]
+            last += 1
+        if held < min_words:
+            break
+        if own or not first or words[first - 1]:
+            spans.add((first, last))
+        held -= own
+    first = held = 0
+    for at, own in enumerate(words):
+        held += own
+        while held - words[first] >= min_words:
+            held -= words[first]
+            first += 1
+        if held >= min_words and (own or at + 1 == len(lines) or words[at + 1]):
+            spans.add((first, at + 1))
+    return [Chunk(i, j, (xxhash.xxh3_64_intdigest(hashes[8 * i:8 * j]) ^ 1 << 63) - (1 << 63)) for i, j in sorted(spans)]
+
+
+def covering(chunks: list[tuple]) -> list[tuple]:
+    """Few of the chunks (first line, last line, ...) that cover the same lines as all of them."""
+    chunks, out, covered, at = sorted(chunks), [], 0, 0
+    while at < len(chunks):
+        covered, best = max(covered, chunks[at][0]), chunks[at]
+        while at < len(chunks) and chunks[at][0] <= covered:
+            best = max(best, chunks[at], key=lambda chunk: chunk[1])
+            at += 1
+        if best[1] > covered:
+            out.append(best)
+            covered = best[1]
     return out
 
 
-def common(lines: list[str], at: int, step: int, other: list[str]) -> int:
-    """How many lines from ``at`` on equal those of ``other``."""
-    count = 0
-    while count < len(other) and 0 <= at + step * count < len(lines) and lines[at + step * count] == other[count]:
-        count += 1
-    return count
-
-
-def without_passages(text: str, passages: list[dict], min_words: int = MIN_WORDS) -> str:
-    """``text`` without the lines it shares with the given passages, compared in full.
-
-    Around each equal chunk, further lines count while they equal those beside the passage's first
-    occurrence. Of the runs of shared lines, those with at least ``min_words`` words go.
-    """
-    lines = text.split("\n")
-    wanted: dict[tuple[str, ...], list[dict]] = {}
-    for passage in passages:
-        wanted.setdefault(tuple(passage["lines"]), []).append(passage)
-    shared = [False] * (len(lines) + 1)
-    for chunk in cut_chunks(lines, min_words):
-        for passage in wanted.get(tuple(lines[chunk.first:chunk.last]), ()):
-            first = chunk.first - common(lines, chunk.first - 1, -1, passage["before"])
-            last = chunk.last + common(lines, chunk.last, 1, passage["after"])
+def without_passages(text: str, passages: list[str], min_words: int = MIN_WORDS) -> str:
+    """``text`` without the chunks that equal one of the given passages, compared in full."""
+    lines, wanted = text.split("\n"), set(passages)
+    shared = [False] * len(lines)
+    for first, last, _ in cut_chunks(lines, min_words):
+        if "\n".join(lines[first:last]) in wanted:
             shared[first:last] = [True] * (last - first)
-    kept, run = [], []
-    for line, repeated in zip([*lines, ""], shared):
-        if repeated:
-            run.append(line)
-            continue
-        if sum(len(x.split()) for x in run) < min_words:
-            kept += run
-        run = []
-        kept.append(line)
-    return "\n".join(kept[:-1])
+    return "\n".join(line for line, repeated in zip(lines, shared) if not repeated)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with each passage of whole lines that occurs in several documents left in the first of them only.
 
-    The first is the one with the smallest ``doc_id``. A passage goes where it has at least
-    ``min_words`` words; shorter shared lines, and repeats within one document, stay. Rows, columns and
+    The first is the one with the smallest ``doc_id`` that holds the passage. A passage goes where it has at
+    least ``min_words`` words; shorter shared lines, and repeats within one document, stay. Rows, columns and
     their order by column stay; only ``text`` changes, and may become empty. Null texts and rows
     without an id stay as they are, and rows that repeat an id count as one document.
 
@@ -108,41 +93,44 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     checkpoint_root(docs.sparkSession)
 
-    @pandas_udf("array<long>")
-    def digests(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted({c.digest for c in cut_chunks(t.split("\n"), min_words)}) if t else [] for t in texts])
+    @pandas_udf("array<struct<first:int,last:int,digest:long>>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([[c._asdict() for c in cut_chunks(t.split("\n"), min_words)] if t else [] for t in texts])
 
-    chunks = cut_lineage(docs.filter("doc_id is not null").select("doc_id", F.explode(digests("text")).alias("digest")))
+    chunks = cut_lineage(docs.filter("doc_id is not null").select("doc_id", F.inline(found("text"))))
     # Materialized, so that the join reads it through a shuffle and Spark can split a very common passage.
-    repeated = cut_lineage(chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last"))
-    places = cut_lineage(chunks.join(repeated, "digest"))
+    repeated = cut_lineage(chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other")).filter("holder < other").drop("other"))
+
+    @pandas_udf(PLACES)
+    def needed(lists: pd.Series) -> pd.Series:
+        kept = (covering([(c["first"], c["last"], c["digest"], c["holder"]) for c in own]) for own in lists)
+        return pd.Series([[{"digest": digest, "holder": holder} for digest, holder in {chunk[2:] for chunk in own}] for own in kept])
 
-    asked = places.filter("doc_id = first").groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
-    texts = docs.select("doc_id", "text")
+    places = cut_lineage(chunks.join(repeated, "digest").filter("doc_id != holder")
+                         .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "digest", "holder")).alias("own"))
+                         .select("doc_id", F.inline(needed("own"))))
+    asked = places.groupBy(F.col("holder").alias("doc_id")).agg(F.collect_set("digest").alias("digests"))
 
     def passages(batches) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, own in zip(batch["text"], batch["digests"]):
                 lines, own = (text or "").split("\n"), set(own)
-                for chunk in cut_chunks(lines, min_words):
-                    if chunk.digest in own:
-                        own.discard(chunk.digest)
-                        rows.append((chunk.digest, {"before": context(lines, chunk.first - 1, -1, min_words), "lines": lines[chunk.first:chunk.last],
-                                                    "after": context(lines, chunk.last, 1, min_words)}))
+                for first, last, digest in cut_chunks(lines, min_words):
+                    if digest in own:
+                        own.discard(digest)
+                        rows.append((digest, "\n".join(lines[first:last])))
             yield pd.DataFrame(rows, columns=["digest", "passage"])
 
-    firsts = texts.join(asked, "doc_id").mapInPandas(passages, f"digest long, passage {PASSAGES[6:-1]}").dropDuplicates(["digest"])
-    sent = (places.filter("doc_id != first").select("doc_id", "digest").join(firsts, "digest")
-            .groupBy("doc_id").agg(F.collect_list("passage").alias("passages")))
+    firsts = docs.select("doc_id", "text").join(asked, "doc_id").mapInPandas(passages, "digest long, passage string").dropDuplicates(["digest"])
+    sent = places.select("doc_id", "digest").join(firsts, "digest").groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 
     @pandas_udf("string")
     def cleaned(values: pd.Series, lists: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or own is None else without_passages(t, list(own), min_words) for t, own in zip(values, lists)], dtype=object)
 
-    packed = docs.select("doc_id", "text", F.struct([f"`{c}`" for c in docs.columns]).alias("row"))
-    joined = packed.join(sent, "doc_id", "left")
-    text = F.when(F.col("passages").isNull(), F.col("text")).otherwise(cleaned("text", "passages"))
+    joined = docs.select("doc_id", F.struct([f"`{c}`" for c in docs.columns]).alias("row")).join(sent, "doc_id", "left")
+    text = F.when(F.col("passages").isNull(), F.col("row.text")).otherwise(cleaned("row.text", "passages"))
     return joined.select("row", text.alias("text")).select([F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 

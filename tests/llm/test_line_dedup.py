@@ -2,7 +2,7 @@
 
 import random
 
-from lakeworks.llm.line_dedup import cut_chunks, remove_repeated_passages
+from lakeworks.llm.line_dedup import covering, cut_chunks, remove_repeated_passages
 
 
 def line(rng, words):
@@ -30,6 +30,37 @@ def test_planted_passages_stay_once(spark):
     assert text[None] == rows[0][1] and text[503] in ("", *want) and text[504] == "same\n" * 20_000
 
 
+def test_partial_copies_don_t_hide_full_ones(spark):
+    rng, rows, want = random.Random(3), [], []
+    for group in range(40):
+        passage = [line(rng, 14) for _ in range(4)]
+        for held in (passage[1:], passage[:3], passage, passage, passage):
+            before, after = [line(rng, rng.randrange(1, 20))], [line(rng, rng.randrange(1, 20))]
+            first = len(rows) % 5 < 3
+            rows.append((len(rows), "\n".join(before + held + after)))
+            want.append("\n".join(before + (held if first else []) + after))
+    # Two shared runs that are too short, next to each other, stay.
+    parts = [[line(rng, 15) for _ in range(3)] for _ in range(2)]
+    rows += [(1000, "\n".join(parts[0])), (1001, "\n".join(parts[1])), (1002, "\n".join(parts[0] + parts[1]))]
+    want += [text for _, text in rows[-3:]]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == want
+
+
+def test_chunks_cover_every_long_passage():
+    rng = random.Random(5)
+    for _ in range(300):
+        lines = [rng.choice(["", " ", line(rng, rng.randrange(1, 70)), line(rng, rng.randrange(1, 9))]) for _ in range(rng.randrange(30))]
+        first, last = sorted(rng.randrange(len(lines) + 1) for _ in range(2))
+        chunks = cut_chunks(lines)
+        inside = [c for c in chunks if first <= c.first and c.last <= last]
+        lines_of = [{i for c in some for i in range(c[0], c[1])} for some in (inside, covering(inside))]
+        assert lines_of[0] == lines_of[1]
+        if sum(len(x.split()) for x in lines[first:last]) >= 50:
+            assert {i for i in range(first, last) if lines[i].split()} <= lines_of[0]
+        assert all(sum(len(x.split()) for x in lines[c.first:c.last]) >= 50 for c in chunks)
+
+
 def test_chunks_don_t_shift():
     rng = random.Random(2)
     lines = [line(rng, rng.randrange(1, 12)) for _ in range(200)]
