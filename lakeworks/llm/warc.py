@@ -33,11 +33,15 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/(?!//)", "file:///", uri)))
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One record as a gzip member. A revisit keeps the HTTP header of its page but not the payload."""
+def write_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One record as a gzip member. A revisit keeps the HTTP header of its page but not the payload.
+
+    A page without an id gets a random record id, so that every record has one of its own.
+    """
+    name = f"unnumbered-{uuid.uuid4().hex}" if page_id is None else page_id
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": date,
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{name}>", "WARC-Date": date,
               "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     if url is not None:
         fields["WARC-Target-URI"] = quote(url, safe="!#$%&'()*+,/:;=?@[]~")
@@ -53,7 +57,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     Of pages whose payloads (the html in UTF-8; null counts as empty) are equal and at least
     ``min_revisit_bytes`` long, the one with the largest ``page_id`` is a response and the others are
-    revisits of it. Rows that repeat the largest id are all responses.
+    revisits of it. Rows that repeat the largest id are all responses, and so are pages without an id
+    if no page with one has their payload.
 
     Each attempt of a task writes a file of its own, and only those of finished tasks are listed, so a
     repeated task leaves no record twice. ``folder`` must be one that every executor can reach.
@@ -69,15 +74,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         name, size, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             for page_id, url, html, sha1, newest in zip(*(batch[c] for c in ("page_id", "url", "html", "sha1", "newest"))):
-                refers_to = None if pd.isna(newest) or newest == page_id else int(newest)
+                refers_to = None if newest is None or newest == page_id else int(newest)
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
                 out = out or store.open_output_stream(f"{root}/{name}", compression=None)
-                size += out.write(write_record(int(page_id), url, html.encode(), digest, refers_to, date))
+                size += out.write(write_record(None if page_id is None else int(page_id), url, html.encode(), digest, refers_to, date))
         if out:
             out.close()
             yield pd.DataFrame({"path": [f"{folder}/{name}"], "bytes": [size]})
 
-    return cut_lineage(held.filter("page_id is not null").join(repeated, "sha1", "left").mapInPandas(write, "path string, bytes long"))
+    # Ids travel as strings, as pandas turns integers beside nulls into floats.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "newest")]
+    return cut_lineage(held.join(repeated, "sha1", "left").select("url", "html", "sha1", *ids).mapInPandas(write, "path string, bytes long"))
 
 
 class MemberReader:
@@ -144,7 +151,7 @@ def parse_record(record: bytes) -> tuple | None:
     """A row of :data:`RECORDS`; None for records that hold no page."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
-    kind, page = fields.get("warc-type"), re.fullmatch(r"<urn:page:(-?\d+)>", fields.get("warc-record-id", ""))
+    kind, page = fields.get("warc-type"), re.fullmatch(r"<urn:page:(?:(-?\d+)|unnumbered-[0-9a-f]{32})>", fields.get("warc-record-id", ""))
     if kind not in ("response", "revisit") or not page:
         return None
     http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
@@ -156,7 +163,7 @@ def parse_record(record: bytes) -> tuple | None:
         size = int(re.search(rb"\r\ncontent-length:\s*(\d+)", http, re.I)[1])
         digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
         refers_to = int(re.fullmatch(r"<urn:page:(-?\d+)>", fields["warc-refers-to"])[1])
-    return int(page[1]), fields.get("warc-target-uri"), kind, refers_to, size, digest, payload
+    return None if page[1] is None else int(page[1]), fields.get("warc-target-uri"), kind, refers_to, size, digest, payload
 
 
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload: bool = True) -> DataFrame:
@@ -189,7 +196,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")]).astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")], dtype=object).astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
 
 
 def run_archive_pages(spark, root: str) -> DataFrame:

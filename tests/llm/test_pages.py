@@ -93,6 +93,16 @@ def test_archives_round_trip(spark, tmp_path):
         assert sorted((*r[:1], *r[4:6], r.record_type, r.refers_to, None if r.payload is None else bytes(r.payload)) for r in got) == sorted(want)
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    large = 2 ** 60 + 1
+    rows = [(None, "a", "x"), (None, "b", "x"), (None, "c", "shared"), (large, "d", "shared"), (3, "e", "shared"), (None, None, None)]
+    files = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+    got = [(r.page_id, r.url, r.record_type, r.refers_to) for r in read_archives(files).collect()]
+    want = [(None, "a", "response", None), (None, "b", "response", None), (None, "c", "revisit", large), (large, "d", "response", None),
+            (3, "e", "revisit", large), (None, None, "response", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_reader_skips_damage_and_false_magic(spark, tmp_path):
     records = [write_record(i, None, b"\x1f\x8b\x08" * 50 + bytes([i]), digest("x"), 9, "2020-01-01T00:00:00Z") for i in range(6)]
     records[2] = records[2][:20] + b"\x00" * 9 + records[2][29:]
