@@ -19,7 +19,7 @@ UNKNOWN = "und"
 WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 # The bytes that end a piece become a word of their own, which no text can hold: a full stop.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
-SHARD_WORDS = 4_000_000
+SHARD_WORDS, SORTED_AT_ONCE = 4_000_000, 300_000
 # The set of candidates is a bitmap of 2^26 bits (8 MB), however many candidates there are.
 SLOT_BITS = 26
 PAGE_BITS = 8 * 4096  # bits in one value of bitmap_construct_agg
@@ -46,21 +46,28 @@ def number_words(text: str, numbers: Numbers) -> np.ndarray:
 def count_phrases(ids: np.ndarray, max_words: int, wanted: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Phrases of one word, of two, and so on: their length, where each first starts, and how often it occurs.
 
+    Each length comes in one or more parts.
+
     ``wanted`` says of each phrase (length, first place, count) whether to keep it. A longer phrase is
     counted only if both its parts without the last and without the first word were kept.
     """
-    codes, places = ids.astype(np.int64), np.flatnonzero(ids)
+    places, keys = np.flatnonzero(ids), ids[ids > 0].astype(np.int64)
     for length in range(1, max_words + 1):
+        codes, kept_before = np.zeros(len(ids) + 1, np.int32), 0
+        # Phrases are sorted in parts, which bounds the memory and the size of what is yielded.
+        parts = 1 + len(places) // SORTED_AT_ONCE
+        for part in range(parts):
+            mine = slice(None) if parts == 1 else keys % parts == part
+            where = places[mine]
+            _, first, own, counts = np.unique(keys[mine], return_index=True, return_inverse=True, return_counts=True)
+            kept = wanted(length, where[first], counts)
+            yield length, where[first][kept], counts[kept]
+            codes[where] = np.where(kept, kept_before + np.cumsum(kept), 0)[own]
+            kept_before += int(kept.sum())
+        places = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
         if not len(places):
             return
-        _, first, own, counts = np.unique(codes[places], return_index=True, return_inverse=True, return_counts=True)
-        kept = wanted(length, places[first], counts)
-        yield length, places[first][kept], counts[kept]
-        ranks = np.where(kept, np.cumsum(kept), 0)
-        codes = np.zeros(len(ids) + 1, np.int64)
-        codes[places] = ranks[own]
-        places = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-        codes = codes[:-1] * (ranks.max(initial=0) + 1) + codes[1:]
+        keys = codes[places].astype(np.int64) * (kept_before + 1) + codes[places + 1]
 
 
 def phrase_slots(ids: np.ndarray, places: np.ndarray, length: int, word_hashes: np.ndarray, lang: str, bits: int) -> np.ndarray:
@@ -123,7 +130,7 @@ def collect_slots(slots: DataFrame, bits: int) -> bytes:
     number = F.col("slot") + 1  # bitmap functions count from 1
     pages = slots.groupBy(F.bitmap_bucket_number(number).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
     bitmap = bytearray((1 << bits) // 8)
-    for row in pages.toLocalIterator():
+    for row in pages.collect():
         start = (row.page - 1) * PAGE_BITS // 8
         bitmap[start:start + len(row.bits)] = row.bits
     return bytes(bitmap)

@@ -64,3 +64,15 @@ def test_longer_phrases_are_counted_from_kept_parts():
 
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_phrases_sorted_in_parts(monkeypatch):
+    ids = np.random.default_rng(4).zipf(1.4, 20_000).clip(0, 500).astype(np.int32) - 1
+
+    def counted():
+        found = collocations.count_phrases(ids, 4, lambda _, __, counts: counts >= 5)
+        return sorted((*map(int, ids[p:p + length]), int(n)) for length, places, counts in found for p, n in zip(places, counts))
+
+    at_once = counted()
+    monkeypatch.setattr(collocations, "SORTED_AT_ONCE", 700)
+    assert counted() == at_once and len(at_once) > 500
