@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +17,12 @@ from lakeworks.sources.tables import read_table
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 UNKNOWN = "und"
-# A word, as a Java pattern: neither white space nor a mark that ends a piece of text.
-WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 # The bytes that end a piece become a word of their own, which no text can hold: a full stop.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
 SHARD_WORDS, SORTED_AT_ONCE = 4_000_000, 300_000
 # The set of candidates is a bitmap of 2^26 bits (8 MB), however many candidates there are.
 SLOT_BITS = 26
-PAGE_BITS = 8 * 4096  # bits in one value of bitmap_construct_agg
+PAGE_BYTES = 4096  # size of one value of bitmap_construct_agg
 SALTS = 64
 
 
@@ -70,19 +70,39 @@ def count_phrases(ids: np.ndarray, max_words: int, wanted: Callable[[int, np.nda
         keys = codes[places].astype(np.int64) * (kept_before + 1) + codes[places + 1]
 
 
-def phrase_slots(ids: np.ndarray, places: np.ndarray, length: int, word_hashes: np.ndarray, lang: str, bits: int) -> np.ndarray:
-    """The bit that stands for each phrase: the top bits of a hash of its language and words."""
+def phrase_hashes(ids: np.ndarray, places: np.ndarray, length: int, word_hashes: np.ndarray, lang: str) -> np.ndarray:
+    """A hash of each phrase's language and words."""
     mixed = np.full(len(places), xxhash.xxh3_64_intdigest(lang, seed=length), np.uint64)
     for offset in range(length):
         mixed = (mixed ^ word_hashes[ids[places + offset]]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+    return mixed.view(np.int64)
+
+
+class PhraseSet:
+    """Phrases as a bitmap of 2^bits bits, one for the top bits of a phrase's hash. It may hold more than was put in, never less."""
+
+    def __init__(self, bits: int):
+        self.bits, self.bitmap = bits, np.zeros((1 << bits) // 8, np.uint8)
+
+    def add(self, hashes: DataFrame) -> None:
+        """Put in every ``hash``; what comes to the driver is at most the bitmap's size."""
+        number = F.shiftrightunsigned("hash", 64 - self.bits) + 1  # bitmap functions count from 1
+        pages = hashes.groupBy(F.bitmap_bucket_number(number).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+        for row in pages.collect():
+            start = (row.page - 1) * PAGE_BYTES
+            page = np.frombuffer(row.bits, np.uint8)[:len(self.bitmap) - start]
+            self.bitmap[start:start + len(page)] |= page
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        slots = hashes.view(np.uint64) >> np.uint64(64 - self.bits)
+        return (self.bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 class Shard:
     """Texts of one language, as word numbers."""
 
-    def __init__(self, lang: str, total: int):
+    def __init__(self, lang: str, total: int | None):
         self.lang, self.total, self.numbers, self.parts, self.words = lang, total, Numbers(), [], 0
 
     def add(self, text: str) -> None:
@@ -100,7 +120,8 @@ def shards(batches, shard_words: int) -> Iterator[Shard]:
     """The rows of a task as one shard per language, or several where the task holds over ``shard_words`` words."""
     held: dict[str, Shard] = {}
     for batch in batches:
-        for lang, total, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "total", "text"))):
+        columns = batch.to_pydict()
+        for lang, total, text in zip(columns["lang"], columns.get("total", repeat(None)), columns["text"]):
             held.setdefault(lang, Shard(lang, total)).add(text)
             if sum(s.words for s in held.values()) >= shard_words:
                 yield from held.values()
@@ -108,32 +129,41 @@ def shards(batches, shard_words: int) -> Iterator[Shard]:
     yield from held.values()
 
 
-def locally_frequent(texts: DataFrame, min_count: int, max_words: int, shard_words: int, slot_bits: int) -> DataFrame:
-    """Slots of the phrases that are frequent in some shard.
+def hashed_counts(texts: DataFrame, length: int, known: Broadcast, shard_words: int) -> DataFrame:
+    """How often phrases of ``length`` words occur, by ``lang`` and ``hash``, if all shorter phrases in them are known."""
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, shard_words):
+            ids, words = shard.contents()
+
+            def wanted(size, places, _):
+                return np.ones(len(places), bool) if size == length else known.value.holds(phrase_hashes(ids, places, size, words, shard.lang))
+
+            for size, places, counts in count_phrases(ids, length, wanted):
+                if size == length:
+                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(shard.lang, len(places)), "hash": phrase_hashes(ids, places, size, words, shard.lang), "count": counts})
+
+    return texts.mapInArrow(count, "lang string, hash long, count long").groupBy("lang", "hash").agg(F.sum("count").alias("count"))
+
+
+def locally_frequent(texts: DataFrame, min_count: int, max_words: int, known: Broadcast, shard_words: int) -> DataFrame:
+    """Hashes of the phrases of three words or more that are frequent in some shard, if all pairs in them are known.
 
     The local support is ``min_count`` times the shard's share of its language's words. A phrase below it in
     every shard is below ``min_count`` in all of them together, so no frequent phrase is missed.
     """
     def mine(batches) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
-            ids, hashes = shard.contents()
-            support = min_count * shard.words / shard.total if shard.total else 0
-            # Rounding must not lift the support above a whole number.
-            for length, places, _ in count_phrases(ids, max_words, lambda _, __, counts: counts >= support * (1 - 1e-12)):
-                yield pa.RecordBatch.from_pydict({"slot": np.unique(phrase_slots(ids, places, length, hashes, shard.lang, slot_bits))})
+            ids, words = shard.contents()
+            support = min_count * shard.words / shard.total * (1 - 1e-12)  # rounding must not lift it above a whole number
 
-    return texts.mapInArrow(mine, "slot long")
+            def wanted(length, places, counts):
+                return counts >= support if length > 2 else known.value.holds(phrase_hashes(ids, places, length, words, shard.lang))
 
+            for length, places, _ in count_phrases(ids, max_words, wanted):
+                if length > 2:
+                    yield pa.RecordBatch.from_pydict({"hash": phrase_hashes(ids, places, length, words, shard.lang)})
 
-def collect_slots(slots: DataFrame, bits: int) -> bytes:
-    """All slots as one bitmap of 2^bits bits."""
-    number = F.col("slot") + 1  # bitmap functions count from 1
-    pages = slots.groupBy(F.bitmap_bucket_number(number).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
-    bitmap = bytearray((1 << bits) // 8)
-    for row in pages.collect():
-        start = (row.page - 1) * PAGE_BITS // 8
-        bitmap[start:start + len(row.bits)] = row.bits
-    return bytes(bitmap)
+    return texts.mapInArrow(mine, "hash long")
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
@@ -142,33 +172,38 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     Returns ``lang``, ``phrase`` (words joined by spaces), ``count`` and ``total``, the language's words.
 
-    First each task mines its own texts at a support lowered to their share of the language. The union of what
-    is frequent somewhere is kept as a bitmap of fixed size. Then all tasks count the phrases in that set, and the
+    Each task mines its own texts at a support lowered to their share of the language. The union of what is
+    frequent somewhere is kept as a bitmap of fixed size. Then all tasks count the phrases in that set, and the
     counts are added up. A phrase that shares its bit with a candidate is counted like one and fails the support.
+
+    Copies of a text often lie in one shard, and the more shards there are, the fewer copies make all their phrases
+    frequent there. So words and pairs, the bulk of all phrases, are counted over all shards first, and only phrases made of
+    frequent pairs are mined. That keeps the candidates few at any number of shards.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    totals = cut_lineage(texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD)).cast("long")).alias("total")))
+    candidates, frequent = PhraseSet(slot_bits), F.col("count") >= min_count
+    words = cut_lineage(hashed_counts(texts, 1, spark.sparkContext.broadcast(candidates), shard_words))
+    totals = cut_lineage(words.groupBy("lang").agg(F.sum("count").alias("total")))
+    candidates.add(words.filter(frequent))
+    if max_words > 1:
+        candidates.add(hashed_counts(texts, 2, spark.sparkContext.broadcast(candidates), shard_words).filter(frequent))
     sized = texts.join(bounded_broadcast(totals), "lang").select("lang", "total", "text")
-    candidates = spark.sparkContext.broadcast(collect_slots(locally_frequent(sized, min_count, max_words, shard_words, slot_bits), slot_bits))
+    if max_words > 2:
+        candidates.add(locally_frequent(sized, min_count, max_words, spark.sparkContext.broadcast(candidates), shard_words))
+    known = spark.sparkContext.broadcast(candidates)
 
     def count(batches) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(candidates.value, np.uint8)
         for shard in shards(batches, shard_words):
             ids, hashes = shard.contents()
             words = list(shard.numbers)
-
-            def is_candidate(length, places, _):
-                slots = phrase_slots(ids, places, length, hashes, shard.lang, slot_bits)
-                return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
-            for length, places, counts in count_phrases(ids, max_words, is_candidate):
+            for length, places, counts in count_phrases(ids, max_words, lambda size, places, _: known.value.holds(phrase_hashes(ids, places, size, hashes, shard.lang))):
                 phrases = [b" ".join(map(words.__getitem__, ids[p:p + length])).decode("utf-8", "surrogatepass") for p in places]
                 yield pa.RecordBatch.from_pydict({"lang": pa.repeat(shard.lang, len(phrases)), "phrase": pa.array(phrases, pa.string()), "count": counts})
 
-    counted = sized.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return cut_lineage(counted.filter(F.col("count") >= min_count).join(bounded_broadcast(totals), "lang").select("lang", "phrase", "count", "total"))
+    counted = texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return cut_lineage(counted.filter(frequent).join(bounded_broadcast(totals), "lang").select("lang", "phrase", "count", "total"))
 
 
 def joined(words: Column, first: Column | int, length: Column | int) -> Column:
@@ -204,8 +239,7 @@ def mine_collocations(docs: DataFrame, top: int = TOP, **options) -> DataFrame:
     """The ``top`` collocations of each language: lang, rank, phrase, its count a, those of its parts l and r, words n, and score.
 
     Ordered by score and count, both descending, then by phrase. Null languages count as ``und``, null texts as
-    empty; repeated rows count as often as they occur. ``options`` are those of :func:`phrase_counts`. With a fixed
-    ``min_count`` the local support falls as the corpus grows, and ever more phrases are candidates; let it grow with the corpus.
+    empty; repeated rows count as often as they occur. ``options`` are those of :func:`phrase_counts`. 
     """
     scored = score_collocations(phrase_counts(docs, **options))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
