@@ -22,11 +22,14 @@ from lakeworks.plans.maintenance import clean_maintenance_logs
 from lakeworks.session import bounded_broadcast
 from lakeworks.sources.tables import read_table
 
+# One record as the API sends it.
+WORK_ORDER_RECORD = ("work_order struct<id:string,asset:struct<id:string,facility:string>,priority:string,opened_at:string,"
+                     "assigned_to:struct<user:string>>, parts array<struct<qty:bigint,unit_cost:double>>")
 PRIORITIES = ["low", "medium", "high", "critical"]
 
 
-def flatten_work_orders(records: DataFrame) -> DataFrame:
-    """One typed row per record: ids, facility, priority, opened_at, assignee, part count and cost."""
+def flatten_work_orders(records: DataFrame, *others: str) -> DataFrame:
+    """One typed row per record: ids, facility, priority, opened_at, assignee, part count and cost, and the columns ``others``."""
     return records.select(
         "page",
         "position",
@@ -38,6 +41,7 @@ def flatten_work_orders(records: DataFrame) -> DataFrame:
         F.col("work_order.assigned_to.user").alias("assigned_user"),
         array_count("parts").alias("parts_count"),
         F.round(array_weighted_sum("parts"), 2).alias("parts_total_cost"),
+        *others,
     )
 
 

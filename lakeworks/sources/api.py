@@ -9,6 +9,8 @@ Retries: 429 waits ``Retry-After`` seconds; 5xx and transport errors back off
 exponentially with jitter; other 4xx fail at once; running out of attempts fails
 the job rather than ending it early. The bearer token is read from the
 executor's environment and never logged.
+
+APIs that page by cursor or by offset are read reply by reply, from a given place on (``read_replies``).
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ import os
 import random
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from lakeworks.session import checkpoint_root, cut_lineage, ship_with_tasks
+from lakeworks.session import ship_with_tasks, workspace
 
 ship_with_tasks(__name__)
 
@@ -139,6 +143,56 @@ class PagedApiSource(DataSource):
         return PagedApiReader(schema, self.options)
 
 
+REPLIES = "reply bigint, position int, cursor string, next_cursor string, record string"
+
+
+def follow_replies(get: Callable[[str], bytes], start: str, replies: int, offsets: bool = False, first_reply: int = 0,
+                   results_key: str = "results", cursor_key: str = "next") -> Iterator[list[tuple]]:
+    """The rows of up to ``replies`` replies from ``start`` on, one list for each reply.
+
+    The last reply has no next cursor: the API sends null, or, with ``offsets``, an empty list. A reply without its
+    list or its cursor is an error, never the end. A reply without records gives one row with a null record.
+    """
+    for reply in range(first_reply, first_reply + replies):
+        body = json.loads(get(start) or b"null")
+        records = body.get(results_key) if isinstance(body, dict) else None
+        if not isinstance(records, list):
+            raise ValueError(f"the reply at {start!r} has no list of {results_key}")
+        if offsets:
+            following = str(int(start) + len(records)) if records else None
+        elif cursor_key not in body:
+            raise ValueError(f"the reply at {start!r} has no {cursor_key}")
+        else:
+            following = None if body[cursor_key] is None else str(body[cursor_key])
+            if following == start:
+                raise ValueError(f"the reply at {start!r} points to itself")
+        yield [(reply, position, start, following, None if record is None else json.dumps(record))
+               for position, record in enumerate(records or [None])]
+        if following is None:
+            return
+        start = following
+
+
+def read_replies(spark: SparkSession, url_template: str, start: str, replies: int, offsets: bool = False, first_reply: int = 0,
+                 transport: str = "http", token_env: str | None = None, attempts: int = 3, timeout: float = 30.0) -> DataFrame:
+    """Records of consecutive replies as JSON text, with each reply's own cursor and the next one.
+
+    ``url_template`` holds ``{cursor}``, which is the offset with ``offsets``. Each reply names the next, so one task follows
+    them and hands on a reply before it fetches another. ``replies`` bounds what is lost if the task fails.
+    """
+    def fetch(_) -> Iterator[pd.DataFrame]:
+        token = os.environ.get(token_env) if token_env else None
+
+        def get(cursor: str) -> bytes:
+            url = url_template.format(cursor=urllib.parse.quote(cursor, safe=""))
+            return fetch_with_retries(TRANSPORTS[transport], url, token, attempts, timeout)
+
+        for rows in follow_replies(get, start, replies, offsets, first_reply):
+            yield pd.DataFrame(rows, columns=[column.split()[0] for column in REPLIES.split(", ")])
+
+    return spark.range(1, numPartitions=1).mapInPandas(fetch, REPLIES)
+
+
 def read_paginated_api(spark: SparkSession, url_template: str, fields: list[str], transport: str = "http",
                        token_env: str | None = None, wave_pages: int = 64, pages_per_task: int = 4,
                        attempts: int = 3, timeout: float = 30.0) -> DataFrame:
@@ -149,8 +203,7 @@ def read_paginated_api(spark: SparkSession, url_template: str, fields: list[str]
     read; a reply without the list fails the job.
     """
     spark.dataSource.register(PagedApiSource)
-    checkpoint_root(spark)
-    waves = []
+    folder = workspace(spark, "api-pages")
     start = 1
     while True:
         end = start + wave_pages - 1
@@ -159,15 +212,11 @@ def read_paginated_api(spark: SparkSession, url_template: str, fields: list[str]
                 .option("token_env", token_env or "").option("first_page", start).option("last_page", end)
                 .option("pages_per_task", pages_per_task).option("attempts", attempts).option("timeout", timeout)
                 .load())
-        # Reliable checkpoint: pages are fetched once, however often the wave is read.
-        wave = cut_lineage(wave)
-        empty = wave.filter("_empty").agg(F.min("page")).collect()[0][0]
-        waves.append(wave.filter(~F.col("_empty")) if empty is None else
-                     wave.filter(~F.col("_empty") & (F.col("page") < empty)))
+        # Pages are fetched once, however often the result is read.
+        path = f"{folder}/first_page={start}"
+        wave.write.parquet(path)
+        empty = spark.read.parquet(path).filter("_empty").agg(F.min("page")).first()[0]
         if empty is not None:
             break
         start = end + 1
-    out = waves[0]
-    for w in waves[1:]:
-        out = out.unionByName(w)
-    return out.drop("_empty").dropDuplicates(["page", "position"])
+    return spark.read.parquet(folder).filter(F.col("page") < empty).drop("_empty", "first_page")
