@@ -93,10 +93,10 @@ def embed_chunks(chunks: DataFrame, encoder: Callable[[pd.Series], list], keys=(
 
 
 def valid_vectors(df: DataFrame, vec_col: str, dim: int) -> Column:
-    """Non-null, of length ``dim``, without null elements, and of non-zero norm."""
+    """Non-null, of length ``dim``, without null or non-finite elements, and of non-zero norm."""
     v = F.col(vec_col)
     sq = F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double"))
-    return v.isNotNull() & (F.size(v) == dim) & ~F.exists(v, lambda x: x.isNull()) & (sq > 0)
+    return v.isNotNull() & (F.size(v) == dim) & ~F.exists(v, lambda x: x.isNull()) & (sq > 0) & (sq < float("inf"))
 
 
 def _block_top_k(k: int):
@@ -166,7 +166,7 @@ def refresh_index(index: DataFrame, docs: DataFrame, encoder: Callable[[pd.Serie
 
     ``index`` holds (doc_id, content_hash, chunk_index, embedding). A document is
     unchanged when its (id, content hash) is already indexed; only the others are
-    chunked and encoded.
+    chunked and encoded, and their rows have ``embedded`` set.
     """
     current = docs.select(id_col, text_col, content_hash(F.col(text_col)).alias("content_hash"))
     kept = index.join(current.select(id_col, "content_hash"), [id_col, "content_hash"], "left_semi")
@@ -175,7 +175,8 @@ def refresh_index(index: DataFrame, docs: DataFrame, encoder: Callable[[pd.Serie
         todo.select(id_col, "content_hash"), id_col)
     fresh = embed_chunks(chunks.select(id_col, "content_hash", "chunk_index", "chunk_text"), encoder,
                          keys=(id_col, "content_hash", "chunk_index"))
-    return kept.select(id_col, "content_hash", "chunk_index", "embedding").unionByName(fresh)
+    kept = kept.select(id_col, "content_hash", "chunk_index", "embedding", F.lit(False).alias("embedded"))
+    return kept.unionByName(fresh.withColumn("embedded", F.lit(True)))
 
 
 def empty_index(spark) -> DataFrame:

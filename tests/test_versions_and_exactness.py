@@ -2,9 +2,12 @@
 
 import datetime as dt
 import json
+import math
 import os
+import random
 import subprocess
 import sys
+from fractions import Fraction
 
 import pytest
 
@@ -12,7 +15,7 @@ from lakeworks.functions.numeric import exact_mean, exact_sum
 from lakeworks.functions.temporal import parse_iso_wall_clock
 from lakeworks.operators.privacy import tokenize_columns
 from lakeworks.plans.maintenance import facility_summary
-from lakeworks.plans.telemetry import feature_drift, top_power_consumers
+from lakeworks.plans.telemetry import feature_drift, rank_assets_by_power, top_power_consumers
 from lakeworks.sinks.versions import committed_version, publish_version
 from lakeworks.sources import api
 
@@ -46,9 +49,23 @@ def test_reply_without_results_fails_the_read(monkeypatch, body):
 
 
 def test_equal_means_share_a_rank(spark):
-    readings = spark.createDataFrame([(a, v) for a, vs in (("x", (0.1, 0.2, 0.3)), ("y", (0.3, 0.2, 0.1))) for v in vs], "asset_id string, power_kw double").coalesce(1)
-    assets = spark.createDataFrame([("x", "F"), ("y", "F")], "asset_id string, facility string")
-    assert [r.facility_rank for r in top_power_consumers(readings, assets).collect()] == [1, 1]
+    power = {"F": {"x": (0.1, 0.2, 0.3), "y": (0.3, 0.2, 0.1), "z": (0.2,)}, "G": {"p": (0.1,), "q": (0.1, 0.1, 0.1), "r": (-0.3, 0.5), "s": (-0.7,)}}
+    rows = [(f, a, v) for f, assets in power.items() for a, values in assets.items() for v in values]
+    readings = spark.createDataFrame(rows, "facility string, asset_id string, power_kw double")
+    assets = readings.select("facility", "asset_id").distinct()
+    got = {r.asset_id: (r.facility_rank, r.avg_power_kw) for r in top_power_consumers(readings.drop("facility"), assets, n=4).collect()}
+    assert got == {"x": (1, 0.2), "y": (1, 0.2), "z": (1, 0.2), "p": (1, 0.1), "q": (1, 0.1), "r": (1, 0.1), "s": (4, -0.7)}
+    ranks = {r.asset_id: (r.row_num, r.rnk, r.dense_rnk) for r in rank_assets_by_power(readings.drop("facility"), assets).collect()}
+    assert ranks["q"] == (2, 1, 1) and ranks["s"] == (4, 4, 2)
+
+
+def test_exact_means_are_close_to_the_true_ones(spark):
+    rng = random.Random(9)
+    groups = {k: [round(rng.uniform(-50, 1500), 3) for _ in range(rng.randrange(1, 40))] for k in range(200)}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k int, v double")
+    for r in df.groupBy("k").agg(exact_mean("v").alias("m")).collect():
+        want = float(sum(map(Fraction, map(str, groups[r.k]))) / len(groups[r.k]))
+        assert math.isclose(r.m, want, rel_tol=4e-16)
 
 
 def test_sums_take_any_double(spark):
