@@ -14,7 +14,11 @@ from pyspark.sql.functions import pandas_udf
 
 from lakeworks.sources.tables import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>""", re.S)
+# Comments, declarations and tags. As in browsers, quoted values may hold < and >, and a stray quote is part of a name or value.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</(?![a-zA-Z])[^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+)>""", re.S)
+# For the rest of a page in which some tag never ends.
+SIMPLE_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|</(?![a-zA-Z])[^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>", re.S)
+MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 # One attribute with its whole value, so that a search never starts inside a value.
 ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -25,29 +29,35 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 # Elements that never hold an article's own text.
 SKIPPED = frozenset("aside button dialog footer head input menu nav object select svg".split()) | RAW
 # Words in a class, id or role that mark menus, notices, adverts, comments and other page furniture.
-# Layout wrappers around the article carry them too, so they don't settle what an element is.
+# Layout wrappers around the article carry them too, so they don't settle what an element is. Inside an article only a whole
+# class counts: "related" marks furniture, "related-work" a section. Ids there are link targets, but for those of comments.
 FURNITURE = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
     "replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
+COMMENTS = frozenset("comments disqus_thread respond".split())
 ARTICLE_PARTS = frozenset("article content entry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag that ends an open paragraph, item or cell.
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
-             "option": ("option",), "tbody": ("tr", "td", "th", "thead", "tbody"), "tfoot": ("tr", "td", "th", "tbody")}
+             "option": ("option",), "tbody": ("tr", "td", "th", "thead", "tbody"), "tfoot": ("tr", "td", "th", "tbody"), "thead": ("tr", "td", "th", "thead", "tbody")}
+CAN_END = frozenset(tag for tags in ENDS_OPEN.values() for tag in tags) | {"p"}
 SCOPES = frozenset("html body article div section main table ul ol dl blockquote".split())
 
 
 class Node:
     """An element with its text, children and counts over its whole subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "skip", "doubtful", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "skip", "doubtful", "in_article", "above", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool = False, doubtful: bool = False):
         self.tag, self.parent, self.skip, self.doubtful, self.parts = tag, parent, skip, doubtful, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        # The nearest element around this one that may end with it or that bounds what may.
+        self.above = parent if parent is None or parent.tag in CAN_END or parent.tag in SCOPES else parent.above
 
     @property
     def children(self) -> list[Node]:
@@ -68,7 +78,10 @@ def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool | None
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             return True
-        if name in ("class", "id", "role"):
+        if inside_article:
+            whole = set(value.lower().split())
+            doubtful |= tag not in HEADINGS and bool(whole & FURNITURE if name in ("class", "role") else name == "id" and whole & COMMENTS)
+        elif name in ("class", "id", "role"):
             words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
             marks = words & FURNITURE
             doubtful |= bool(marks) and not (marks == {"header"} and words & ARTICLE_PARTS)
@@ -85,11 +98,27 @@ def parse(html: str) -> Node:
 def read_elements(html: str) -> Node:
     """Tree of a page without the elements that are furniture in any case."""
     root = here = Node("body", None)
-    at, articles = 0, 0
-    html = CUT_OFF_TAG.sub("", html)
-    end = len(html)
+    opened = Counter()
+    html, markup = CUT_OFF_TAG.sub("", html), MARKUP
+    at, end = 0, len(html)
+
+    def leave(node: Node) -> Node:
+        """End an open element and all inside it."""
+        inner = here
+        while inner is not node.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while at < end:
-        found = MARKUP.search(html, at)
+        start, found = at, None
+        while (opening := MARKUP_START.search(html, start)) and not (found := markup.match(html, opening.start())):
+            if html[opening.start() + 1].isalpha():
+                markup = SIMPLE_MARKUP
+                found = markup.match(html, opening.start())
+                if found:
+                    break
+            start = opening.end()
         if found is None or found.start() > at:
             text = html[at:found.start() if found else end]
             if not here.skip:
@@ -102,49 +131,42 @@ def read_elements(html: str) -> Node:
             continue
         tag = tag.lower()
         if closing:
-            node = here
-            while node.parent is not None and node.tag != tag:
-                node = node.parent
-            if node.parent is not None:
-                here = node.parent
+            if opened[tag]:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = leave(node)
             elif tag == "p":
                 here.parts.append("\n")
             continue
         if tag in ("html", "body"):
             continue
         ends = ("p",) if tag in PARAGRAPH_ENDS else ENDS_OPEN.get(tag, ())
-        node = here
+        node = here if here.tag in CAN_END or here.tag in SCOPES else here.above
         while ends and node.parent is not None and (node.tag in ends or node.tag not in SCOPES):
             if node.tag in ends:
-                here = node.parent
-            node = node.parent
-        furniture = here.skip or is_furniture(tag, attributes, _inside(here, "article"))
+                here = leave(node)
+            node = node.above
+        furniture = here.skip or is_furniture(tag, attributes, here.in_article)
         skip = furniture is True
         if tag in VOID:
             if tag in ("br", "hr") and not here.skip:
                 here.parts.append("\n")
             continue
-        node = Node(tag, here, skip, furniture is None)
-        if not skip:
-            here.parts.append(node)
         if attributes.endswith("/") and tag == "svg":
             continue
         if tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             at = close.end() if close else end
             continue
+        node = Node(tag, here, skip, furniture is None)
+        if not skip:
+            here.parts.append(node)
         here = node
+        opened[tag] += 1
     return root
 
 
-def _inside(node: Node | None, tag: str) -> bool:
-    while node is not None:
-        if node.tag == tag:
-            return True
-        node = node.parent
-    return False
-
-
 def drop_furniture(root: Node) -> None:
     """Remove the doubtful elements, except those around the article.
 
@@ -243,16 +265,17 @@ def main_node(root: Node) -> Node:
 def widened(node: Node) -> Node:
     """The element around ``node`` that also holds the article's less dense parts.
 
-    That is the outermost article element around it, if any, and from there on each parent whose other
+    That is the outermost article element around it. Without one it is each parent, up to a main element, whose other
     text is mostly outside links. A parent with a heading of its own counts too, without the children
     that are mostly links.
     """
-    above = node
-    while above is not None:
-        if above.tag == "article":
-            node = above
-        above = above.parent
-    while (parent := node.parent) is not None:
+    around = [node]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    articles = [above for above in around if above.tag == "article"]
+    if articles:
+        return articles[-1]
+    while (parent := node.parent) is not None and node.tag != "main":
         chars, links = parent.chars - node.chars, parent.link_chars - node.link_chars
         if links * 2 > chars:
             if not any(child.tag in HEADINGS and child.link_chars * 2 <= child.chars for child in parent.children if child.chars):

@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import math
 import random
+import time
 import zlib
 
-from lakeworks.llm.html_text import extract_pages, extract_text
+from lakeworks.llm.html_text import extract_pages, extract_text, measure, parse
 from lakeworks.llm.warc import open_store, read_archives, write_archives, write_record
 
 PARAGRAPH = "Long sentences about one subject make up the body of an article, with few tags and few links. " * 3
@@ -59,10 +61,59 @@ def test_only_whole_attributes_mark_furniture():
     for attributes in ("href='/hidden-gems'", 'href="/view?id=search"', "href=/a?role=menu", "aria-hidden='false'", "data-id='share'", "title='a hidden class=nav'"):
         tag = "a" if attributes.startswith("href") else "div"
         assert extract_text(f"<article><p>{PARAGRAPH}<{tag} {attributes}>kept</{tag}></p></article>").endswith("links. kept")
-    for attributes in ("hidden", "HIDDEN=''", "title=x hidden", "style='color:red; display: none'", "data-x=1 class=share", "id = 'search'"):
+    for attributes in ("hidden", "HIDDEN=''", "title=x hidden", "style='color:red; display: none'", "data-x=1 class=share", "id = 'comments'"):
         assert extract_text(f"<article><p>{PARAGRAPH}</p><div {attributes}>dropped</div></article>").endswith("links.")
 
 
+def test_tags_end_where_browsers_end_them():
+    for tag in ('<a title="a <b> c">', """<a href="/x"">""", "<a title=don't>", "<a title='\">'>", '<a\n b = ">" c>', "<a =x>", "<a b=/>", '<a b="x"c="y>">'):
+        assert extract_text(f"<article><p>{PARAGRAPH}{tag}kept</a> and more</p></article>").endswith("links. kept and more"), tag
+    # A value that never ends doesn't swallow the page.
+    assert extract_text(f'<article><p>{PARAGRAPH}</p><p title="open>one</p><p>two</p></article>').endswith("links. one two")
+    assert extract_text("a<1, b<<c> d </ e>") == "a<1, b< d"
+
+
+def test_sections_of_an_article_stay_whatever_their_names():
+    for tag, attributes in (("section", "id='related-work'"), ("h2", "id='search'"), ("h2", "class='header'"), ("div", "class='section-header'"), ("div", "class='alert'"),
+                            ("div", "class='footer-notes'")):
+        page = f"<body><div>Menu of ours</div><article><p>{PARAGRAPH}</p><{tag} {attributes}>kept</{tag}></article><div>All rights reserved</div></body>"
+        assert extract_text(page) == " ".join(PARAGRAPH.split()) + " kept", attributes
+
+
+def test_deep_and_unclosed_tags_take_linear_time():
+    n = 100_000
+    started = time.monotonic()
+    for page in ("<div>" * n, "<b><p>" * n, "<div>" * n + "</x>" * n, "<thead>" * n + "<li>" * n, "<a b='" * n, "<i>" * n + "<td>" * n, '<a b="x" ' * n, "<!" * n, "<" * n):
+        extract_text(page + "text")
+    assert time.monotonic() - started < 60
+
+
+def test_density_by_its_formula():
+    rng = random.Random(8)
+
+    def page(depth):
+        tag = rng.choice(["div", "p", "a", "ul", "section"] if depth else ["div"])
+        return f"<{tag}>" + "".join(page(depth + 1) if rng.random() < 0.5 and depth < 6 else "word " * rng.randrange(30) for _ in range(rng.randrange(1, 5))) + f"</{tag}>"
+
+    def count(node):
+        """Characters, tags, characters in links and links below a node."""
+        chars = sum(len("".join(part.split())) for part in node.parts if isinstance(part, str))
+        below = [count(child) for child in node.children]
+        total = [chars + sum(b[0] for b in below), sum(b[1] + 1 for b in below), sum(b[2] for b in below), sum(b[3] for b in below)]
+        return [total[0], total[1], total[0], total[3] + 1] if node.tag == "a" else total
+
+    for _ in range(200):
+        root = parse(page(0))
+        c_body, _, lc_body, _ = count(root)
+        for node in measure(root):
+            c, t, lc, lt = count(node)
+            want = c / max(t, 1)
+            if c and lc_body:
+                ratio = c / max(lc, 1) * max(t, 1) / max(lt, 1)
+                want *= math.log(ratio) / math.log(math.log(c / max(c - lc, 1) * lc + lc_body / c_body * c + math.e)) if ratio > 1 else 0
+            assert math.isclose(node.density, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_odd_pages(spark):
     pages = [None, "", " ", "plain text", "a < b", "<p>cut &am", "<p>open <foot", "<a " * 50_000, "<div>" * 3_000 + "deep", "<p>" + "long " * 200_000]
     rows = [(i, None, p, "x") for i, p in enumerate(pages)] + [(1, "u", "", "x")]
