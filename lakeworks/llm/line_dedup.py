@@ -15,7 +15,9 @@ from lakeworks.session import checkpoint_root, cut_lineage
 from lakeworks.sources.tables import read_table
 
 MIN_WORDS = 50
-PLACES = "array<struct<digest:long,holder:long>>"
+PLACES = "array<struct<digest:long,holder:long,parts:long>>"
+# A passage goes to so many documents from one task; a more common one is sent in several parts.
+SENT_AT_ONCE = 500
 
 
 class Chunk(NamedTuple):
@@ -99,31 +101,32 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     chunks = cut_lineage(docs.filter("doc_id is not null").select("doc_id", F.inline(found("text"))))
     # Materialized, so that the join reads it through a shuffle and Spark can split a very common passage.
-    repeated = cut_lineage(chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other")).filter("holder < other").drop("other"))
+    repeated = cut_lineage(chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"), F.ceil(F.count("*") / SENT_AT_ONCE).alias("parts"))
+                           .filter("holder < other").drop("other"))
 
     @pandas_udf(PLACES)
     def needed(lists: pd.Series) -> pd.Series:
-        kept = (covering([(c["first"], c["last"], c["digest"], c["holder"]) for c in own]) for own in lists)
-        return pd.Series([[{"digest": digest, "holder": holder} for digest, holder in {chunk[2:] for chunk in own}] for own in kept])
+        kept = (covering([(c["first"], c["last"], c["digest"], c["holder"], c["parts"]) for c in own]) for own in lists)
+        return pd.Series([[dict(zip(("digest", "holder", "parts"), place)) for place in {chunk[2:] for chunk in own}] for own in kept])
 
     places = cut_lineage(chunks.join(repeated, "digest").filter("doc_id != holder")
-                         .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "digest", "holder")).alias("own"))
+                         .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "digest", "holder", "parts")).alias("own"))
                          .select("doc_id", F.inline(needed("own"))))
-    asked = places.groupBy(F.col("holder").alias("doc_id")).agg(F.collect_set("digest").alias("digests"))
+    asked = places.groupBy(F.col("holder").alias("doc_id")).agg(F.collect_set(F.struct("digest", "parts")).alias("asked"))
 
     def passages(batches) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, own in zip(batch["text"], batch["digests"]):
-                lines, own = (text or "").split("\n"), set(own)
+            for text, own in zip(batch["text"], batch["asked"]):
+                lines, own = (text or "").split("\n"), {a["digest"]: a["parts"] for a in own}
                 for first, last, digest in cut_chunks(lines, min_words):
                     if digest in own:
-                        own.discard(digest)
-                        rows.append((digest, "\n".join(lines[first:last])))
-            yield pd.DataFrame(rows, columns=["digest", "passage"])
+                        rows.append((digest, own.pop(digest), "\n".join(lines[first:last])))
+            yield pd.DataFrame(rows, columns=["digest", "parts", "passage"])
 
-    firsts = docs.select("doc_id", "text").join(asked, "doc_id").mapInPandas(passages, "digest long, passage string").dropDuplicates(["digest"])
-    sent = places.select("doc_id", "digest").join(firsts, "digest").groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
+    firsts = docs.select("doc_id", "text").join(asked, "doc_id").mapInPandas(passages, "digest long, parts long, passage string").dropDuplicates(["digest"])
+    dealt = firsts.select("digest", "passage", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    sent = places.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")).join(dealt, ["digest", "part"]).groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 
     @pandas_udf("string")
     def cleaned(values: pd.Series, lists: pd.Series) -> pd.Series:

@@ -90,10 +90,14 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """Documents repeated or left out so that each source comes near its target size; columns as in ``docs``.
 
     Rows that repeat an id get equally many copies. Documents without words are taken like the others of their source.
+    Rows come in an order that depends on ids alone, all first copies before all second ones in each task, so that copies
+    of a document lie far apart.
     """
     plan = mixing_plan(document_sizes(docs), **options)
     packed = docs.select("doc_id", "source", F.struct([f"`{c}`" for c in docs.columns]).alias("row"))
-    return with_copies(packed, plan).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    copies = with_copies(packed, plan).filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    place = F.xxhash64("row.doc_id", "copy")
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("copy", "place").select("row.*")
 
 
 def measure_mix(docs: DataFrame, **options) -> DataFrame:

@@ -59,28 +59,33 @@ def fill_sequence(pool: list[Piece], limits: Limits) -> list[Piece]:
 
     The next piece is the one whose needs (tokens, loss-bearing tokens, one segment) have the
     largest dot product with what is left of the limits, each in shares of its limit. When no piece
-    fits whole, the head of the one with the longest fitting head fills the gap.
+    fits whole, the head of the one with the longest fitting head fills the gap. Copies of a document
+    share a sequence only if nothing else would fill it.
     """
     chosen: list[Piece] = []
     needs = np.array([(len(p), p.loss, 1) for p in pool], float).reshape(-1, 3)
     scale = np.array([limits.tokens, limits.loss_tokens, limits.segments], float)
-    left, taken = scale.copy(), np.zeros(len(pool), bool)
+    left, taken, repeated = scale.copy(), np.zeros(len(pool), bool), np.zeros(len(pool), bool)
+    owners = np.array([-1 - i if p.doc_id is None else p.doc_id for i, p in enumerate(pool)])
     while left[0] and left[2] and not taken.all():
-        fits = ~taken & (needs <= left).all(1)
-        if not fits.any():
-            break
-        best = int(np.argmax(np.where(fits, needs @ (left / scale ** 2), -1)))
-        taken[best] = True
-        left -= needs[best]
-        chosen.append(pool[best])
-    rest = [p for p, t in zip(pool, taken) if not t]
-    if left[0] and left[2] and rest:
-        heads = [p.fitting(int(left[0]), int(left[1])) for p in rest]
+        usable = ~taken & ~repeated
+        if not usable.any():
+            usable = ~taken
+        fits = usable & (needs <= left).all(1)
+        if fits.any():
+            best = int(np.argmax(np.where(fits, needs @ (left / scale ** 2), -1)))
+            taken[best] = True
+            repeated |= owners == owners[best]
+            left -= needs[best]
+            chosen.append(pool[best])
+            continue
+        heads = [p.fitting(int(left[0]), int(left[1])) if u else 0 for p, u in zip(pool, usable)]
         best = int(np.argmax(heads))
         if heads[best]:
-            head, tail = rest[best].cut(heads[best])
+            head, pool[best] = pool[best].cut(heads[best])
             chosen.append(head)
-            rest[best] = tail
+        break
+    rest = [p for p, t in zip(pool, taken) if not t]
     pool[:] = rest
     return chosen
 
@@ -109,18 +114,23 @@ def without_padding(sequence: list[Piece], limits: Limits) -> Iterator[list[Piec
 def pack(documents: Iterable[Piece], limits: Limits, pool_size: int = 64) -> Iterator[list[Piece]]:
     """Sequences of pieces that hold every token of ``documents`` once.
 
-    Stretches that fill a sequence alone are cut off first; the remainders are packed from a pool
-    of at most ``pool_size`` pieces, so memory doesn't grow with the number of documents.
+    Stretches that fill a sequence alone are cut off first; the remainders are packed from a pool. A sequence is
+    taken out once the pool holds ``pool_size`` pieces and the tokens of two sequences, so short documents fill sequences too.
+    Memory doesn't grow with the number of documents.
     """
     pool: list[Piece] = []
+    held = 0
     for piece in documents:
         while len(piece) >= limits.tokens and piece.fitting(limits.tokens, limits.loss_tokens) == limits.tokens:
             head, piece = piece.cut(limits.tokens)
             yield [head]
         if len(piece):
             pool.append(piece)
-        while len(pool) >= pool_size:
-            yield from without_padding(fill_sequence(pool, limits), limits)
+            held += len(piece)
+        while len(pool) >= pool_size and held >= 2 * limits.tokens:
+            sequence = fill_sequence(pool, limits)
+            held -= sum(map(len, sequence))
+            yield from without_padding(sequence, limits)
     while pool:
         yield from without_padding(fill_sequence(pool, limits), limits)
 

@@ -71,3 +71,12 @@ def test_chunks_don_t_shift():
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_very_common_passage(spark):
+    rng = random.Random(7)
+    passage = "\n".join(line(rng, 20) for _ in range(4))
+    own = [line(rng, 5) for _ in range(1300)]
+    docs = spark.createDataFrame([(i, f"{text}\n{passage}") for i, text in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert got == {i: f"{text}\n{passage}" if i == 0 else text for i, text in enumerate(own)}

@@ -105,3 +105,16 @@ def test_checksum_matches_little_endian_ids(spark, plain):
     row = pack_documents(docs).selectExpr("sum(length) n", "min(crc32(ids)) c", "count(*) k").first()
     ids = np.array(plain("some words") + [1], "<u4")
     assert row.n == len(ids) and (row.k > 1 or row.c == zlib.crc32(ids.tobytes()))
+
+
+def test_short_documents_fill_sequences(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(["word"] * rng.randrange(4, 40))) for i in range(20_000)], "doc_id long, text string").coalesce(1)
+    lengths = [r[0] for r in pack_documents(docs).groupBy("sequence_id").agg({"length": "sum"}).select("sum(length)").collect()]
+    assert sum(n < 2048 for n in lengths) <= 24 and sum(lengths) > 100 * 2048
+
+
+def test_empty_table_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, "x")], "doc_id long, text string, length int, ids string")
+    assert pack_documents(docs).agg({"length": "sum"}).first()[0] == 3
+    assert pack_documents(docs.limit(0)).count() == 0
