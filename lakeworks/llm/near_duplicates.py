@@ -118,15 +118,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first_of_groups(docs: DataFrame, **options) -> DataFrame:
+def keep_first_of_groups(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Documents without near duplicates: of each group, the row with the smallest id stays.
 
     Of rows that repeat an id, one stays. Rows without an id stay, since none can be told from another.
     """
-    groups = near_duplicate_groups(docs, **options)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    with_id = docs.join(kept, "doc_id").select([f"`{c}`" for c in docs.columns]).dropDuplicates(["doc_id"])
-    return with_id.unionByName(docs.filter("doc_id is null"))
+    groups = near_duplicate_groups(docs, id_col, **options)
+    kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    with_id = docs.join(kept, id_col).select([f"`{c}`" for c in docs.columns]).dropDuplicates([id_col])
+    return with_id.unionByName(docs.filter(F.col(id_col).isNull()))
 
 
 def run_near_duplicates(spark, root: str) -> DataFrame:

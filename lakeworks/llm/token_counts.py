@@ -113,6 +113,30 @@ class CountedText:
     def text(self) -> str:
         return "".join(self.leaves)
 
+    @property
+    def lengths(self) -> dict[str, list[int]]:
+        """The leaves that hold text, as in a column made by :func:`token_tree`."""
+        held = [(len(leaf), self.tree.sums[self.tree.size + i]) for i, leaf in enumerate(self.leaves) if leaf]
+        return {"chars": [chars for chars, _ in held], "tokens": [tokens for _, tokens in held]}
+
+
+def edited(text: str, edits: list[tuple[int, int, str]]) -> str:
+    """``text`` after edits that name positions in it."""
+    for start, end, new in sorted(edits, reverse=True):
+        text = text[:start] + new + text[end:]
+    return text
+
+
+def edited_text(text, edits):
+    """Column form of :func:`edited`. Null texts stay null, and null edits change nothing."""
+
+    @pandas_udf("string")
+    def edit(texts: pd.Series, lists: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None or own is None else edited(t, [(e["start"], e["end"], e["text"] or "") for e in own])
+                          for t, own in zip(texts, lists)], dtype=object)
+
+    return edit(text, edits)
+
 
 def token_tree(text, ranks: str | None = None):
     """Column with the leaves of a text: their lengths in characters and in tokens. Null texts have none."""
@@ -129,23 +153,24 @@ def token_tree(text, ranks: str | None = None):
 
 
 def recount(text, tree, edits, ranks: str | None = None):
-    """Column with a text's token count after ``edits`` and how many characters had to be encoded for it.
+    """Column with a text's token count after ``edits``, how many characters had to be encoded for it, and its new tree.
 
-    ``tree`` comes from :func:`token_tree` on the text before the edits. Null edits change nothing.
+    ``tree`` comes from :func:`token_tree` on the text before the edits, or from an earlier recount. With the new tree
+    and :func:`edited_text`, more edits can follow. Null edits change nothing.
     """
     path = ranks_path(ranks)
 
-    @pandas_udf("n_tokens long, encoded_chars long")
+    @pandas_udf(f"n_tokens long, encoded_chars long, {TREE}")
     def count(texts: pd.Series, trees: pd.DataFrame, lists: pd.Series) -> pd.DataFrame:
         encode, rows = load_encoding(path).encode_ordinary, []
         for value, chars, tokens, own in zip(texts, trees["chars"], trees["tokens"], lists):
             if own is None or not len(own):
-                rows.append((int(sum(tokens)), 0))
+                rows.append((int(sum(tokens)), 0, chars, tokens))
                 continue
             counted = CountedText(value or "", list(map(int, chars)), list(map(int, tokens)), encode)
             counted.apply([(e["start"], e["end"], e["text"] or "") for e in own])
-            rows.append((counted.tree.total(), counted.encoded_chars))
-        return pd.DataFrame(rows, columns=["n_tokens", "encoded_chars"])
+            rows.append((counted.tree.total(), counted.encoded_chars, *counted.lengths.values()))
+        return pd.DataFrame(rows, columns=["n_tokens", "encoded_chars", "chars", "tokens"])
 
     return count(text, tree, edits)
 

@@ -6,10 +6,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeworks.llm.packing import Limits, pack_documents
-from lakeworks.llm.token_counts import CountedText, count_tokens, cut_leaves
+from lakeworks.llm.token_counts import CountedText, count_tokens, cut_leaves, edited, edited_text, recount, token_tree
 from lakeworks.llm.tokens import load_encoding, ranks_path
 
 
@@ -85,8 +86,24 @@ def test_counts_follow_random_edits(plain):
             want = text
             for a, b, new in sorted(edits, reverse=True):
                 want = want[:a] + new + want[b:]
-            assert counted.text == want
-            assert counted.tree.total() == len(plain(want))
+            assert counted.text == want == edited(text, edits)
+            assert counted.tree.total() == len(plain(want)) == sum(counted.lengths["tokens"])
+
+
+def test_rounds_of_edits(spark, plain):
+    long = " ".join(f"word{i}" for i in range(3000))
+    rounds = [[(5, 9, "new words"), (20, 20, " and")], [(0, 1, ""), (2000, 2600, "x")], None, [(4, 5, "\n\n")]]
+    kind = "array<struct<start:int,end:int,text:string>>"
+    frame = spark.createDataFrame([(long, *rounds), (None, *[None] * 4), ("", *[[(0, 0, "a b")], None, [(1, 1, "c")], []])],
+                                  "text string, " + ", ".join(f"e{i} {kind}" for i in range(4)))
+    frame = frame.withColumn("tree", token_tree(F.col("text")))
+    for i in range(4):
+        frame = frame.withColumn("after", recount(F.col("text"), F.col("tree"), F.col(f"e{i}"))).withColumn("text", edited_text(F.col("text"), F.col(f"e{i}")))
+        frame = frame.withColumn("tree", F.struct("after.chars", "after.tokens")).withColumn(f"n{i}", F.col("after.n_tokens")).withColumn(f"cost{i}", F.col("after.encoded_chars"))
+        got = frame.select("text", f"n{i}", f"cost{i}").collect()
+        assert [r[1] for r in got] == [len(plain(r.text or "")) for r in got]
+        assert got[0][2] < 3000
+    assert got[0].text.startswith("ord0\n\n" + "ew words") and got[2].text == "ac b"
 
 
 def test_counts_of_documents(spark, plain):
