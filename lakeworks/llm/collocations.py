@@ -22,6 +22,7 @@ _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcd
 SHARD_WORDS, SORTED_AT_ONCE = 4_000_000, 300_000
 # The set of candidates is a bitmap of 2^26 bits (8 MB), however many candidates there are.
 SLOT_BITS = 26
+KNOWN_WORDS = 3
 PAGE_BYTES = 4096  # size of one value of bitmap_construct_agg
 SALTS = 64
 
@@ -71,12 +72,12 @@ def count_phrases(ids: np.ndarray, max_words: int, wanted: Callable[[int, np.nda
 
 
 def phrase_hashes(ids: np.ndarray, places: np.ndarray, length: int, word_hashes: np.ndarray, lang: str) -> np.ndarray:
-    """A hash of each phrase's language and words."""
+    """A hash of 32 bits of each phrase's language and words: short to send, and phrases that share one are only counted together."""
     mixed = np.full(len(places), xxhash.xxh3_64_intdigest(lang, seed=length), np.uint64)
     for offset in range(length):
         mixed = (mixed ^ word_hashes[ids[places + offset]]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return mixed.view(np.int64)
+    return (mixed >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 class PhraseSet:
@@ -87,7 +88,7 @@ class PhraseSet:
 
     def add(self, hashes: DataFrame) -> None:
         """Put in every ``hash``; what comes to the driver is at most the bitmap's size."""
-        number = F.shiftrightunsigned("hash", 64 - self.bits) + 1  # bitmap functions count from 1
+        number = F.shiftrightunsigned("hash", 32 - self.bits).cast("long") + 1  # bitmap functions count from 1
         pages = hashes.groupBy(F.bitmap_bucket_number(number).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
         for row in pages.collect():
             start = (row.page - 1) * PAGE_BYTES
@@ -95,8 +96,8 @@ class PhraseSet:
             self.bitmap[start:start + len(page)] |= page
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slots = hashes.view(np.uint64) >> np.uint64(64 - self.bits)
-        return (self.bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        slots = hashes.view(np.uint32) >> np.uint32(32 - self.bits)
+        return (self.bitmap[slots >> np.uint32(3)] >> (slots & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
 
 
 class Shard:
@@ -130,7 +131,7 @@ def shards(batches, shard_words: int) -> Iterator[Shard]:
 
 
 def hashed_counts(texts: DataFrame, length: int, known: Broadcast, shard_words: int) -> DataFrame:
-    """How often phrases of ``length`` words occur, by ``lang`` and ``hash``, if all shorter phrases in them are known."""
+    """``lang``, ``hash`` and ``count`` of the phrases of ``length`` words in each shard, if all shorter phrases in them are known."""
     def count(batches) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
             ids, words = shard.contents()
@@ -140,13 +141,15 @@ def hashed_counts(texts: DataFrame, length: int, known: Broadcast, shard_words:
 
             for size, places, counts in count_phrases(ids, length, wanted):
                 if size == length:
-                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(shard.lang, len(places)), "hash": phrase_hashes(ids, places, size, words, shard.lang), "count": counts})
+                    hashes = phrase_hashes(ids, places, size, words, shard.lang)
+                    order = np.argsort(hashes)  # sorted numbers compress better
+                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(shard.lang, len(places)), "hash": hashes[order], "count": counts[order].astype(np.int32)})
 
-    return texts.mapInArrow(count, "lang string, hash long, count long").groupBy("lang", "hash").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "lang string, hash int, count int")
 
 
-def locally_frequent(texts: DataFrame, min_count: int, max_words: int, known: Broadcast, shard_words: int) -> DataFrame:
-    """Hashes of the phrases of three words or more that are frequent in some shard, if all pairs in them are known.
+def locally_frequent(texts: DataFrame, min_count: int, max_words: int, known: Broadcast, known_words: int, shard_words: int) -> DataFrame:
+    """Hashes of the phrases of over ``known_words`` words that are frequent in some shard, if all shorter ones in them are known.
 
     The local support is ``min_count`` times the shard's share of its language's words. A phrase below it in
     every shard is below ``min_count`` in all of them together, so no frequent phrase is missed.
@@ -157,13 +160,13 @@ def locally_frequent(texts: DataFrame, min_count: int, max_words: int, known: Br
             support = min_count * shard.words / shard.total * (1 - 1e-12)  # rounding must not lift it above a whole number
 
             def wanted(length, places, counts):
-                return counts >= support if length > 2 else known.value.holds(phrase_hashes(ids, places, length, words, shard.lang))
+                return counts >= support if length > known_words else known.value.holds(phrase_hashes(ids, places, length, words, shard.lang))
 
             for length, places, _ in count_phrases(ids, max_words, wanted):
-                if length > 2:
+                if length > known_words:
                     yield pa.RecordBatch.from_pydict({"hash": phrase_hashes(ids, places, length, words, shard.lang)})
 
-    return texts.mapInArrow(mine, "hash long")
+    return texts.mapInArrow(mine, "hash int")
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
@@ -177,21 +180,22 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     counts are added up. A phrase that shares its bit with a candidate is counted like one and fails the support.
 
     Copies of a text often lie in one shard, and the more shards there are, the fewer copies make all their phrases
-    frequent there. So words and pairs, the bulk of all phrases, are counted over all shards first, and only phrases made of
-    frequent pairs are mined. That keeps the candidates few at any number of shards.
+    frequent there. So phrases of up to ``KNOWN_WORDS`` words, the bulk of all, are counted over all shards first, length by length, and
+    only phrases made of frequent ones are mined. That keeps the candidates few at any number of shards.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     candidates, frequent = PhraseSet(slot_bits), F.col("count") >= min_count
-    words = cut_lineage(hashed_counts(texts, 1, spark.sparkContext.broadcast(candidates), shard_words))
+    words = cut_lineage(hashed_counts(texts, 1, spark.sparkContext.broadcast(candidates), shard_words).groupBy("lang", "hash").agg(F.sum("count").alias("count")))
     totals = cut_lineage(words.groupBy("lang").agg(F.sum("count").alias("total")))
     candidates.add(words.filter(frequent))
-    if max_words > 1:
-        candidates.add(hashed_counts(texts, 2, spark.sparkContext.broadcast(candidates), shard_words).filter(frequent))
-    sized = texts.join(bounded_broadcast(totals), "lang").select("lang", "total", "text")
-    if max_words > 2:
-        candidates.add(locally_frequent(sized, min_count, max_words, spark.sparkContext.broadcast(candidates), shard_words))
+    for length in range(2, min(KNOWN_WORDS, max_words) + 1):
+        counted = hashed_counts(texts, length, spark.sparkContext.broadcast(candidates), shard_words).select("hash", "count")
+        candidates.add(counted.groupBy("hash").agg(F.sum("count").alias("count")).filter(frequent))
+    if max_words > KNOWN_WORDS:
+        sized = texts.join(bounded_broadcast(totals), "lang").select("lang", "total", "text")
+        candidates.add(locally_frequent(sized, min_count, max_words, spark.sparkContext.broadcast(candidates), KNOWN_WORDS, shard_words))
     known = spark.sparkContext.broadcast(candidates)
 
     def count(batches) -> Iterator[pa.RecordBatch]:
