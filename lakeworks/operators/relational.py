@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.session import is_small
+
 Keys = str | Sequence[str]
 
 
@@ -24,7 +26,7 @@ def enrich(fact: DataFrame, dim: DataFrame, on: str, how: str = "left", max_rows
            salts: int = 64, salt_by: Sequence[str] | None = None) -> DataFrame:
     """Join a dimension onto a fact table: broadcast when the dimension is provably small, else a
     salted shuffle join, so hot keys of the fact table never land in one task."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    if is_small(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     return salted_join(fact, dim, on, salts=salts, salt_by=salt_by, how=how)
 
@@ -134,10 +136,3 @@ def melt(df: DataFrame, ids: Keys, values: Sequence[str], var: str = "metric", v
     """Wide to long: one row per id and value column, nulls kept."""
     cast = df.select(*_keys(ids), *[F.col(v).cast(value_type).alias(v) for v in values])
     return cast.unpivot(_keys(ids), list(values), var, val)
-
-
-def rebalance(df: DataFrame, n: int, keys: Sequence[str] = (), shuffle: bool = True) -> DataFrame:
-    """Change the partition count: hash repartition (optionally by keys) or a shuffle-free coalesce."""
-    if not shuffle:
-        return df.coalesce(n)
-    return df.repartition(n, *keys) if keys else df.repartition(n)

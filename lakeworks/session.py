@@ -60,15 +60,12 @@ _FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "
                 "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Broadcast ``dim`` only when it provably holds at most ``max_rows`` rows and about
-    ``max_bytes`` of data.
+def is_small(dim: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> bool:
+    """Whether ``dim`` provably holds at most ``max_rows`` rows and about ``max_bytes`` of data.
 
     The check reads at most ``max_rows + 1`` rows in one bounded pass and measures
     them (text and binary by their byte length, other values by their fixed width),
-    so it stays cheap however large the side turns out to be. Beyond either bound the
-    side is returned unchanged and Spark plans a shuffle join (adaptive execution can
-    still switch to a broadcast from runtime statistics).
+    so it stays cheap however large the table turns out to be.
     """
     widths = []
     for field in dim.schema.fields:
@@ -82,9 +79,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000, max_bytes: int
     row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
     probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
                                          F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).collect()[0]
-    if probe["n"] <= max_rows and probe["bytes"] <= max_bytes:
-        return F.broadcast(dim)
-    return dim
+    return probe["n"] <= max_rows and probe["bytes"] <= max_bytes
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Broadcast ``dim`` only when it is small, see :func:`is_small`.
+
+    Otherwise it is returned unchanged and Spark plans a shuffle join (adaptive execution can
+    still switch to a broadcast from runtime statistics).
+    """
+    return F.broadcast(dim) if is_small(dim, max_rows, max_bytes) else dim
 
 
 def ship_with_tasks(module_name: str) -> None:
