@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeworks.functions.text import split_words
-from lakeworks.session import ship_with_tasks
+from lakeworks.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -99,60 +99,109 @@ def valid_vectors(df: DataFrame, vec_col: str, dim: int) -> Column:
     return v.isNotNull() & (F.size(v) == dim) & ~F.exists(v, lambda x: x.isNull()) & (sq > 0) & (sq < float("inf"))
 
 
-def _block_top_k(k: int):
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_role"] == "q"]
-        c = pdf[pdf["_role"] == "c"]
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": pd.Series([], "int64"), "vec_id": pd.Series([], "int64"),
-                                 "score": pd.Series([], "float64")})
-        qv = np.stack(q["_v"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
-        cv = np.stack(c["_v"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
-        qv /= np.linalg.norm(qv, axis=1, keepdims=True)
-        cv /= np.linalg.norm(cv, axis=1, keepdims=True)
-        qi, ci = q["_id"].to_numpy(), c["_id"].to_numpy()
-        sims = qv @ cv.T
-        sims[qi[:, None] == ci[None, :]] = -np.inf
-        out_q, out_c, out_s = [], [], []
-        kk = min(k, len(ci))
-        for row, qid in enumerate(qi):
-            s = sims[row]
-            kth = np.partition(s, len(s) - kk)[len(s) - kk]
-            cand = np.nonzero(s >= kth)[0]
-            cand = cand[np.isfinite(s[cand])]
-            order = cand[np.lexsort((ci[cand], -s[cand]))][:kk]
-            out_q.extend([qid] * len(order))
-            out_c.extend(ci[order].tolist())
-            out_s.extend(s[order].tolist())
-        return pd.DataFrame({"query_id": np.asarray(out_q, dtype="int64"),
-                             "vec_id": np.asarray(out_c, dtype="int64"), "score": np.asarray(out_s, dtype="float64")})
-    return score
+def _unit_rows(vectors: pd.Series) -> np.ndarray:
+    rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, similar: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+    """(query id, vector id, similarity) of each query's ``k`` most similar vectors but itself, ties to the smaller id."""
+    similar[query_ids[:, None] == ids[None, :]] = -np.inf
+    found, k = [], min(k, len(ids))
+    for query, row in zip(query_ids.tolist(), similar):
+        near = np.nonzero((row >= np.partition(row, len(row) - k)[len(row) - k]) & np.isfinite(row))[0]
+        found += [(query, int(ids[i]), float(row[i])) for i in near[np.lexsort((ids[near], -row[near]))][:k]]
+    return found
+
+
+def _angle(cosine: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1.0, 1.0))
+
+
+def group_vectors(valid: DataFrame, block_rows: int, max_centres: int = 1024) -> tuple[DataFrame, np.ndarray]:
+    """Vectors (``_g``, ``_id``, ``_v``) with their group ``_c`` and block ``_p`` in it, and the groups' centres.
+
+    Centres are vectors drawn by a hash of their ids, at most ``max_centres``. Each label uses as many of them as it
+    fills blocks, and a vector joins the centre nearest to it. Groups beyond ``block_rows`` are cut into blocks.
+    ``_radius`` is the largest angle between a centre and its group.
+    """
+    drawn = valid.orderBy(F.xxhash64("_id"), "_id").limit(max_centres).select("_v").toPandas()
+    centres = _unit_rows(drawn["_v"]) if len(drawn) else np.empty((0, 0))
+
+    @F.pandas_udf("struct<_c:int,_angle:double>")
+    def nearest(vectors: pd.Series, usable: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"_c": np.zeros(len(vectors), "int32"), "_angle": np.pi})
+        for count in usable[usable > 1].unique():
+            at = (usable == count).to_numpy()
+            similar = _unit_rows(vectors[at]) @ centres[:count].T
+            out.loc[at, "_c"] = similar.argmax(axis=1).astype("int32")
+            out.loc[at, "_angle"] = _angle(similar.max(axis=1))
+        return out
+
+    sizes = valid.groupBy("_g").agg(F.least(F.ceil(F.count("*") / block_rows), F.lit(max_centres)).cast("int").alias("_usable"))
+    near = cut_lineage(valid.join(sizes, "_g").withColumn("_near", nearest("_v", "_usable")).select("_g", "_id", "_v", "_usable", "_near.*"))
+    groups = near.groupBy("_g", "_c").agg(F.max("_angle").alias("_radius"), F.ceil(F.count("*") / block_rows).cast("int").alias("_parts"))
+    return near.drop("_angle").join(groups, ["_g", "_c"]).withColumn("_p", F.pmod(F.xxhash64("_id"), "_parts").cast("int")), centres
+
+
+def search_own_blocks(blocks: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
+    """Per block, its vectors' best neighbours in it (``found``) and how near other groups must come to hold better ones.
+
+    ``reach[c]`` is the smallest radius with which the group around centre ``c`` can hold a vector at least as similar
+    to one of the block's as that one's k-th best so far.
+    """
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        vectors, ids = _unit_rows(block["_v"]), block["_id"].to_numpy()
+        found = _best(ids, ids, vectors @ vectors.T, k)
+        scores: dict[int, list[float]] = {}
+        for query, _, score in found:
+            scores.setdefault(query, []).append(score)
+        worst = np.array([min(own) if len(own := scores.get(i, [])) >= k else -1.0 for i in ids.tolist()])
+        usable = int(block["_usable"].iloc[0])
+        reach = (_angle(vectors @ centres[:usable].T) - _angle(worst)[:, None]).min(axis=0) if usable > 1 else np.empty(0)
+        return pd.DataFrame({"_g": block["_g"].iloc[:1], "_c": block["_c"].iloc[:1], "_p": block["_p"].iloc[:1]}).assign(
+            found=[[dict(zip(("query_id", "vec_id", "score"), row)) for row in found]], reach=[reach.tolist()])
+
+    label = blocks.schema["_g"].dataType.simpleString()
+    return blocks.groupBy("_g", "_c", "_p").applyInPandas(
+        search, f"_g {label}, _c int, _p int, found array<struct<query_id:long,vec_id:long,score:double>>, reach array<double>")
+
+
+def blocks_to_search(blocks: DataFrame, own: DataFrame) -> DataFrame:
+    """Pairs of a block (``_c``, ``_p``) and another (``_oc``, ``_op``) that may hold better neighbours for it."""
+    groups = blocks.groupBy("_g", F.col("_c").alias("_oc")).agg(F.first("_radius").alias("_radius"), F.first("_parts").alias("_parts"))
+    wanted = own.select("_g", "_c", "_p", F.posexplode("reach").alias("_oc", "_reach")).join(groups, ["_g", "_oc"])
+    near = wanted.filter(F.col("_radius") >= F.col("_reach") - 1e-6)  # angles are rounded
+    return near.select("_g", "_c", "_p", "_oc", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_op")).filter("_c != _oc or _p != _op")
 
 
 def retrieve_top_k(vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding",
                    acl_col: str = "label", dim: int = 64, block_rows: int = 2048) -> DataFrame:
     """Exact top-k cosine neighbours of every valid vector among the vectors it may see.
 
-    Access control comes first: candidates share the query's ``acl_col`` value,
-    the query itself excluded. Each ACL group is cut into blocks of about
-    ``block_rows`` vectors; every (query block, candidate block) pair is scored in
-    one bounded task that keeps only its top ``k`` per query, and a final top-k
-    merges the per-block winners. Ties go to the smaller id.
+    Access control comes first: candidates share the query's ``acl_col`` value, the query itself excluded.
+    Similar vectors of a label are grouped around centres, in blocks of about ``block_rows``. Each block is searched
+    for neighbours in itself, then in those other blocks whose best possible similarity is high enough; all others
+    are skipped without loss. Each pair of blocks is one bounded task. Ties go to the smaller id.
     """
-    valid = vectors.filter(valid_vectors(vectors, vec_col, dim)).select(
+    valid = vectors.filter(valid_vectors(vectors, vec_col, dim) & F.col(acl_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(vec_col).alias("_v"), F.col(acl_col).alias("_g"))
-    sizes = valid.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nb"))
-    blocked = valid.join(sizes, "_g").withColumn("_b", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("_nb") - 1)
-    as_query = blocked.select("_g", F.col("_b").alias("_qb"), F.explode(every).alias("_cb"), "_id", "_v",
-                              F.lit("q").alias("_role"))
-    as_cand = blocked.select("_g", F.explode(every).alias("_qb"), F.col("_b").alias("_cb"), "_id", "_v",
-                             F.lit("c").alias("_role"))
-    partial = as_query.unionByName(as_cand).groupBy("_g", "_qb", "_cb").applyInPandas(
-        _block_top_k(k), "query_id long, vec_id long, score double")
+    blocks, centres = group_vectors(valid, block_rows)
+    own = cut_lineage(search_own_blocks(blocks, centres, k))
+    pairs = blocks_to_search(blocks, own)
+
+    def search(pair: pd.DataFrame) -> pd.DataFrame:
+        asking, held = pair[pair["_asks"]], pair[~pair["_asks"]]
+        found = _best(asking["_id"].to_numpy(), held["_id"].to_numpy(), _unit_rows(asking["_v"]) @ _unit_rows(held["_v"]).T, k)
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+    rows, keys = blocks.select("_g", "_c", "_p", "_id", "_v"), ["_g", "_c", "_p", "_oc", "_op"]
+    asking = rows.join(pairs, ["_g", "_c", "_p"]).select(*keys, "_id", "_v", F.lit(True).alias("_asks"))
+    held = rows.withColumnsRenamed({"_c": "_oc", "_p": "_op"}).join(pairs, ["_g", "_oc", "_op"]).select(*keys, "_id", "_v", F.lit(False).alias("_asks"))
+    others = asking.unionByName(held).groupBy(*keys).applyInPandas(search, "query_id long, vec_id long, score double")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
-    ranked = partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ranked = own.select(F.inline("found")).unionByName(others).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def content_hash(text: Column) -> Column:

@@ -8,6 +8,7 @@ replicating only the hot keys' rows of the small side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -56,16 +57,19 @@ def join_with_indicator(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys that may hold at least ``min_share`` of the rows, found in one pass.
+def key_shares(df: DataFrame, key: str, min_share: float = 0.01) -> dict:
+    """The keys holding at least ``min_share`` of the rows, each with its share.
 
-    Uses Spark's frequent-items sketch, which returns every key above the share
-    (plus possibly a few below it, which only get salted needlessly). At most
-    about ``1 / min_share`` keys come back, so the collected list is bounded
-    whatever the size of ``df``.
+    A frequent-items sketch names the candidates, and a second pass counts them. At most ``1 / min_share`` keys come
+    back, whatever the size of ``df``.
     """
     found = df.select(key).stat.freqItems([key], support=min_share).collect()
-    return [k for k in (found[0][0] if found else []) if k is not None]
+    candidates = [k for k in (found[0][0] if found else []) if k is not None]
+    if not candidates:
+        return {}
+    counts = df.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("key")).count().collect()
+    total = sum(n for _, n in counts)
+    return {k: n / total for k, n in counts if k is not None and n >= min_share * total}
 
 
 def salted_join(
@@ -73,32 +77,25 @@ def salted_join(
     dim: DataFrame,
     on: str,
     salts: int = 64,
-    hot: Sequence | None = None,
     salt_by: Sequence[str] | None = None,
     how: str = "inner",
-    min_share: float = 0.01,
+    min_share: float | None = None,
 ) -> DataFrame:
-    """Equi-join that spreads hot keys of ``fact`` over ``salts`` tasks.
+    """Equi-join that keeps tasks near an even share of ``fact``, however its keys are spread.
 
-    Rows of hot keys get a salt from a hash of ``salt_by`` (default: all fact
-    columns), and only the hot keys' rows of ``dim`` are replicated once per salt.
-    Every fact row still meets each matching dim row exactly once, so the result
-    equals the plain join whatever the salt count.
+    ``salts`` is the number of even shares. A key that holds ``min_share`` of the rows or more (default: one even share)
+    is spread over as many salts as it fills shares, by a hash of ``salt_by`` (default: all fact columns), and its
+    ``dim`` rows are repeated that often. Every fact row still meets each matching dim row exactly once, so the
+    result equals the plain join whatever the salt count.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = list(hot) if hot is not None else hot_keys(fact, on, min_share)
-    if not hot:
+    spread = {k: math.ceil(share * salts) for k, share in key_shares(fact, on, min_share or 1 / salts).items()}
+    if not spread:
         return fact.join(dim, on, how)
-    is_hot = F.col(on).isin(hot)
-    salt_cols = list(salt_by) if salt_by else fact.columns
-    fact_s = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0))
-    )
-    dim_s = dim.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
+    own_salts = F.coalesce(F.create_map(*[F.lit(x) for pair in spread.items() for x in pair])[F.col(on)], F.lit(1))
+    fact_s = fact.withColumn("_salt", F.pmod(F.xxhash64(*(salt_by or fact.columns)), own_salts).cast("int"))
+    dim_s = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     return fact_s.join(dim_s, [on, "_salt"], how).drop("_salt")
 
 

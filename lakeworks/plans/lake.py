@@ -112,7 +112,10 @@ def run_table_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_table_statistics_approx(spark: SparkSession, root: str) -> DataFrame:
-    return tm.table_statistics(read_table(spark, root, "power_readings"), approx_rsd=0.02)
+    """Statistics of all readings, merged from those of each arrival day."""
+    readings, path = read_table(spark, root, "power_readings"), workspace(spark, "daily_statistics")
+    tm.update_daily_statistics(readings, "received_at", path)
+    return tm.merge_daily_statistics(spark.read.parquet(path), readings.columns)
 
 
 def run_land_api_pages(spark: SparkSession, root: str, batch_id: str = "batch-0001",

@@ -124,7 +124,7 @@ def enrich_readings(readings: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def readings_join_skewed(readings: DataFrame, assets: DataFrame, salts: int = 64) -> DataFrame:
-    """Inner join of readings to assets with hot assets spread over ``salts`` tasks."""
+    """Inner join of readings to assets in tasks of about a ``salts``-th of them, hot assets spread over several."""
     dim = assets.select("asset_id", *ASSET_ATTRIBUTES)
     joined = salted_join(readings.select(*READING_COLUMNS), dim, "asset_id", salts=salts,
                          salt_by=["reading_id", "received_at"])

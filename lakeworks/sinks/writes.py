@@ -67,15 +67,14 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int |
 
 
 def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> str:
-    """Rewrite the Parquet files under ``src`` into about ``total / target`` files at ``dst``.
+    """Rewrite the Parquet files under ``src`` at ``dst``, each new file from ``target_bytes`` to twice as many bytes of old ones.
 
-    The total size comes from a file listing (the ``binaryFile`` source with its
-    content column pruned, so no data is read for it); ``src`` is never modified.
+    Spark's file scan packs small files into one task by size, and each task writes one file, so no row is shuffled.
+    The limits hold in a session of their own and leave the caller's as they were. ``src`` is never modified.
     """
-    df = spark.read.parquet(src)
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
-        .option("recursiveFileLookup", "true").load(src)
-    total = listing.agg(F.sum("length")).collect()[0][0] or 0
-    n = max(1, int(total // target_bytes))
-    df.repartition(n).write.mode("errorifexists").parquet(dst)
+    packing = spark.newSession()
+    for name, value in {"maxPartitionBytes": 2 * target_bytes, "openCostInBytes": 0, "minPartitionNum": 1}.items():
+        packing.conf.set(f"spark.sql.files.{name}", str(value))
+    packing.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    packing.read.parquet(src).write.mode("errorifexists").parquet(dst)
     return dst

@@ -66,3 +66,18 @@ def test_finetune_lines(spark):
     lines = c.finetune_lines(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
     assert [(r.conv_id, r.n_turns, json.loads(r.line)) for r in lines] == [
         (1, 2, {"messages": [{"role": "user", "content": "made-up question é"}, {"role": "assistant", "content": 'quote " and \n'}]})]
+
+
+def test_distant_groups_are_skipped(spark):
+    """Vectors in clusters: same neighbours as brute force, from a small share of the block pairs."""
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(12, 8)) * 10
+    rows = [(i, [float(x) for x in (middles[i % 12] + rng.normal(size=8) * 0.2).astype(np.float32)], "all") for i in range(1200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")
+    got = {(r.query_id, r.rank): (r.vec_id, round(r.score, 9)) for r in c.retrieve_top_k(vectors, k=5, dim=8, block_rows=40).collect()}
+    want = nearest(rows, 5)
+    assert got.keys() == want.keys() and all(abs(got[key][1] - want[key][1]) < 1e-8 for key in want)
+    blocks, centres = c.group_vectors(vectors.selectExpr("vec_id AS _id", "embedding AS _v", "label AS _g"), 40)
+    searched = c.blocks_to_search(blocks, c.search_own_blocks(blocks, centres, 5)).count()
+    count = blocks.select("_c", "_p").distinct().count()
+    assert searched < 0.3 * count * (count - 1)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.relational import salted_aggregate, salted_join
+from lakeworks.operators.relational import key_shares, salted_aggregate, salted_join
 from lakeworks.operators.windows import carry_forward, neighbour_values, sessionize, time_bucket
 from lakeworks.plans.quality_checks import flag_invalid_logs
 
@@ -140,3 +140,12 @@ def test_format_literals_guard_keeps_parse_results(spark):
     both = df.select(plain.alias("a"), parse_timestamp("t").alias("b"))
     assert both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
     assert both.filter(F.col("a").isNotNull()).count() >= 8
+
+
+def test_keys_get_salts_by_their_share(spark):
+    fact = spark.range(1000).selectExpr("id", "CASE WHEN id < 500 THEN 'half' WHEN id < 600 THEN 'tenth' ELSE concat('k', id) END AS key")
+    shares = key_shares(fact, "key", 0.05)
+    assert shares == {"half": 0.5, "tenth": 0.1}
+    dim = fact.select("key").distinct().withColumn("n", F.length("key"))
+    joined = salted_join(fact, dim, "key", salts=20)
+    assert _rows(joined.select("id", "key", "n")) == _rows(fact.join(dim, "key").select("id", "key", "n"))

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from lakeworks.session import workspace
-from lakeworks.sinks.maintenance import merge_upsert, snapshot_as_of, update_delete
-from lakeworks.sinks.writes import land_ndjson, write_partitioned
+from lakeworks.sinks.maintenance import merge_daily_statistics, merge_upsert, snapshot_as_of, table_statistics, update_daily_statistics, update_delete
+from lakeworks.sinks.writes import compact_files, land_ndjson, write_partitioned
 
 
 def test_dynamic_overwrite_replaces_only_written_dates(spark):
@@ -82,3 +82,30 @@ def test_discovered_table_skips_files_and_gains_columns(spark, tmp_path):
     spark.range(2).selectExpr("id", "'new' as note", "2 as p").write.mode("append").partitionBy("p").parquet(root)
     again = discover_table(spark, root, "found_ids", "part-*")
     assert again.count() == 8 and again.filter("note = 'new' and p = 2").count() == 2
+
+
+def test_small_files_are_packed_without_a_shuffle(spark, tmp_path):
+    src, dst, size = str(tmp_path / "small"), str(tmp_path / "packed"), lambda folder: [f.stat().st_size for f in folder.glob("*.parquet")]
+    spark.range(200_000).selectExpr("id", "sha2(cast(id AS string), 256) AS text").repartition(60).write.parquet(src)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    compact_files(spark, src, dst, target_bytes=2_000_000)
+    packed = sorted(size(tmp_path / "packed"))
+    assert len(size(tmp_path / "small")) == 60 and 3 <= len(packed) <= 8
+    assert packed[1] >= 1_000_000 and packed[-1] <= 4_500_000
+    assert spark.read.parquet(dst).exceptAll(spark.read.parquet(src)).count() == 0 and spark.read.parquet(dst).count() == 200_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_new_days_update_statistics_without_old_rows(spark, tmp_path):
+    rows = spark.range(6000).selectExpr("timestamp'2026-01-01 06:00:00' + make_interval(0, 0, 0, CAST(id DIV 1500 AS INT)) AS arrived",
+                                        "id % 700 AS device", "IF(id % 10 = 0, NULL, id % 7 / 2D) AS value")
+    path, third = str(tmp_path / "daily"), F.to_date(F.lit("2026-01-03"))
+    update_daily_statistics(rows.filter(F.col("arrived") < third).unionByName(rows.filter(F.to_date("arrived") == third).limit(10)), "arrived", path)
+    # Rows of earlier days are gone by now, so only the stored sketches can count them.
+    update_daily_statistics(rows.filter(F.col("arrived") >= third), "arrived", path)
+    update_daily_statistics(rows.filter(F.col("arrived") >= third), "arrived", path)
+    merged = {r.column_name: r for r in merge_daily_statistics(spark.read.parquet(path), rows.columns).collect()}
+    for exact in table_statistics(rows).collect():
+        got = merged[exact.column_name]
+        assert (got.row_count, got.null_count, got.min_value, got.max_value) == (exact.row_count, exact.null_count, exact.min_value, exact.max_value)
+        assert abs(got.approx_distinct - exact.distinct_count) <= 0.05 * exact.distinct_count
