@@ -232,12 +232,33 @@ def empty_index(spark) -> DataFrame:
     return spark.createDataFrame([], "doc_id bigint, content_hash string, chunk_index int, embedding array<float>")
 
 
-def finetune_lines(turns: DataFrame, key: str = "conv_id") -> DataFrame:
-    """One compact JSON line per conversation: {"messages":[{"role":..,"content":..},...]} ordered by
-    (turn, role, text); rows with null role or text are skipped."""
+def ordered_messages(turns: DataFrame, key: str, *more: str) -> DataFrame:
+    """One row per conversation with its ``messages`` (turn, role, text and ``more``) by turn, role and text.
+
+    Rows with null role or text are skipped.
+    """
     kept = turns.filter(F.col("role").isNotNull() & F.col("text").isNotNull())
-    grouped = kept.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("_t"))
-    msgs = F.transform(F.col("_t"), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("content")))
-    return grouped.select(key, F.to_json(F.struct(msgs.alias("messages"))).alias("line"),
-                          F.size("_t").cast("int").alias("n_turns"))
+    return kept.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", *more))).alias("messages"))
+
+
+def chat_line(messages: Column | str, content: str = "text") -> Column:
+    """Compact JSON of a conversation: {"messages":[{"role":..,"content":..},...]}."""
+    said = F.transform(messages, lambda m: F.struct(m["role"].alias("role"), m[content].alias("content")))
+    return F.to_json(F.struct(said.alias("messages")))
+
 
+def finetune_lines(turns: DataFrame, key: str = "conv_id") -> DataFrame:
+    """One line of JSON per conversation, with its number of messages."""
+    return ordered_messages(turns, key).select(key, chat_line("messages").alias("line"), F.size("messages").cast("int").alias("n_turns"))
+
+
+def distinct_conversations(turns: DataFrame, key: str = "conv_id", content: str = "text") -> DataFrame:
+    """Lines of JSON with ``content`` as the messages' text, one for each group of conversations that repeat each other.
+
+    Such conversations have the same roles and, but for case and white space, the same contents in the same order. The lowest id
+    stays. Groups are found by digests, so no text is compared with another.
+    """
+    grouped = ordered_messages(turns.withColumn("_digest", normalized_text_digest(F.col(content))), key, *{content, "_digest"} - {"text"})
+    same = F.sha2(F.to_json(F.transform("messages", lambda m: F.struct(m["role"], m["_digest"]))), 256)
+    return grouped.select(key, chat_line("messages", content).alias("line"), same.alias("_same")).groupBy("_same").agg(
+        F.min_by(F.struct(key, "line"), key).alias("first")).select("first.*")

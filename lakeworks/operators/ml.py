@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,28 @@ def fit_linear_model(df: DataFrame, features: Sequence[str], label: str) -> Pipe
     return Pipeline(stages=[assembler, lr]).fit(df)
 
 
+def fit_risk_model(df: DataFrame, features: Sequence[str], label: str, penalty: float = 0.005) -> PipelineModel:
+    """Logistic regression with intercept: mean log loss plus ``penalty`` times the sum of squared weights.
+
+    Weights are those of features divided by their standard deviation; constant features get none. Executors sum the
+    gradients, and the driver holds one weight per feature.
+    """
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=2 * penalty, elasticNetParam=0.0, standardization=True,
+                               maxIter=500, tol=1e-12, family="binomial")
+    return Pipeline(stages=[assembler, model]).fit(df)
+
+
+def log_loss(df: DataFrame, label: str, *probabilities: str) -> DataFrame:
+    """The number of rows and, per column of probabilities, its mean natural log loss against labels 0 and 1."""
+
+    def loss(name: str) -> Column:
+        likely = F.when(F.col(label) == 1, F.col(name)).otherwise(1 - F.col(name))
+        return F.avg(-F.ln(F.greatest(likely, F.lit(1e-15)))).alias(f"log_loss_{name}")
+
+    return df.agg(F.count("*").alias("rows"), *[loss(name) for name in probabilities])
+
+
 def model_coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
     """(term, coefficient) pairs, intercept first."""
     lr = model.stages[-1]
@@ -43,6 +67,11 @@ def batch_predict(model: PipelineModel, df: DataFrame, keep: Sequence[str], name
     return model.transform(df).select(*keep, F.col("prediction").alias(name))
 
 
+def predict_probability(model: PipelineModel, df: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
+    """The model's probability of label 1 for each row, beside the ``keep`` columns."""
+    return model.transform(df).select(*keep, vector_to_array("probability")[1].alias(name))
+
+
 def regression_metrics(df: DataFrame, label: str, prediction: str,
                        full: float = 12.0, partial: float = 25.0) -> DataFrame:
     """n, MAE, RMSE and the RMSE band (full, partial or none) in one aggregate."""

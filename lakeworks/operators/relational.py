@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.session import is_small
@@ -133,3 +133,29 @@ def melt(df: DataFrame, ids: Keys, values: Sequence[str], var: str = "metric", v
     """Wide to long: one row per id and value column, nulls kept."""
     cast = df.select(*_keys(ids), *[F.col(v).cast(value_type).alias(v) for v in values])
     return cast.unpivot(_keys(ids), list(values), var, val)
+
+
+def exact_quantiles(df: DataFrame, keys: Keys, value: str, at: dict[str, float], width: float = 1.0) -> DataFrame:
+    """Exact quantiles of ``value`` per key, interpolated linearly, one column for each name in ``at``.
+
+    Values are first counted in ranges of ``width``. Only the ranges that hold a wanted position are then ordered, so no
+    task sorts a whole key. Null keys form their own group; null values are left out.
+    """
+    keys = _keys(keys)
+    # One column per key that is never null, so that joins find null keys too.
+    group = F.struct(*keys)
+    rows = df.filter(F.col(value).isNotNull()).select(group.alias("_k"), F.floor(F.col(value) / width).alias("_range"), F.col(value).alias("_value"))
+    up_to = Window.partitionBy("_k").orderBy("_range")
+    ranges = rows.groupBy("_k", "_range").count().select(
+        "_k", "_range", "count", (F.sum("count").over(up_to) - F.col("count")).alias("_before"), F.sum("count").over(Window.partitionBy("_k")).alias("_n"))
+    wanted = F.array(*[edge(F.lit(q) * (F.col("_n") - 1)) for q in at.values() for edge in (F.floor, F.ceil)])
+    held = ranges.withColumn("_wanted", F.filter(wanted, lambda p: (p >= F.col("_before")) & (p < F.col("_before") + F.col("count")))).filter(F.size("_wanted") > 0)
+    order = Window.partitionBy("_k", "_range").orderBy("_value")
+    placed = rows.join(held, ["_k", "_range"]).withColumn("_at", F.row_number().over(order) - 1 + F.col("_before")).filter(F.array_contains("_wanted", F.col("_at")))
+
+    def quantile(q: float) -> Column:
+        position = F.lit(q) * (F.col("_n") - 1)
+        low, high = (F.max(F.when(F.col("_at") == edge(position), F.col("_value"))) for edge in (F.floor, F.ceil))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    return placed.groupBy("_k").agg(*[quantile(q).alias(name) for name, q in at.items()]).select("_k.*", *at)

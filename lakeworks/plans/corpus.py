@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import corpus as c
+from lakeworks.operators.ml import split_dataset
 from lakeworks.operators.privacy import mask_pii
 from lakeworks.session import workspace
 from lakeworks.sinks.writes import write_partitioned
@@ -26,6 +27,26 @@ def build_knowledge_base(documents: DataFrame, encoder, path: str) -> DataFrame:
     return documents.sparkSession.read.parquet(path)
 
 
+def build_finetune_dataset(conversations: DataFrame, path: str, source: str, seed: int = 42) -> DataFrame:
+    """Fine-tuning examples without personal data or repeats, as JSON lines in a folder for each of train, validation and test.
+
+    Texts are masked before repeats are sought, so conversations that differ only in personal data count as the same and
+    can't be in two sets. Sets depend on ``seed`` and the conversation's id alone. ``path/examples`` holds
+    the table, ``path/jsonl`` the lines, and ``path/origin`` the source, seed and number of examples of each set.
+    """
+    spark, kept = conversations.sparkSession, conversations.filter("role is not null and text is not null")
+    lines = split_dataset(c.distinct_conversations(mask_pii(kept, "text"), content="masked_text"), "conv_id", seed=seed)
+    lines.select("conv_id", "dataset", "line").write.parquet(f"{path}/examples")
+    stored = spark.read.parquet(f"{path}/examples")
+    stored.select("dataset", "line").write.partitionBy("dataset").text(f"{path}/jsonl")
+    stored.groupBy("dataset").agg(F.count("*").alias("examples")).select("*", F.lit(source).alias("source"), F.lit(seed).alias("seed")).write.json(f"{path}/origin")
+    return stored
+
+
+def run_build_finetune_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return build_finetune_dataset(read_table(spark, root, "conversations"), workspace(spark, "finetune_dataset"), f"{root}/conversations")
+
+
 def run_build_knowledge_base(spark: SparkSession, root: str) -> DataFrame:
     """Index all documents with hashed bags of words as vectors."""
     return build_knowledge_base(read_table(spark, root, "documents"), c.hashed_bag_of_words(64), workspace(spark, "knowledge_base")).drop("access_group")
@@ -56,5 +77,3 @@ def run_export_finetune_jsonl(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{path}/table")
     stored.select("line").write.text(f"{path}/jsonl")
     return stored
-
-

@@ -38,6 +38,11 @@ def as_raw_text(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_LOG_COLUMNS])
 
 
+def without_null_tokens(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """The raw log columns with missing-value tokens as null."""
+    return as_raw_text(raw).select(*[null_tokens_to_null(c, null_tokens).alias(c) for c in RAW_LOG_COLUMNS])
+
+
 def typed_log_columns(nulled: DataFrame, formats: Sequence[str] = LOG_TIMESTAMP_FORMATS) -> DataFrame:
     """Cleaned, typed columns of raw rows whose missing-value tokens are already null."""
     return nulled.select(
@@ -61,7 +66,7 @@ def clean_maintenance_logs(
     ties go to the smallest cleaned values in column order, nulls first, so exact
     copies collapse without a separate distinct.
     """
-    nulled = as_raw_text(raw).select(*[null_tokens_to_null(c, null_tokens).alias(c) for c in RAW_LOG_COLUMNS])
+    nulled = without_null_tokens(raw, null_tokens)
     typed = typed_log_columns(nulled.filter(F.col("log_id").isNotNull()), formats)
     order = [F.col("event_ts").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ["asset_id", "status", "labor_hours", "cost_usd", "technician"]
@@ -217,6 +222,9 @@ def run_assets_with_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the cleaned logs; other reference queries build on it.
+NULLED_LOG_COLUMNS_SQL = ", ".join(
+    f"CASE WHEN {c} = '' OR {c} IN ({', '.join(repr(t) for t in NULL_TOKENS)}) THEN NULL ELSE {c} END AS {c}" for c in RAW_LOG_COLUMNS)
+
 CLEAN_MAINTENANCE_LOGS_SQL = """
 WITH nulled AS (
   SELECT {nulled}
@@ -238,13 +246,7 @@ SELECT log_id, asset_id, event_ts, status, labor_hours, cost_usd, technician FRO
     asset_id ASC NULLS FIRST, status ASC NULLS FIRST, labor_hours ASC NULLS FIRST,
     cost_usd ASC NULLS FIRST, technician ASC NULLS FIRST) AS rn
   FROM typed) WHERE rn = 1
-""".replace(
-    "{nulled}",
-    ", ".join(
-        f"CASE WHEN {c} = '' OR {c} IN ({', '.join(repr(t) for t in NULL_TOKENS)}) THEN NULL ELSE {c} END AS {c}"
-        for c in RAW_LOG_COLUMNS
-    ),
-)
+""".replace("{nulled}", NULLED_LOG_COLUMNS_SQL)
 
 FACILITY_SUMMARY_SQL = f"""
 WITH clean AS ({CLEAN_MAINTENANCE_LOGS_SQL}),

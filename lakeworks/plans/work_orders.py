@@ -17,7 +17,9 @@ from lakeworks.functions import (
     month_start,
     parse_iso_wall_clock,
 )
+from lakeworks.functions.temporal import hours_between
 from lakeworks.operators.cleansing import dedupe_by_key
+from lakeworks.operators.relational import exact_quantiles
 from lakeworks.plans.maintenance import clean_maintenance_logs
 from lakeworks.session import bounded_broadcast
 from lakeworks.sources.tables import read_table
@@ -53,6 +55,11 @@ def first_served(flat: DataFrame, *required: str) -> DataFrame:
     return dedupe_by_key(flat.filter(cond), ["work_order_id"], [F.col("page"), F.col("position")], "first")
 
 
+def last_served(flat: DataFrame) -> DataFrame:
+    """The last record of each order, if it has a time of opening."""
+    return dedupe_by_key(flat.filter("work_order_id is not null"), ["work_order_id"], [F.col("page"), F.col("position")], "last").filter("opened_at is not null")
+
+
 def explode_work_order_parts(records: DataFrame) -> DataFrame:
     """One row per part line with its 0-based index and line cost (null if qty or cost is null)."""
     exploded = records.select("page", "position", F.col("work_order.id").alias("work_order_id"),
@@ -113,7 +120,7 @@ def work_order_backlog(flat: DataFrame, events: DataFrame) -> DataFrame:
     its latest event is a closing. Events are first reduced to one state per order and month, so the list
     that an order carries is as long as the calendar at most.
     """
-    orders = dedupe_by_key(flat.filter("work_order_id is not null"), ["work_order_id"], [F.col("page"), F.col("position")], "last").filter("opened_at is not null")
+    orders = last_served(flat)
     monthly = events.filter(F.col("event").isin("closed", "reopened")).groupBy("work_order_id", month_start("event_at").alias("month")).agg(
         F.max_by("event", F.struct("event_at", "event_id")).alias("event"))
     states = monthly.groupBy("work_order_id").agg(F.collect_list(F.struct("month", "event")).alias("states"))
@@ -127,6 +134,24 @@ def work_order_backlog(flat: DataFrame, events: DataFrame) -> DataFrame:
         F.count("*").alias("open_orders"), F.min("opened_at").alias("oldest_opened_at"))
 
 
+def work_order_turnaround(flat: DataFrame, events: DataFrame) -> DataFrame:
+    """Hours from opening to final closing per facility and priority, and how many resolved orders were reopened.
+
+    An order's final closing is its first one after it was last reopened. Orders without one are still open and left out,
+    as are those closed before they were opened.
+    """
+    moments = events.filter(F.col("event").isin("closed", "reopened")).select("work_order_id", "event", F.struct("event_at", "event_id").alias("moment"))
+    reopened = moments.filter("event = 'reopened'").groupBy("work_order_id").agg(F.max("moment").alias("reopened"))
+    closed = moments.filter("event = 'closed'").join(reopened, "work_order_id", "left").filter("reopened is null or moment > reopened").groupBy("work_order_id").agg(
+        F.min("moment.event_at").alias("closed_at"), F.max(F.col("reopened").isNotNull()).alias("was_reopened"))
+    resolved = last_served(flat).join(closed, "work_order_id").filter("closed_at >= opened_at").select(
+        "facility", F.lower(F.trim("priority")).alias("priority"), "was_reopened", hours_between(F.col("opened_at"), F.col("closed_at")).alias("hours"))
+    counts = resolved.groupBy("facility", "priority").agg(F.count("*").alias("resolved_orders"), F.count_if("was_reopened").alias("reopened_orders"))
+    quantiles = exact_quantiles(resolved, ["facility", "priority"], "hours", {"median_hours": 0.5, "p90_hours": 0.9}, width=24.0)
+    same = counts["facility"].eqNullSafe(quantiles["facility"]) & counts["priority"].eqNullSafe(quantiles["priority"])
+    return counts.join(quantiles, same).select(counts["*"], "median_hours", "p90_hours")
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "work_orders")
 
@@ -155,6 +180,10 @@ def run_work_order_backlog(spark: SparkSession, root: str) -> DataFrame:
     return work_order_backlog(flatten_work_orders(_records(spark, root)), read_table(spark, root, "work_order_events"))
 
 
+def run_work_order_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return work_order_turnaround(flatten_work_orders(_records(spark, root)), read_table(spark, root, "work_order_events"))
+
+
 def run_offline_assets_without_work_orders(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_maintenance_logs(read_table(spark, root, "maintenance_logs"))
     return offline_assets_without_work_orders(
@@ -236,3 +265,15 @@ s AS (SELECT m.month, o.work_order_id, o.facility, lower(trim(o.priority, ' '))
 SELECT last_day(month) AS month_end, facility, priority, count(*) AS open_orders, min(opened_at) AS oldest_opened_at
 FROM s WHERE latest = 1 AND event IS DISTINCT FROM 'closed' GROUP BY 1, 2, 3
 """
+
+WORK_ORDER_TURNAROUND_SQL = f"""
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY work_order_id ORDER BY page DESC, position DESC) AS rn
+  FROM ({FLATTEN_WORK_ORDERS_SQL}) WHERE work_order_id IS NOT NULL) WHERE rn = 1 AND opened_at IS NOT NULL),
+e AS (SELECT *, row_number() OVER (PARTITION BY work_order_id ORDER BY event_at, event_id) AS place FROM work_order_events WHERE event IN ('closed', 'reopened')),
+r AS (SELECT work_order_id, coalesce(max(place) FILTER (WHERE event = 'reopened'), 0) AS reopened FROM e GROUP BY 1),
+c AS (SELECT work_order_id, reopened, min(event_at) AS closed_at FROM e JOIN r USING (work_order_id) WHERE event = 'closed' AND place > reopened GROUP BY 1, 2),
+h AS (SELECT facility, lower(trim(priority, ' ')) AS priority, reopened, (epoch_us(closed_at) - epoch_us(opened_at)) / 3.6e9 AS hours
+  FROM o JOIN c USING (work_order_id) WHERE closed_at >= opened_at)
+SELECT facility, priority, count(*) AS resolved_orders, count(*) FILTER (WHERE reopened > 0) AS reopened_orders,
+  quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours FROM h GROUP BY 1, 2
+"""

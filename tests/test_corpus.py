@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lakeworks.operators import corpus as c
+from lakeworks.plans.corpus import build_finetune_dataset
 
 
 def nearest(vectors, k):
@@ -81,3 +82,17 @@ def test_distant_groups_are_skipped(spark):
     searched = c.blocks_to_search(blocks, c.search_own_blocks(blocks, centres, 5)).count()
     count = blocks.select("_c", "_p").distinct().count()
     assert searched < 0.3 * count * (count - 1)
+
+
+def test_finetune_sets_hold_no_repeats_or_personal_data(spark, tmp_path):
+    """Chat turns and addresses are made up for the test."""
+    turns = [(1, 1, "user", "Write to ann@example.com"), (1, 2, "assistant", "Done"), (2, 1, "user", "write  to bob@example.org"), (2, 2, "assistant", "DONE"),
+             (3, 1, "user", "Write to ann@example.com"), (4, 1, "assistant", "Write to ann@example.com"), (4, 2, "assistant", "Done"), (5, 1, None, "x"), (6, 1, "user", ""),
+             (7, 2, "assistant", "Done"), (7, 1, "user", "Write to cy@example.com")]
+    made = build_finetune_dataset(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), str(tmp_path / "set"), "made up", seed=1)
+    rows = {r.conv_id: r for r in made.collect()}
+    assert sorted(rows) == [1, 3, 4, 6] and not any("example" in r.line for r in rows.values())
+    assert [m["role"] for m in json.loads(rows[4].line)["messages"]] == ["assistant", "assistant"]
+    written = spark.read.text(str(tmp_path / "set" / "jsonl")).collect()
+    assert sorted((r.dataset, r.value) for r in written) == sorted((r.dataset, r.line) for r in rows.values())
+    assert {(r.source, r.seed) for r in spark.read.json(str(tmp_path / "set" / "origin")).collect()} == {("made up", 1)}

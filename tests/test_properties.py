@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.relational import key_shares, salted_aggregate, salted_join
+from lakeworks.operators.relational import exact_quantiles, key_shares, salted_aggregate, salted_join
 from lakeworks.operators.windows import carry_forward, neighbour_values, sessionize, time_bucket
 from lakeworks.plans.quality_checks import flag_invalid_logs
 
@@ -149,3 +150,11 @@ def test_keys_get_salts_by_their_share(spark):
     dim = fact.select("key").distinct().withColumn("n", F.length("key"))
     joined = salted_join(fact, dim, "key", salts=20)
     assert _rows(joined.select("id", "key", "n")) == _rows(fact.join(dim, "key").select("id", "key", "n"))
+
+
+def test_exact_quantiles_interpolate(spark):
+    rows = [("a", float(v)) for v in (5, 1, 1, 40, 3, 2.5)] + [(None, 7.0), ("b", 1.0), ("b", 2.0), ("b", None), ("c", -3.5), ("c", -1.0), ("c", 100.0)]
+    got = {r.key: (r.low, r.high) for r in exact_quantiles(spark.createDataFrame(rows, "key string, v double"), "key", "v", {"low": 0.5, "high": 0.9}, width=2.0).collect()}
+    for key in ("a", "b", "c", None):
+        own = [v for k, v in rows if k == key and v is not None]
+        assert got[key] == pytest.approx(tuple(np.quantile(own, [0.5, 0.9])))

@@ -10,7 +10,7 @@ import pytest
 from tests.oracle import assert_matches_sql
 
 PLAN_MODULES = ["maintenance", "telemetry", "work_orders", "orders", "energy", "governance", "lake",
-                "quality_checks", "scorecard", "corpus", "history", "promotion"]
+                "quality_checks", "scorecard", "corpus", "history", "promotion", "availability"]
 
 
 def _cases():
