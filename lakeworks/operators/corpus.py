@@ -125,8 +125,12 @@ def group_vectors(valid: DataFrame, block_rows: int, max_centres: int = 1024) ->
     fills blocks, and a vector joins the centre nearest to it. Groups beyond ``block_rows`` are cut into blocks.
     ``_radius`` is the largest angle between a centre and its group.
     """
-    drawn = valid.orderBy(F.xxhash64("_id"), "_id").limit(max_centres).select("_v").toPandas()
-    centres = _unit_rows(drawn["_v"]) if len(drawn) else np.empty((0, 0))
+    sizes = valid.groupBy("_g").agg(F.least(F.ceil(F.count("*") / block_rows), F.lit(max_centres)).cast("int").alias("_usable"))
+    most = sizes.agg(F.max("_usable")).first()[0] or 1
+    if most == 1:  # a block holds each label, so there is nothing to group
+        whole = {"_usable": 1, "_c": 0, "_radius": float(np.pi), "_parts": 1, "_p": 0}
+        return valid.withColumns({name: F.lit(value) for name, value in whole.items()}), np.empty((0, 0))
+    centres = _unit_rows(valid.orderBy(F.xxhash64("_id"), "_id").limit(most).select("_v").toPandas()["_v"])
 
     @F.pandas_udf("struct<_c:int,_angle:double>")
     def nearest(vectors: pd.Series, usable: pd.Series) -> pd.DataFrame:
@@ -138,7 +142,6 @@ def group_vectors(valid: DataFrame, block_rows: int, max_centres: int = 1024) ->
             out.loc[at, "_angle"] = _angle(similar.max(axis=1))
         return out
 
-    sizes = valid.groupBy("_g").agg(F.least(F.ceil(F.count("*") / block_rows), F.lit(max_centres)).cast("int").alias("_usable"))
     near = cut_lineage(valid.join(sizes, "_g").withColumn("_near", nearest("_v", "_usable")).select("_g", "_id", "_v", "_usable", "_near.*"))
     groups = near.groupBy("_g", "_c").agg(F.max("_angle").alias("_radius"), F.ceil(F.count("*") / block_rows).cast("int").alias("_parts"))
     return near.drop("_angle").join(groups, ["_g", "_c"]).withColumn("_p", F.pmod(F.xxhash64("_id"), "_parts").cast("int")), centres
@@ -175,6 +178,11 @@ def blocks_to_search(blocks: DataFrame, own: DataFrame) -> DataFrame:
     return near.select("_g", "_c", "_p", "_oc", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_op")).filter("_c != _oc or _p != _op")
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def retrieve_top_k(vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding",
                    acl_col: str = "label", dim: int = 64, block_rows: int = 2048) -> DataFrame:
     """Exact top-k cosine neighbours of every valid vector among the vectors it may see.
@@ -187,7 +195,10 @@ def retrieve_top_k(vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vec_c
     valid = vectors.filter(valid_vectors(vectors, vec_col, dim) & F.col(acl_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(vec_col).alias("_v"), F.col(acl_col).alias("_g"))
     blocks, centres = group_vectors(valid, block_rows)
-    own = cut_lineage(search_own_blocks(blocks, centres, k))
+    own = search_own_blocks(blocks, centres, k)
+    if not len(centres):
+        return _ranked(own.select(F.inline("found")), k)
+    own = cut_lineage(own)
     pairs = blocks_to_search(blocks, own)
 
     def search(pair: pd.DataFrame) -> pd.DataFrame:
@@ -199,9 +210,7 @@ def retrieve_top_k(vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vec_c
     asking = rows.join(pairs, ["_g", "_c", "_p"]).select(*keys, "_id", "_v", F.lit(True).alias("_asks"))
     held = rows.withColumnsRenamed({"_c": "_oc", "_p": "_op"}).join(pairs, ["_g", "_oc", "_op"]).select(*keys, "_id", "_v", F.lit(False).alias("_asks"))
     others = asking.unionByName(held).groupBy(*keys).applyInPandas(search, "query_id long, vec_id long, score double")
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
-    ranked = own.select(F.inline("found")).unionByName(others).withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _ranked(own.select(F.inline("found")).unionByName(others), k)
 
 
 def content_hash(text: Column) -> Column:
