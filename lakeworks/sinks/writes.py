@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,13 @@ def write_bucketed(df: DataFrame, name: str, key: str, n: int, path: str) -> Dat
     return df.sparkSession.table(name)
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> str:
-    """Write files holding non-overlapping ranges of ``keys``, rows sorted by ``keys`` in each file."""
-    n = files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], rows_per_file: int = 4_000_000) -> str:
+    """Write files of about ``rows_per_file`` rows, each with its own range of ``keys`` and sorted by them.
+
+    The count that sets the number of files reads only the footers of a Parquet table.
+    """
+    files = math.ceil(df.count() / rows_per_file) or 1
+    ranged = df.repartitionByRange(files, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     ranged.write.mode("errorifexists").parquet(path)
     return path
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import workspace
 from lakeworks.sinks.maintenance import merge_daily_statistics, merge_upsert, snapshot_as_of, table_statistics, update_daily_statistics, update_delete
-from lakeworks.sinks.writes import compact_files, land_ndjson, write_partitioned
+from lakeworks.sinks.writes import compact_files, land_ndjson, write_clustered, write_partitioned
 
 
 def test_dynamic_overwrite_replaces_only_written_dates(spark):
@@ -109,3 +109,12 @@ def test_new_days_update_statistics_without_old_rows(spark, tmp_path):
         got = merged[exact.column_name]
         assert (got.row_count, got.null_count, got.min_value, got.max_value) == (exact.row_count, exact.null_count, exact.min_value, exact.max_value)
         assert abs(got.approx_distinct - exact.distinct_count) <= 0.05 * exact.distinct_count
+
+
+def test_clustered_files_grow_with_the_rows_and_share_no_range(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("id * 7919 % 10000 AS key", "id")
+    write_clustered(rows, str(tmp_path / "clustered"), ["key"], rows_per_file=2_500)
+    ranges = sorted((r.low, r.high, r.rows) for r in spark.read.parquet(str(tmp_path / "clustered")).groupBy(F.input_file_name()).agg(
+        F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows")).collect())
+    assert len(ranges) == 4 and sum(r[2] for r in ranges) == 10_000 and max(r[2] for r in ranges) < 4_000
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
