@@ -230,29 +230,27 @@ def feature_drift(readings: DataFrame, baseline: tuple, current: tuple,
     bins; shares are floored at 0.0001. A window without values has no share in any bin. Without
     baseline values there are no bins, and the index is null.
     """
-    def window(r, lo, hi):
-        return r.filter((F.col("reading_ts") >= wall_clock(lo)) & (F.col("reading_ts") < wall_clock(hi)))
-
-    long = readings.select("reading_ts", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
-    ])).alias("x")).select("reading_ts", "x.*").filter(F.col("v").isNotNull())
-    base = window(long, *baseline).withColumn("_w", F.lit("b"))
-    cur = window(long, *current).withColumn("_w", F.lit("c"))
-    both = base.unionByName(cur)
+    def within(window: tuple):
+        return (F.col("reading_ts") >= wall_clock(window[0])) & (F.col("reading_ts") < wall_clock(window[1]))
+
+    # The baseline's range is two numbers per column; with them, one scan counts both windows.
+    edges = readings.filter(within(baseline)).agg(*[edge(F.col(c).cast("double")) for c in columns for edge in (F.min, F.max)]).first()
+
+    def bin_of(c: str, low: float | None, high: float | None):
+        v, lo, hi = F.col(c).cast("double"), F.lit(low).cast("double"), F.lit(high).cast("double")
+        return F.when(v < lo, F.lit(1)).when(v >= hi, F.lit(bins)).otherwise(F.floor(F.try_divide(v - lo, (hi - lo) / F.lit(bins))) + 1)
+
+    placed = F.array(*[F.struct(F.lit(c).alias("column_name"), bin_of(c, edges[2 * i], edges[2 * i + 1]).alias("bin")) for i, c in enumerate(columns)])
+    counts = readings.filter(within(baseline) | within(current)).select(within(baseline).alias("before"), within(current).alias("after"), F.inline(placed)).filter(
+        "bin is not null").groupBy("column_name", "bin").agg(F.count_if("before").alias("nb"), F.count_if("after").alias("nc"))
+
+    def share(n: str):
+        return F.greatest(F.try_divide(F.col(n), F.sum(n).over(Window.partitionBy("column_name"))), F.lit(0.0001))
+
+    # Bins that both windows leave empty have equal shares and add nothing.
+    shares = counts.select("column_name", share("nb").alias("pb"), share("nc").alias("pc"))
     listed = readings.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    rng = listed.join(base.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi")), "column_name", "left")
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    raw_bin = F.floor(F.try_divide(F.col("v") - F.col("lo"), width)) + 1
-    binned = both.join(F.broadcast(rng), "column_name").withColumn(
-        "bin", F.when(F.col("v") < F.col("lo"), F.lit(1)).when(F.col("v") >= F.col("hi"), F.lit(bins)).otherwise(raw_bin))
-    counts = binned.groupBy("column_name", "bin").agg(
-        F.count_if(F.col("_w") == "b").alias("nb"), F.count_if(F.col("_w") == "c").alias("nc"))
-    totals = counts.groupBy("column_name").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
-    grid = rng.select("column_name", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    full = grid.join(counts, ["column_name", "bin"], "left").join(totals, "column_name", "left").fillna(0, ["nb", "nc"])
-    pb = F.greatest(F.try_divide("nb", "tb"), F.lit(0.0001))
-    pc = F.greatest(F.try_divide("nc", "tc"), F.lit(0.0001))
-    psi = full.groupBy("column_name").agg(F.when(F.max("tb") > 0, F.sum((pc - pb) * F.log(pc / pb))).alias("psi"))
+    psi = listed.join(shares.groupBy("column_name").agg(F.sum((F.col("pc") - F.col("pb")) * F.log(F.col("pc") / F.col("pb"))).alias("psi")), "column_name", "left")
     return psi.withColumn("drifted", F.col("psi") > threshold)
 
 
