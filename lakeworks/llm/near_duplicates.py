@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -29,17 +29,13 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
     size = min(shingle_words, len(words))
-    digest = xxhash.xxh64_intdigest
-    spans = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1:].tolist())
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in spans], "<u8")
+    shingles = map(b" ".join, zip(*(words[first:] for first in range(size))))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED))), np.uint8).reshape(-1, 8)
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 65536):
-        ones += np.unpackbits(hashes[at:at + 65536].view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "little")
+        ones += np.unpackbits(hashes[at:at + 65536], axis=1).sum(0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
 def fingerprint(text, shingle_words: int = 3):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -63,10 +64,11 @@ def fill_sequence(pool: list[Piece], limits: Limits) -> list[Piece]:
     share a sequence only if nothing else would fill it.
     """
     chosen: list[Piece] = []
-    needs = np.array([(len(p), p.loss, 1) for p in pool], float).reshape(-1, 3)
+    places = [(p.start, p.end, p.loss_from, -1 - i if p.doc_id is None else p.doc_id) for i, p in enumerate(pool)]
+    start, end, loss_from, owners = np.array(places, np.int64).reshape(-1, 4).T
+    needs = np.column_stack((end - start, np.maximum(0, end - np.maximum(start, loss_from)), np.ones(len(pool)))).astype(float)
     scale = np.array([limits.tokens, limits.loss_tokens, limits.segments], float)
     left, taken, repeated = scale.copy(), np.zeros(len(pool), bool), np.zeros(len(pool), bool)
-    owners = np.array([-1 - i if p.doc_id is None else p.doc_id for i, p in enumerate(pool)])
     while left[0] and left[2] and not taken.all():
         usable = ~taken & ~repeated
         if not usable.any():
@@ -79,10 +81,10 @@ def fill_sequence(pool: list[Piece], limits: Limits) -> list[Piece]:
             left -= needs[best]
             chosen.append(pool[best])
             continue
-        heads = [p.fitting(int(left[0]), int(left[1])) if u else 0 for p, u in zip(pool, usable)]
+        heads = np.minimum(np.minimum(end - start, int(left[0])), np.maximum(0, loss_from - start) + int(left[1])) * usable
         best = int(np.argmax(heads))
         if heads[best]:
-            head, pool[best] = pool[best].cut(heads[best])
+            head, pool[best] = pool[best].cut(int(heads[best]))
             chosen.append(head)
         break
     rest = [p for p, t in zip(pool, taken) if not t]
@@ -160,7 +162,7 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, limits: Limits = L
             for batch in batches:
                 for doc_id, lead, text in zip(batch["id"], batch["prompt"], batch["text"]):
                     head = encode(lead) if lead else []
-                    ids = np.array([*head, *encode(text or ""), end_id], "<u4")
+                    ids = np.array(array("I", [*head, *encode(text or ""), end_id]), "<u4")
                     yield Piece(None if pd.isna(doc_id) else int(doc_id), ids, len(head), 0, len(ids))
 
         rows = []

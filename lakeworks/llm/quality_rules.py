@@ -17,12 +17,18 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+CAPITALS, ASCII = bytes(range(65, 91)), bytes(range(128))
+# Up to so many words, a set of a text's windows is small enough to look for repeats in it.
+WINDOWS_IN_SET = 100_000
 
 
 def repeated_window_words(words: list[bytes], size: int = 3) -> int:
     """Words that lie in a window of ``size`` words found twice or more in the text."""
     if len(words) <= size:
         return 0
+    # Most texts repeat no window, which a set tells faster than sorting does.
+    if len(words) <= WINDOWS_IN_SET and len(set(zip(*(words[first:] for first in range(size))))) == len(words) - size + 1:
+        return 0
     numbers: dict[bytes, int] = {}
     word = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
     window = word
@@ -35,6 +41,14 @@ def repeated_window_words(words: list[bytes], size: int = 3) -> int:
     return int(covered.sum())
 
 
+def capital_letters(text: str, encoded: bytes) -> int:
+    """Upper-case characters of a text, given with its UTF-8 bytes; only those beyond ASCII are looked at one by one."""
+    capitals = len(encoded) - len(encoded.translate(None, CAPITALS))
+    if len(encoded) == len(text):
+        return capitals
+    return capitals + sum(map(str.isupper, encoded.translate(None, ASCII).decode("utf-8", "surrogatepass")))
+
+
 def text_statistics(text: str | None) -> tuple[int, ...]:
     """The counts named in :data:`COUNTS` for a whole text; all zero for null or empty text.
 
@@ -42,10 +56,11 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     """
     if not text:
         return (0,) * len(COUNTS)
-    words = text.encode("utf-8", "surrogatepass").split()
+    encoded = text.encode("utf-8", "surrogatepass")
+    words = encoded.split()
     lines = [line for line in text.split("\n") if line.strip(BLANKS)]
     return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-            repeated_window_words(words), sum(map(str.isupper, text)), len(lines))
+            repeated_window_words(words), capital_letters(text, encoded), len(lines))
 
 
 def base_failed(counts: np.ndarray) -> np.ndarray:

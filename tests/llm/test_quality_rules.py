@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from lakeworks.llm import quality_rules
 from lakeworks.llm.quality_rules import COUNTS, judge_documents, keep_good_documents, text_statistics
 
 
@@ -24,6 +25,19 @@ def test_statistics_equal_plain_loops():
         assert text_statistics(text)[:5] == plain_statistics(text)
 
 
+def test_texts_without_repeats_are_not_sorted(monkeypatch):
+    def sorted_anyway(*_, **__):
+        raise AssertionError("no window repeats")
+
+    monkeypatch.setattr(quality_rules.np, "unique", sorted_anyway)
+    assert text_statistics(" ".join(map(str, range(1000))))[4] == 0
+
+
+def test_capitals_of_every_script():
+    for text in ["", "aBC", "Été ÉTÉ", "ΑΒγ Ж ж", "漢字 A", "\U0001D400 \U00010400 Ⅷ Ⓐ ǅ", "\ud800 X"]:
+        assert text_statistics(text)[COUNTS.index("n_upper")] == sum(c.isupper() for c in text)
+
+
 def document(rng, junk):
     """Prose or junk made up for the test."""
     words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(rng.randrange(60, 200))]
